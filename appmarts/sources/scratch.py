@@ -1,0 +1,36 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Everything kept there outlives the loss of any executor.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from appmarts.session import is_local
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="appmarts-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_or_scratch(spark: SparkSession, output_dir: str | None) -> str:
+    """``output_dir`` or, for a run without one, a new folder inside the shared one."""
+    return output_dir or f"{shared_dir(spark)}/run-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
