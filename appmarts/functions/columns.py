@@ -11,6 +11,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that is not computed a second time inside the filters on it.
+
+    Spark pushes a filter below a projection by copying the expression, but not below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that compare like the named columns in turn, with nulls after all values."""
     fields = []

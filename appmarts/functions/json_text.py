@@ -1,6 +1,11 @@
-"""Reading JSON kept in text columns. Unreadable input gives null and never an error."""
+"""Reading JSON kept in text columns. Unreadable input gives null and never an error.
 
-from collections.abc import Sequence
+Spark has two readers. ``from_json`` is fast, but gives a nested value as text, which a string can
+look just like, and gives up on an array with an element that is no object. The variant reader is
+exact but about twice as slow, so it only gets the rows that the first leaves in doubt.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +13,11 @@ from pyspark.sql import functions as F
 from appmarts.functions.columns import ColumnOrName, as_column
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_NESTED_VALUE = r":\s*[\[{]"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def parse_json(text: ColumnOrName, as_type: str = "variant") -> Column:
@@ -24,30 +32,29 @@ def json_elements(text: ColumnOrName) -> Column:
 
 def scalar_text(value: Column, path: str = "$") -> Column:
     """The string, number or boolean at ``path`` of a variant, as text; otherwise null."""
-    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    is_nested = F.substring(kind, 1, 6).isin("OBJECT", "ARRAY<")
-    return F.when(~is_nested, F.try_variant_get(value, path, "string"))
+    text = F.try_variant_get(value, path, "string")
+    is_string = F.schema_of_variant(F.try_variant_get(value, path, "variant")) == "STRING"
+    return F.when(~_looks_nested(text) | is_string, text)
 
 
 def json_scalar(text: ColumnOrName, key: str) -> Column:
     """The scalar under ``key`` of a JSON object, as text; otherwise null."""
-    return F.get(F.transform(F.array(parse_json(text)), lambda v: scalar_text(v, f"$.{key}")), 0)
+    quick = _read_quickly(text, f"struct<{key}: string>", lambda found: _looks_nested(found[key]))
+    return F.coalesce(quick, F.struct(scalar_text(parse_json(text), f"$.{key}").alias(key)))[key]
 
 
 def json_records(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """A JSON array as structs that hold each element's scalars under ``keys``, as text.
+    """A JSON array as structs that hold each element's scalars under ``keys``, as text."""
+
+    def in_doubt(record: Column) -> Column:
+        return F.array_contains(F.array(*[_looks_nested(record[key]) for key in keys]), True)
+
+    def exactly(element: Column) -> Column:
+        return F.struct(*[scalar_text(element, f"$.{key}").alias(key) for key in keys])
 
-    Arrays of flat objects, which nearly all are, go through ``from_json``. It cannot tell a nested
-    value from text and gives up on an element that is no object, so the rest take the variant
-    reader, which is exact but about twice as slow.
-    """
     fields = ", ".join(f"{key}: string" for key in keys)
-    flat = F.from_json(_enclosed(text), f"value array<struct<{fields}>>", _STRICT)["value"]
-    exact = F.transform(
-        json_elements(text),
-        lambda element: F.struct(*[scalar_text(element, f"$.{key}").alias(key) for key in keys]),
-    )
-    return F.coalesce(F.when(~as_column(text).rlike(_NESTED_VALUE), flat), exact)
+    quick = _read_quickly(text, f"array<struct<{fields}>>", lambda found: F.exists(found, in_doubt))
+    return F.coalesce(quick, F.transform(json_elements(text), exactly))
 
 
 def decimal_number(text: Column) -> Column:
@@ -55,6 +62,22 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def _read_quickly(text: ColumnOrName, as_type: str, in_doubt: Callable[[Column], Column]) -> Column:
+    """What ``from_json`` makes of the text, or null if it stumbles or the value is in doubt."""
+
+    def checked(read: Column) -> Column:
+        is_sure = read["corrupt"].isNull() & ~in_doubt(read["value"]).eqNullSafe(True)
+        return F.when(is_sure, read["value"])
+
+    # Passing the result through a lambda lets it be used several times but parsed once.
+    read = F.from_json(_enclosed(text), f"value {as_type}, corrupt string", _STRICT)
+    return F.get(F.transform(F.array(read), checked), 0)
+
+
+def _looks_nested(text: Column) -> Column:
+    return F.substring(text, 1, 1).isin("{", "[")
+
+
 def _enclosed(text: ColumnOrName) -> Column:
-    """Spark's readers ignore whatever follows a complete value, unless it is inside an object."""
+    """Both readers ignore whatever follows a complete value, unless it is inside an object."""
     return F.concat(F.lit('{"value":'), as_column(text), F.lit("}"))

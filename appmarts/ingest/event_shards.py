@@ -53,16 +53,23 @@ def load_shards(events: Table, quarantine: Table, export_dir: str, days: list[da
         parsed.unpersist()
 
 
-def summarize_load(events: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Per shard, the lines loaded and rejected, and the devices and parameters loaded."""
-    loaded = events.groupBy("event_date").agg(
-        F.count("*").alias("loaded"),
-        F.count_distinct(DEVICE).alias("devices"),
-        F.sum(F.array_size("event_params.key")).alias("param_entries"),
+def summarize_load(events: Table, quarantine: Table, days: list[date]) -> DataFrame:
+    """Per shard, the lines stored and rejected, and the devices and parameters stored."""
+    loaded = (
+        events.read(days)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("loaded"),
+            F.count_distinct(DEVICE).alias("devices"),
+            F.sum(F.array_size("event_params.key")).alias("param_entries"),
+        )
     )
-    rejected = quarantine.groupBy("event_date").agg(F.count("*").alias("rejected"))
+    rejected = quarantine.read(days).groupBy("event_date").agg(F.count("*").alias("rejected"))
     return (
-        loaded.join(rejected, "event_date", "full")
+        events.spark.tvf.explode(F.lit(days).cast("array<date>"))
+        .toDF("event_date")
+        .join(loaded, "event_date", "left")
+        .join(rejected, "event_date", "left")
         .select("event_date", "loaded", "rejected", "devices", "param_entries")
         .fillna(0)
     )
@@ -81,4 +88,4 @@ def ingest_event_shards(
     quarantine = open_table(spark, output_dir, "events_quarantine", "event_date")
     days = [shard] if shard else list_shards(spark, input_dir)
     load_shards(events, quarantine, input_dir, days)
-    return summarize_load(events.read(days), quarantine.read(days))
+    return summarize_load(events, quarantine, days)

@@ -37,9 +37,10 @@ def first_weeks(events: DataFrame) -> DataFrame:
         is_event("begin_checkout"),
         is_event("purchase"),
     ]
-    marked = events.where(has_device()).withColumns(dict(zip(FIRST_HOUR_SIGNS, signs, strict=True)))
+    marked = events.withColumns(dict(zip(FIRST_HOUR_SIGNS, signs, strict=True)))
+    telling = marked.where(has_device() & F.greatest(is_event("first_open"), *FIRST_HOUR_SIGNS))
     return (
-        join_null_safe(marked, starts, [DEVICE])
+        join_null_safe(telling.select(DEVICE, TIME, *FIRST_HOUR_SIGNS).distinct(), starts, [DEVICE])
         .where(age.between(0, FIRST_WEEK))
         .groupBy(DEVICE, "start")
         .agg(

@@ -28,6 +28,10 @@ MIN_LIFT = 2
 # Added to a product's baskets, to trust the relations of rare products less.
 PRIOR_BASKETS = 20
 
+# Weaker relations are no part of the model. A product's strengths add up to no more than the mean
+# size of its baskets, so this also bounds its relations, however much data there is.
+MIN_STRENGTH = 0.02
+
 # How much relations count beside popularity; chosen on the last three weeks before the cutoff.
 RELATION_WEIGHT = 6
 
@@ -67,6 +71,7 @@ def related_products(sold: DataFrame) -> DataFrame:
         .where(F.col("baskets") > MIN_LIFT * by_chance)
         .withColumn("excess", F.col("baskets") - by_chance)
         .select(F.inline(F.array(*directions)))
+        .where(F.col("strength") >= MIN_STRENGTH)
     )
 
 

@@ -40,14 +40,15 @@ def overall_span() -> list[Column]:
     return [F.min(START).alias(START), F.max(END).alias(END)]
 
 
-def number_sessions(spans: DataFrame, gap: int) -> DataFrame:
+def number_sessions(spans: DataFrame, gap: int, *within: str) -> DataFrame:
     """Add ``session_no`` to spans of activity; it rises after each pause of ``gap`` or more.
 
-    Spans may overlap, as when new slots are merged with stored sessions.
+    Numbers start from 1 for each device and value of the columns ``within``. Spans may overlap, as
+    when new slots are merged with stored sessions.
     """
     if gap < SLOT_WIDTH:
         raise ValueError(f"the session gap must be at least {SLOT_WIDTH} microseconds")
-    in_time = Window.partitionBy(DEVICE).orderBy(START)
+    in_time = Window.partitionBy(DEVICE, *within).orderBy(START)
     pause = F.col(START) - F.max(END).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(pause >= gap, F.lit(True)).cast("long")
     numbered = spans.withColumn("session_no", opens)
@@ -59,6 +60,12 @@ def assign_sessions(slots: DataFrame, gap: int, zone: str) -> DataFrame:
     return number_sessions(slots, gap).withColumn("local_date", micros_to_date("slot", zone))
 
 
+def assign_daily_sessions(slots: DataFrame, gap: int, zone: str) -> DataFrame:
+    """Like ``assign_sessions``, but numbering each day anew, which spreads a device over tasks."""
+    dated = slots.withColumn("local_date", micros_to_date("slot", zone))
+    return number_sessions(dated, gap, "local_date")
+
+
 def session_index(events: DataFrame, gap: int, zone: str) -> DataFrame:
     """The session of every device and slot, with the times of its first and last event."""
     session = Window.partitionBy(*SESSION)

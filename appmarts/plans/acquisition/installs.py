@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmarts.functions.columns import nulls_last
+from appmarts.functions.columns import computed_once, nulls_last
 from appmarts.functions.json_text import json_scalar
 from appmarts.jobs import job
 from appmarts.operators.windows import earliest_rows, over_preceding
@@ -26,7 +26,7 @@ def combine_reports(ios: DataFrame, android: DataFrame) -> DataFrame:
     return (
         ios.withColumn("report", F.lit("ios"))
         .unionByName(android.withColumn("report", F.lit("android")))
-        .withColumn("customer_id", json_scalar("event_value", "af_customer_id"))
+        .withColumn("customer_id", computed_once(json_scalar("event_value", "af_customer_id")))
     )
 
 

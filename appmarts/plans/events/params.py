@@ -29,20 +29,17 @@ def flatten_events(events: DataFrame, keys: Sequence[str] = PUSH_PARAMS) -> Data
 def catalog_params(events: DataFrame) -> DataFrame:
     """Per ``app``, event name and parameter key: how often it is set, doubled, text or integer."""
     kind = ["app", "event_name"]
-    keys = F.col("event_params.key")
 
     # Numbering the entries of a key within their event lets events be counted without an id.
-    numbered = F.transform(
-        "event_params",
-        lambda entry, index: entry.withField(
-            "occurrence",
-            index + 1 - F.size(F.array_remove(F.slice("keys", 1, index + 1), entry["key"])),
-        ),
-    )
+    place = F.col("index") + 1
+    repeated = place - F.size(F.array_remove(F.slice("keys", 1, place), F.col("key")))
+    occurrence = F.when(F.array_position("keys", F.col("key")) == place, 1).otherwise(repeated)
     per_key = (
-        events.withColumn("keys", keys)
-        .select(*kind, F.inline(numbered))
+        events.withColumn("keys", F.col("event_params.key"))
+        .select(*kind, "keys", F.posexplode("event_params").alias("index", "entry"))
+        .select(*kind, "keys", "index", "entry.*")
         .where(F.col("key").isNotNull())
+        .withColumn("occurrence", occurrence)
         .groupBy(*kind, F.col("key").alias("param_key"))
         .agg(
             F.count_if(F.col("occurrence") == 1).alias("events"),

@@ -10,7 +10,14 @@ from appmarts.functions.dates import SECOND, floor_to
 from appmarts.functions.events import DEVICE, TIME, has_device
 from appmarts.jobs import job
 from appmarts.operators.itemsets import least_count
-from appmarts.operators.sessions import END, SESSION, START, assign_sessions, overall_span, slot
+from appmarts.operators.sessions import (
+    END,
+    SESSION,
+    START,
+    assign_daily_sessions,
+    overall_span,
+    slot,
+)
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
 from appmarts.sources.scratch import materialize
@@ -18,6 +25,9 @@ from appmarts.sources.scratch import materialize
 # Shorter sequences are not worth condensing.
 CONDENSE_FROM = 24
 
+# The miner finishes a pattern in one task only once its sessions are down to this many names.
+NAMES_PER_TASK = 2_000_000
+
 
 def condense(names: Column, max_length: int) -> Column:
     """Drop the names that add no pattern of up to ``max_length`` to the names before them.
@@ -66,7 +76,7 @@ def session_sequences(events: DataFrame, max_length: int, app: AppProfile = BOAR
         .withColumn("names", condensed)
     )
     slots = seconds.groupBy(DEVICE, "slot").agg(*overall_span(), joined_by("second"))
-    slots = assign_sessions(slots.withColumn("names", condensed), app.session_gap, app.zone)
+    slots = assign_daily_sessions(slots.withColumn("names", condensed), app.session_gap, app.zone)
     return slots.groupBy(*SESSION).agg(joined_by("slot")).withColumn("names", condensed)
 
 
@@ -80,6 +90,7 @@ def frequent_patterns(
     # Half a session of slack keeps floating point from moving the threshold by one.
     threshold = (least_count(min_support, sessions) - 0.5) / sessions
     miner = PrefixSpan(minSupport=threshold, maxPatternLength=max_length)
+    miner.setMaxLocalProjDBSize(NAMES_PER_TASK)
     return (
         miner.findFrequentSequentialPatterns(sequences)
         .where(F.size("sequence") >= 2)

@@ -107,7 +107,7 @@ def credit_latest_push(
     # The least of these structs is the latest push and, among ties, the least campaign.
     push = F.struct((-F.col(TIME)).alias("recency"), *nulls_last("utm_campaign"), F.col(TIME))
     contacts = over_preceding(
-        pushes_and_contacts(events, app),
+        materialize(pushes_and_contacts(events, app)),
         keys=[DEVICE],
         order=[TIME, "is_push"],
         folds={"push": (F.min, F.when(F.col("is_push"), push))},

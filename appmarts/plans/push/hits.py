@@ -16,6 +16,7 @@ from appmarts.operators.sessions import (
     END,
     SESSION,
     START,
+    assign_daily_sessions,
     assign_sessions,
     overall_span,
     session_id,
@@ -72,7 +73,7 @@ def count_hits(timeline: DataFrame, app: AppProfile = BOARD) -> DataFrame:
         .groupBy(DEVICE, "slot", *PUSH_TAGS)
         .agg(*overall_span(), *[F.sum(name).alias(name) for name in counters])
     )
-    sessions = assign_sessions(slots, app.session_gap, app.zone)
+    sessions = assign_daily_sessions(slots, app.session_gap, app.zone)
     per_kind = [
         F.struct(
             F.lit(platform).alias("platform"),

@@ -21,7 +21,7 @@ from appmarts.sources.scratch import materialize
 def push_outcomes(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
     """Push opens with the ``delay`` in seconds to the next contact of their session, if any."""
     pushes = over_following(
-        pushes_and_contacts(events, app),
+        materialize(pushes_and_contacts(events, app)),
         keys=[DEVICE],
         order=[TIME, "is_push"],
         folds={"next_contact": (F.min, F.when(~F.col("is_push"), F.col(TIME)))},

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.functions.columns import is_whole
-from appmarts.functions.json_text import json_elements, scalar_text
+from appmarts.functions.json_text import json_elements, json_records
 from appmarts.jobs import job
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import typed_field
@@ -19,13 +19,17 @@ def check_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     An order without readable lines is rejected as one row with no ``line_no``.
     """
-    element = F.col("element")
+    parsed = F.arrays_zip(
+        json_records("line_items", list(LINE_ITEM)).alias("fields"),
+        json_elements("line_items").alias("element"),
+    )
+    element = F.col("line.element")
     known = products.select(F.col("_id").alias("product_id"), F.lit(True).alias("is_known"))
     lines = (
         delivered(orders)
-        .select("*", F.posexplode_outer(json_elements("line_items")).alias("line_no", "element"))
+        .select("*", F.posexplode_outer(parsed).alias("line_no", "line"))
         .withColumn("line_no", F.col("line_no") + 1)
-        .withColumns({f: typed_field(scalar_text(element, f"$.{f}"), f) for f in LINE_ITEM})
+        .withColumns({name: typed_field(F.col("line.fields")[name], name) for name in LINE_ITEM})
         .join(known, "product_id", "left")
     )
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # Split a skewed join partition even where the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let the variant reader take a repeated JSON key, as from_json does.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 CLUSTER_DEFAULTS = {
@@ -35,6 +37,9 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Streams and iterative jobs run the same few hundred pieces of generated code repeatedly.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,41 +18,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 class Journal:
     """Numbered JSON records in a folder, of which the last one counts.
 
-    A record gets its number only once it is fully written. One job writes to a journal at a time.
+    A record gets its number only once it is fully written. A journal is meant for one writer at a
+    time, and refuses a record from one that another has overtaken.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        records = [name for name in list_names(spark, folder) if name.endswith(".json")]
+        self._last = int(records[-1].removesuffix(".json")) if records else 0
 
     def latest(self) -> dict | None:
         """The last record, if there is one."""
-        names = self._names()
-        if not names:
+        if not self._last:
             return None
-        system, path = _resolve(self.spark, f"{self.folder}/{names[-1]}")
-        stream = system.open(path)
-        try:
+        system, path = self._record(self._last)
+        with closing(system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def add(self, record: dict) -> None:
         """Make ``record`` the last one."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         system, draft = _resolve(self.spark, f"{self.folder}/{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
+        with closing(system.create(draft, False)) as stream:
             stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        _, final = _resolve(self.spark, f"{self.folder}/{number:010d}.json")
+        _, final = self._record(self._last + 1)
         if system.exists(final) or not system.rename(draft, final):
-            raise OSError(f"another job has written record {number} of {self.folder}")
+            raise FileExistsError(f"another job has written to {self.folder} in the meantime")
+        self._last += 1
 
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]
+    def _record(self, number: int):
+        return _resolve(self.spark, f"{self.folder}/{number:010d}.json")
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -3,6 +3,8 @@
 Everything kept there outlives the loss of any executor.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -19,7 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="appmarts-")
+        folder = _own_temporary_dir()
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -34,3 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are read more than once."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _own_temporary_dir() -> str:
+    made = tempfile.mkdtemp(prefix="appmarts-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

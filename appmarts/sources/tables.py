@@ -9,11 +9,11 @@ that stops earlier leaves the table as it was, and nothing is ever deleted::
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appmarts.operators.joins import join_null_safe
@@ -23,6 +23,8 @@ from appmarts.sources.scratch import output_or_scratch
 
 Days = Iterable[date | None]
 
+MAX_FOLDERS_PER_DAY = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -109,8 +111,11 @@ class Table:
         self._commit(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` to the table."""
-        self.replace_days(rows, [], **notes)
+        """Add ``rows`` to the table, merging the files of days that many appends have split."""
+        self.check_schema(rows)
+        pieces = Counter(map(_day_of, self._state["folders"] if self.partition_by else []))
+        split = [day for day, count in pieces.items() if count >= MAX_FOLDERS_PER_DAY]
+        self.replace_days(rows.union(self.read(split)) if split else rows, split, **notes)
 
     def replace_days(self, rows: DataFrame, days: Days, **notes) -> None:
         """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
@@ -174,7 +179,7 @@ def publish(
 
 def distinct_days(rows: DataFrame, day: str) -> set[date | None]:
     """The values of a date column. The calendar bounds their number, so they can be collected."""
-    return {row[0] for row in rows.select(F.col(day)).distinct().collect()}
+    return {row[0] for row in rows.select(day).distinct().collect()}
 
 
 def _day_of(folder: str) -> date | None:

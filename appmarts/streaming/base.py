@@ -34,7 +34,7 @@ REPLAY_DELIVERIES = 3
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has already taken in this batch."""
-    return table.notes.get("batch", -1) >= batch_id
+    return "batch" in table.notes and table.notes["batch"] >= batch_id
 
 
 class StreamJob(ABC):
@@ -80,7 +80,8 @@ class StreamJob(ABC):
         """Take in the Parquet files that are new under ``landing_dir/INPUT``, then stop."""
         streams = [
             self.spark.readStream.schema(INPUT_SCHEMAS[name])
-            .option("recursiveFileLookup", True)
+            # By default, Spark skips a file whose modification time is a week behind the others.
+            .options(recursiveFileLookup=True, maxFileAge="3650d")
             .parquet(f"{landing_dir}/{name}")
             for name in self.inputs
         ]

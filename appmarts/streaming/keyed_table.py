@@ -36,7 +36,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key, once per batch. A true ``removed`` column removes the key."""
-        if self.log.exists and has_batch(self.log, batch_id):
+        if has_batch(self.log, batch_id):
             return
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
