@@ -1,8 +1,8 @@
 """Reading JSON kept in text columns. Unreadable input gives null and never an error.
 
-Spark has two readers. ``from_json`` is fast, but gives a nested value as text, which a string can
-look just like, and gives up on an array with an element that is no object. The variant reader is
-exact but about twice as slow, so it only gets the rows that the first leaves in doubt.
+Reading straight into string fields is fast, but gives a nested value as text, which a string can
+look just like, and fails on an array with an element that is no object. Reading into variants is
+exact but about twice as slow, so it only gets the rows that the fast way leaves in doubt.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,14 +20,21 @@ _STRICT = {
 }
 
 
-def parse_json(text: ColumnOrName, as_type: str = "variant") -> Column:
-    """JSON text as a value of ``as_type``; null if it is malformed or of another shape."""
-    return F.try_variant_get(F.try_parse_json(_enclosed(text)), "$.value", as_type)
+def read_json(text: ColumnOrName, as_type: str) -> Column:
+    """Text as one whole JSON value of ``as_type``, or else null.
+
+    On its own, ``from_json`` ignores whatever follows a value and keeps the parts that fit of one
+    that does not. As the first of two elements of an array, the text has to fit exactly.
+    """
+    enclosed = F.concat(F.lit('{"pair":['), as_column(text), F.lit(",null]}"))
+    read = F.from_json(enclosed, f"pair array<{as_type}>, corrupt string", _STRICT)
+    fitted = _unless(read, lambda r: r["corrupt"].isNotNull() | (F.array_size(r["pair"]) != 2))
+    return F.get(fitted["pair"], 0)
 
 
 def json_elements(text: ColumnOrName) -> Column:
     """The elements of a JSON array as variants; null for any other text."""
-    return parse_json(text, "array<variant>")
+    return F.try_variant_get(read_json(text, "variant"), "$", "array<variant>")
 
 
 def scalar_text(value: Column, path: str = "$") -> Column:
@@ -39,21 +46,22 @@ def scalar_text(value: Column, path: str = "$") -> Column:
 
 def json_scalar(text: ColumnOrName, key: str) -> Column:
     """The scalar under ``key`` of a JSON object, as text; otherwise null."""
-    quick = _read_quickly(text, f"struct<{key}: string>", lambda found: _looks_nested(found[key]))
-    return F.coalesce(quick, F.struct(scalar_text(parse_json(text), f"$.{key}").alias(key)))[key]
+    quick = _unless(read_json(text, f"struct<{key}: string>"), lambda r: _looks_nested(r[key]))
+    exact = F.struct(scalar_text(read_json(text, "variant"), f"$.{key}").alias(key))
+    return F.coalesce(quick, exact)[key]
 
 
 def json_records(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A JSON array as structs that hold each element's scalars under ``keys``, as text."""
 
     def in_doubt(record: Column) -> Column:
-        return F.array_contains(F.array(*[_looks_nested(record[key]) for key in keys]), True)
+        return F.greatest(record.isNull(), *[_looks_nested(record[key]) for key in keys])
 
     def exactly(element: Column) -> Column:
         return F.struct(*[scalar_text(element, f"$.{key}").alias(key) for key in keys])
 
     fields = ", ".join(f"{key}: string" for key in keys)
-    quick = _read_quickly(text, f"array<struct<{fields}>>", lambda found: F.exists(found, in_doubt))
+    quick = _unless(read_json(text, f"array<struct<{fields}>>"), lambda r: F.exists(r, in_doubt))
     return F.coalesce(quick, F.transform(json_elements(text), exactly))
 
 
@@ -62,22 +70,10 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def _read_quickly(text: ColumnOrName, as_type: str, in_doubt: Callable[[Column], Column]) -> Column:
-    """What ``from_json`` makes of the text, or null if it stumbles or the value is in doubt."""
-
-    def checked(read: Column) -> Column:
-        is_sure = read["corrupt"].isNull() & ~in_doubt(read["value"]).eqNullSafe(True)
-        return F.when(is_sure, read["value"])
-
-    # Passing the result through a lambda lets it be used several times but parsed once.
-    read = F.from_json(_enclosed(text), f"value {as_type}, corrupt string", _STRICT)
-    return F.get(F.transform(F.array(read), checked), 0)
+def _unless(value: Column, is_rejected: Callable[[Column], Column]) -> Column:
+    """The value, or null if it is rejected. Unlike ``when``, this computes it only once."""
+    return F.get(F.filter(F.array(value), lambda own: ~is_rejected(own).eqNullSafe(True)), 0)
 
 
 def _looks_nested(text: Column) -> Column:
     return F.substring(text, 1, 1).isin("{", "[")
-
-
-def _enclosed(text: ColumnOrName) -> Column:
-    """Both readers ignore whatever follows a complete value, unless it is inside an object."""
-    return F.concat(F.lit('{"value":'), as_column(text), F.lit("}"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.functions.events import DEVICE, TIME
+from appmarts.functions.json_text import read_json
 from appmarts.jobs import job
 from appmarts.sources.files import list_names
 from appmarts.sources.schemas import EVENT_LINE
@@ -27,14 +28,13 @@ def parse_shards(spark: SparkSession, export_dir: str, days: Iterable[date]) ->
     """Every ``line`` of the shards with its ``event_date``, its ``event`` and any ``reason``."""
     folders = [f"{export_dir}/events_{day:%Y%m%d}" for day in days]
     shard = F.regexp_extract("_metadata.file_path", rf"/{_SHARD_FOLDER.pattern}/[^/]*$", 1)
-    options = {"columnNameOfCorruptRecord": "corrupt"}
-    reason = F.when(F.col("event.corrupt").isNotNull(), "malformed").when(
+    reason = F.when(F.col("event").isNull(), "malformed").when(
         F.col("event")[TIME].isNull() | F.col("event.event_name").isNull(), "no_time_or_name"
     )
     return (
         spark.read.text(folders)
         .select(F.to_date(shard, "yyyyMMdd").alias("event_date"), F.col("value").alias("line"))
-        .withColumn("event", F.from_json("line", f"{EVENT_LINE}, corrupt string", options))
+        .withColumn("event", read_json("line", f"struct<{EVENT_LINE}>"))
         .withColumn("reason", reason)
     )
 
@@ -47,8 +47,7 @@ def load_shards(events: Table, quarantine: Table, export_dir: str, days: list[da
     parsed = parsed.withColumn("line", F.when(rejected, F.col("line"))).persist()
     try:
         quarantine.replace_days(parsed.where(rejected).drop("event"), days)
-        loaded = parsed.where(~rejected).select("event_date", "event.*").drop("corrupt")
-        events.replace_days(loaded, days)
+        events.replace_days(parsed.where(~rejected).select("event_date", "event.*"), days)
     finally:
         parsed.unpersist()
 

@@ -21,7 +21,11 @@ SHEET_FORMAT = {
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The sheet's rows, the unusable ones with a ``reason``. A wrong header fails the read."""
+    """The sheet's rows, the unusable ones with a ``reason``. A wrong header fails the read.
+
+    Text is kept as it is, except that in a file whose rows end in CR LF, Spark reads that pair as a
+    single LF inside fields too.
+    """
     rows = spark.read.options(**SHEET_FORMAT).csv(
         path,
         schema=f"{PROMO_FORMS}, unreadable_text string",

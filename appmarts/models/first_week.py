@@ -20,7 +20,7 @@ from appmarts.sources.scratch import materialize
 FIRST_START = date(2021, 12, 3)
 LAST_START = date(2022, 1, 2)
 
-FIRST_HOUR_SIGNS = ("browsed", "added", "checked_out", "bought_at_once")
+FIRST_HOUR_SIGNS = ("browsed", "added", "checked_out", "bought")
 
 
 def first_weeks(events: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def first_weeks(events: DataFrame) -> DataFrame:
         .groupBy(DEVICE, "start")
         .agg(
             *[F.max(F.col(sign) & (age <= HOUR)).alias(sign) for sign in FIRST_HOUR_SIGNS],
-            F.max(is_event("purchase") & (age > HOUR)).alias("purchased"),
+            F.max(F.col("bought") & (age > HOUR)).alias("purchased"),
         )
     )
 

@@ -57,10 +57,11 @@ def restate(
     changes: DataFrame,
     start: date,
     end: date,
-) -> None:
-    """Recompute the affected users, store what differs in ``audit``, and merge it into ``table``.
+) -> DataFrame:
+    """Recompute the affected users, add what differs to ``audit``, and merge it into ``table``.
 
-    The audit is written first, so a stop in between cannot leave a correction unreported.
+    Returns the audit rows of this ``restatement``. They are written first, and again if a stop
+    keeps the table from being corrected, so no correction goes unreported or is reported twice.
     """
     days = days_from(start, end)
     affected = materialize(affected_users(orders, changes, end))
@@ -68,8 +69,15 @@ def restate(
     new = daily_snapshots(users, their_orders, start, end)
     old = table.read(days).join(affected, "user_id", "left_semi").select(*new.columns)
     differing = materialize(differences(old, new))
-    audit.replace(audit_rows(differing))
-    table.upsert(differing.dropna(subset="new").select("new.*"), differing.select(*KEY), days)
+
+    number = table.notes.get("restatements", 0) + 1
+    report = audit_rows(differing).withColumn("restatement", F.lit(number))
+    if audit.exists:
+        report = report.union(audit.read().where(F.col("restatement") < number))
+    audit.replace(report)
+    corrected = differing.dropna(subset="new").select("new.*")
+    table.upsert(corrected, differing.select(*KEY), days, restatements=number)
+    return audit.read().where(F.col("restatement") == number).drop("restatement")
 
 
 @job
@@ -90,5 +98,4 @@ def rfm_snapshots_restate(
     if not table.exists:
         table.replace(daily_snapshots(users, orders, start, end))
     audit = open_table(spark, output_dir, "rfm_restatements")
-    restate(table, audit, users, orders, changes, start, end)
-    return audit.read()
+    return restate(table, audit, users, orders, changes, start, end)

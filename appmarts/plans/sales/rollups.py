@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appmarts.functions.dates import SUNDAY, week_start
-from appmarts.functions.json_text import parse_json
+from appmarts.functions.json_text import read_json
 from appmarts.jobs import job
 from appmarts.operators.graphs import reachable
 from appmarts.operators.joins import broadcast_if_small
@@ -63,7 +63,7 @@ def tree_sales(orders: DataFrame, products: DataFrame, categories: DataFrame) ->
         .groupBy("product_id")
         .agg(F.count("*").alias("lines"), F.sum(revenue()).alias("revenue"))
     )
-    listed = F.explode(parse_json("subcategories", "array<string>"))
+    listed = F.explode(read_json("subcategories", "array<string>"))
     totals = (
         products.where(is_live())
         .select(F.col("_id").alias("product_id"), listed.alias("node"))
