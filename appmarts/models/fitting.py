@@ -13,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmarts.sources.literals import literal_rows
 from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import publish
 
@@ -78,9 +79,6 @@ def publish_report(spark: SparkSession, report: Report, output_dir: str | None,
     rows = []
     for measure, values in report.items():
         logger.info("%s, %s: %s", model, measure, dict(values))
-        rows += [
-            F.struct(F.lit(measure), F.lit(predictor), F.lit(value).cast("double"))
-            for predictor, value in values.items()
-        ]
-    table = spark.tvf.inline(F.array(*rows)).toDF("measure", "predictor", "value")
+        rows += [(measure, predictor, value) for predictor, value in values.items()]
+    table = literal_rows(spark, rows, "measure string, predictor string, value double")
     publish(table, output_dir, f"{model}_report")

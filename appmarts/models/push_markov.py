@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appmarts.functions.dates import HOUR, floor_to
 from appmarts.functions.events import DEVICE, TIME, has_device
 from appmarts.jobs import job
 from appmarts.operators.joins import join_null_safe
@@ -20,7 +19,7 @@ from appmarts.operators.windows import over_following
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import is_contact, is_push, tag_events
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
+from appmarts.sources.scratch import materialize, store_pass
 
 # States are named by text. The prefix keeps campaigns apart from the three fixed states.
 START, WON, LOST = "start", "won", "lost"
@@ -57,9 +56,8 @@ def journey_steps(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
 def transition_chances(steps: DataFrame) -> DataFrame:
     """The observed chance, as ``value``, of moving from each ``origin`` state to each ``target``."""
     step = F.struct(TIME, "state")
-    onward = over_following(
-        steps, [DEVICE], [TIME, "state"], {"next": (F.min, step)}, bucket=floor_to(TIME, HOUR)
-    ).select("state", F.coalesce("next.state", "outcome"))
+    followed = over_following(steps, [DEVICE], [TIME, "state"], {"next": (F.min, step)})
+    onward = followed.select("state", F.coalesce("next.state", "outcome"))
     entries = steps.groupBy(DEVICE).agg(F.lit(START), F.min(step)["state"]).drop(DEVICE)
     share = F.col("count") / F.sum("count").over(Window.partitionBy("origin"))
     moves = onward.union(entries).toDF("origin", "target").groupBy("origin", "target").count()
@@ -92,7 +90,7 @@ def solve_by_squaring(chances: DataFrame) -> DataFrame:
         return paths.select("origin", "target", (F.col("first") * F.col("then")).alias("value"))
 
     def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("origin", "target").agg(F.sum("value").alias("value")))
+        return store_pass(terms.groupBy("origin", "target").agg(F.sum("value").alias("value")))
 
     staying = chances.select("origin").distinct().withColumn("target", F.col("origin"))
     visits, power = staying.withColumn("value", F.lit(1.0)), chances
@@ -121,7 +119,7 @@ def removal_effects(
     if campaigns.count() <= max_dense_states:
         solution = solve_dense(chances)
     else:
-        solution = solve_by_squaring(materialize(chances))
+        solution = solve_by_squaring(store_pass(chances))
 
     def denoised(chance: Column) -> Column:
         return F.when(chance > NEGLIGIBLE, chance).otherwise(0.0)

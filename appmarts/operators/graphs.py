@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appmarts.operators.joins import join_null_safe
-from appmarts.sources.scratch import materialize
+from appmarts.sources.scratch import store_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("node") != F.col("target")).select(
         F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target")
     )
-    edges = materialize(downward.distinct())
+    edges = store_pass(downward.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store_pass(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("target", "component")
 
 
@@ -29,11 +29,11 @@ def reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each pass doubles the length of the paths followed, and cycles simply stop adding rows.
     """
     inner = edges.join(nodes.toDF("target"), "target", "left_semi")
-    paths = materialize(nodes.withColumn("target", F.col("node")).unionByName(inner).distinct())
+    paths = store_pass(nodes.withColumn("target", F.col("node")).unionByName(inner).distinct())
     known, found = 0, paths.count()
     while found > known:
         joined = paths.toDF("node", "via").join(paths.toDF("via", "target"), "via")
-        paths = materialize(joined.select("node", "target").distinct())
+        paths = store_pass(joined.select("node", "target").distinct())
         known, found = found, paths.count()
     return paths
 

@@ -13,7 +13,12 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
+    """An inner, left, semi or anti join in which a null key matches a null key.
+
+    It is also the join for bringing a per-key aggregate back to skewed rows. A plain join would
+    reuse the aggregate's shuffle, and adaptive execution splits a hot key only if both sides are
+    shuffled for the join itself, as they are here.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -32,9 +32,10 @@ def over_preceding(
 ) -> DataFrame:
     """Add the folds of the rows that come before each row of its key; null for the first row.
 
-    ``order`` ascends with nulls first, and null keys form a group. ``bucket`` must never fall along
-    the order, like the hour of a time. Without one, the rows are cut into equal ranges found by
-    sampling, which suits any distribution at the price of one more shuffle.
+    ``order`` ascends with nulls first, and null keys form a group. The rows are cut into equal
+    ranges found by sampling, which suits any distribution but takes a shuffle and a checkpoint.
+    For the largest tables, a ``bucket`` saves both: a column that never falls along the order and
+    is known to cut a key finely, like the five-minute slot of a time.
     """
     return _running(rows, keys, order, folds, bucket, F.asc)
 

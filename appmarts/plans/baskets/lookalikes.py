@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.jobs import job
 from appmarts.operators.pairs import tiled_pairs
+from appmarts.operators.windows import over_group
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import order_lines
 from appmarts.sources.inputs import read_input
@@ -22,69 +23,69 @@ MISS_CHANCE = 0.002
 ROWS_PER_TILE = 1000
 
 
-def product_sets(orders: DataFrame, min_products: int) -> DataFrame:
-    """Each user's sorted ``products``, which the catalogue bounds, and a ``set_id`` for them."""
-    return (
-        order_lines(delivered(orders).dropna(subset="user_id"), ["product_id"])
-        .select("user_id", "product_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .where(F.size("products") >= min_products)
-        .withColumn("set_id", F.md5(F.to_json("products")))
-    )
+def identify_sets(owned: DataFrame) -> DataFrame:
+    """Per user, the ``size`` of their set of products and a 128-bit ``set_id`` for it."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in (1, 2)]
+    return owned.groupBy("user_id").agg(F.count("*").alias("size"), F.array(*halves).alias("set_id"))
 
 
-def candidate_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of distinct sets that agree on a band of min-hashes and are near enough in size."""
+def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that agree on a band of min-hashes and are near enough in size."""
     agree = threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-agree)) if agree < 1 else 1
-
-    def min_hash(position: int) -> Column:
-        seed = F.col("band") * HASHES_PER_BAND + position
-        return F.array_min(F.transform("codes", lambda code: F.xxhash64(code, seed)))
-
-    buckets = materialize(
-        sets.select("set_id", F.transform("products", lambda id_: F.xxhash64(id_)).alias("codes"))
+    min_hashes = [F.min(F.xxhash64("code", "band", F.lit(n))) for n in range(HASHES_PER_BAND)]
+    buckets = (
+        items.withColumn("code", F.xxhash64("product_id"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .select(
-            F.xxhash64("band", *map(min_hash, range(HASHES_PER_BAND))).alias("bucket"),
-            "set_id",
-            F.size("codes").alias("size"),
-        )
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*min_hashes).alias("bucket"))
+        .drop("band")
     )
     return (
-        tiled_pairs(buckets, "bucket", "set_id", ROWS_PER_TILE)
+        tiled_pairs(buckets, "bucket", "owner", ROWS_PER_TILE)
         .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold)
-        .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
+        .select("a.owner", "b.owner", F.col("a.size") + F.col("b.size"))
+        .toDF("owner_a", "owner_b", "sizes")
         .distinct()
     )
 
 
+def verified_pairs(items: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that really are similar, with their exact overlap."""
+    members = items.select("owner", "product_id")
+    return (
+        candidate_pairs(items, threshold)
+        .join(members.toDF("owner_a", "product_id"), "owner_a")
+        .join(members.toDF("owner_b", "product_id"), ["owner_b", "product_id"])
+        .groupBy("owner_a", "owner_b", "sizes")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
 def similar_buyers(orders: DataFrame, threshold: float = 0.6, min_products: int = 5) -> DataFrame:
     """Pairs of users whose sets of products have a Jaccard similarity of ``threshold`` or more.
 
-    Users with equal sets are hashed and compared as one. Every candidate is checked exactly, so
-    the only error is the rare pair that no band brings together.
+    Of users with equal sets, only one, the set's ``owner``, is hashed and compared. Sets stay one
+    row per product, so their size does not matter. Every candidate is checked exactly, and the
+    only error is the rare pair that no band brings together.
     """
-    buyers = materialize(product_sets(orders, min_products))
-    sets, owners = buyers.select("set_id", "products").distinct(), buyers.drop("products")
-
-    shared = F.size(F.array_intersect("products_a", "products_b"))
-    either = F.size("products_a") + F.size("products_b") - F.col("shared")
+    lines = order_lines(delivered(orders), ["product_id"])
+    owned = materialize(lines.select("user_id", "product_id").dropna().distinct())
+    large_enough = identify_sets(owned).where(F.col("size") >= min_products)
+    first_user = {"owner": (F.min, F.col("user_id"))}
+    buyers = materialize(over_group(large_enough, ["set_id"], first_user, "user_id").drop("set_id"))
+    items = materialize(owned.join(buyers.where(F.col("user_id") == F.col("owner")), "user_id"))
+
+    users = buyers.select("user_id", "owner")
     alike = (
-        candidate_sets(sets, threshold)
-        .join(sets.toDF("set_a", "products_a"), "set_a")
-        .join(sets.toDF("set_b", "products_b"), "set_b")
-        .withColumn("shared", shared)
-        .withColumn("similarity", F.col("shared") / either)
-        .where(F.col("similarity") >= threshold)
-        .join(owners.toDF("one", "set_a"), "set_a")
-        .join(owners.toDF("other", "set_b"), "set_b")
+        verified_pairs(items, threshold)
+        .join(users.toDF("one", "owner_a"), "owner_a")
+        .join(users.toDF("other", "owner_b"), "owner_b")
         .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
     )
-    sized = buyers.select("set_id", "user_id", F.size("products").cast("long").alias("size"))
-    equal = tiled_pairs(sized, "set_id", "user_id", ROWS_PER_TILE).select(
+    equal = tiled_pairs(buyers, "owner", "user_id", ROWS_PER_TILE).select(
         "a.user_id", "b.user_id", "a.size", F.lit(1.0)
     )
     return alike.union(equal).toDF("user_a", "user_b", "shared_products", "similarity")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmarts.functions.dates import HOUR, floor_to, micros_to_date
+from appmarts.functions.dates import micros_to_date
 from appmarts.functions.events import DEVICE, TIME, has_device
 from appmarts.jobs import job
 from appmarts.operators.sessions import (
@@ -13,6 +13,7 @@ from appmarts.operators.sessions import (
     number_sessions,
     session_id,
     session_index,
+    slot,
     time_slots,
     with_sessions,
 )
@@ -45,7 +46,7 @@ def gap_percentiles(events: DataFrame) -> DataFrame:
         keys=[DEVICE],
         order=[TIME, "event_name"],
         folds={"next_time": (F.min, F.col(TIME))},
-        bucket=floor_to(TIME, HOUR),
+        bucket=slot(),
     )
     fractions = [percentile / 100 for percentile in GAP_PERCENTILES]
     found = F.percentile_approx(F.col("next_time") - F.col(TIME), fractions, GAP_ACCURACY)

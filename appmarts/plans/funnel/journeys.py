@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appmarts.functions.dates import HOUR, SECOND, floor_to, weeks_between
+from appmarts.functions.dates import HOUR, SECOND, weeks_between
 from appmarts.functions.events import DEVICE, TIME, has_device, is_event, param
 from appmarts.jobs import job
 from appmarts.operators.quantiles import medians
+from appmarts.operators.sessions import slot
 from appmarts.operators.windows import over_following, over_group
 from appmarts.plans.funnel.weekly import ADD_EVENTS, funnel_week, is_showcase_view
 from appmarts.settings import SESSION_GAP
@@ -77,7 +78,7 @@ def screen_flow(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         keys=[DEVICE],
         order=[TIME, "screen"],
         folds={"next": (F.min, F.struct(TIME, "screen"))},
-        bucket=floor_to(TIME, HOUR),
+        bucket=slot(),
     )
     to_screen = F.when(F.col("next")[TIME] - F.col(TIME) < gap, F.col("next.screen"))
     leaving = F.sum("moves").over(Window.partitionBy("from_screen"))

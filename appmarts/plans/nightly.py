@@ -17,6 +17,7 @@ from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
 from appmarts.settings import RUN_DATE, SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.files import Journal
 from appmarts.sources.inputs import check_inputs, read_inputs
+from appmarts.sources.literals import literal_rows
 from appmarts.sources.schemas import INPUT_SCHEMAS
 from appmarts.sources.scratch import output_or_scratch
 from appmarts.sources.tables import publish
@@ -78,8 +79,8 @@ def publish_marts(
         journal.add(manifest)
         logger.info("published %s with %d rows", name, row_count)
 
-    rows = [{"mart": name, "run_date": run_date, **entry} for name, entry in published.items()]
-    return spark.createDataFrame(rows, MANIFEST)
+    rows = [(name, run_date, it["row_count"], it["attempt"]) for name, it in published.items()]
+    return literal_rows(spark, rows, MANIFEST)
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appmarts.functions.columns import nulls_last
-from appmarts.functions.dates import HOUR, floor_to
+from appmarts.functions.dates import HOUR
 from appmarts.functions.events import DEVICE, TIME
 from appmarts.jobs import job
 from appmarts.operators.sessions import SESSION, session_index, slot, with_sessions
@@ -30,7 +30,7 @@ def credit_by_model(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
     tied_pushes = F.sum("copies").over(Window.partitionBy(*_TRACK, TIME))
     pushes = timeline.where("is_push").withColumn("tie_share", F.col("copies") / tied_pushes)
     collected = over_following(
-        materialize(pushes.unionByName(_handouts(timeline), allowMissingColumns=True)),
+        pushes.unionByName(_handouts(timeline), allowMissingColumns=True),
         keys=_TRACK,
         # Pushes have null units, so they come before the handout that is dated to their instant.
         order=[TIME, "units"],
@@ -39,7 +39,6 @@ def credit_by_model(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
             "later_per_push": (F.sum, F.col("per_push")),
             "next": (F.min, F.when(F.col("units") > 0, F.struct(TIME, "units", "first_push"))),
         },
-        bucket=slot(),
     )
 
     def tied_share(instant: str, units: str) -> Column:
@@ -107,11 +106,10 @@ def credit_latest_push(
     # The least of these structs is the latest push and, among ties, the least campaign.
     push = F.struct((-F.col(TIME)).alias("recency"), *nulls_last("utm_campaign"), F.col(TIME))
     contacts = over_preceding(
-        materialize(pushes_and_contacts(events, app)),
+        pushes_and_contacts(events, app),
         keys=[DEVICE],
         order=[TIME, "is_push"],
         folds={"push": (F.min, F.when(F.col("is_push"), push))},
-        bucket=floor_to(TIME, HOUR),
     ).where(~F.col("is_push"))
 
     pushed_at = F.col(f"push.{TIME}")

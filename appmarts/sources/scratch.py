@@ -38,6 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_pass(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the passes of a loop, through a written table.
+
+    A checkpoint keeps Spark's size estimate, which every join multiplies. After a dozen passes the
+    number has millions of digits and planning stalls. A table starts again from its true size.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_dir(spark)}/pass-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _own_temporary_dir() -> str:
     made = tempfile.mkdtemp(prefix="appmarts-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)

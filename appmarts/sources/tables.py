@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from appmarts.operators.joins import join_null_safe
+from appmarts.operators.joins import broadcast_if_small, join_null_safe
 from appmarts.sources.files import Journal, list_names
 from appmarts.sources.schemas import SchemaMismatch
 from appmarts.sources.scratch import output_or_scratch
@@ -107,7 +107,7 @@ class Table:
                 raise SchemaMismatch(f"{self.path} has {own}, not {given}")
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, and ``notes`` its only notes."""
         self._commit(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
@@ -122,15 +122,16 @@ class Table:
         self.check_schema(rows)
         dropped = set(days)
         kept = [f for f in self._state["folders"] if not dropped or _day_of(f) not in dropped]
-        self._commit(rows, kept, notes)
+        self._commit(rows, kept, self.notes | notes)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, within: Days | None = None, **notes) -> None:
         """Drop the stored rows that agree with a row of ``keys`` on its columns and add ``rows``.
 
         Only days that lose or gain a row are rewritten. ``within`` narrows the search for the rows
-        to drop, if the caller knows which days can hold them. Both ``rows`` and ``keys`` are read
-        twice, so costly ones should be materialized.
+        to drop, if the caller knows which days can hold them. ``rows`` are read twice, so costly
+        ones should be materialized.
         """
+        keys = broadcast_if_small(keys)
         leaving = join_null_safe(self.read(within), keys, keys.columns, "left_semi")
         days = distinct_days(leaving.unionByName(rows), self.partition_by)
         staying = join_null_safe(self.read(days), keys, keys.columns, "left_anti")
@@ -149,7 +150,7 @@ class Table:
             "partition_by": self.partition_by,
             "folders": folders,
             "changed": sorted(set(folders) ^ set(self._state["folders"])),
-            "notes": self.notes | notes,
+            "notes": notes,
         }
         self._journal.add(state)
         self._state = state

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmarts.functions.dates import HOUR, MINUTE, floor_to, micros_to_date, time_to_micros
+from appmarts.functions.dates import MINUTE, micros_to_date, time_to_micros
 from appmarts.functions.events import TIME, is_event, param
 from appmarts.jobs import job
 from appmarts.operators.joins import rows_with_keys
+from appmarts.operators.sessions import slot
 from appmarts.operators.windows import over_following
 from appmarts.sources.scratch import materialize
 from appmarts.streaming.base import StreamJob, has_batch
@@ -26,7 +27,7 @@ def match_orders(sightings: DataFrame) -> DataFrame:
         keys=["order_id", "day"],
         order=[TIME, "is_event"],
         folds={"next_event": (F.min, F.when(~is_order, F.col(TIME)))},
-        bucket=floor_to(TIME, HOUR),
+        bucket=slot(),
     ).where(is_order)
     first = F.when(F.col("next_event") <= F.col(TIME) + 2 * TOLERANCE, F.col("next_event"))
     return placed.select(

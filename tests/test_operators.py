@@ -96,6 +96,11 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert tuples(found) == sorted((n, min(part)) for part in parts for n in part if n > min(part))
 
 
+def test_a_chain_of_thousands_is_one_component(spark):
+    chain = spark.range(5000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("target"))
+    assert tuples(connected_components(chain).groupBy("component").count()) == [(0, 5000)]
+
+
 def test_reachable_follows_cycles_and_stops_at_unknown_nodes(spark):
     edges = [*pairwise(range(6)), (5, 4), (6, 99), (99, 0)]
     nodes = frame(spark, "node", [(node,) for node in range(7)])
