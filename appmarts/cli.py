@@ -16,8 +16,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="appmarts", description="Run one job of the library.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, function in all_jobs().items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(function)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=function)
         command.add_argument("input_dir", help="the folder that holds the inputs")
         _add_job_options(command, function)

@@ -76,15 +76,20 @@ def summarize_load(events: Table, quarantine: Table, days: list[date]) -> DataFr
 
 @job
 def ingest_event_shards(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, shard: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    shard: date | None = None,
+    table: str = "app_events",
 ) -> DataFrame:
     """Load one or all daily JSON exports into a table by date, setting unreadable lines aside.
 
-    Here ``input_dir`` is the folder that holds the ``events_YYYYMMDD`` folders.
+    Here ``input_dir`` is the folder that holds the ``events_YYYYMMDD`` folders. Other jobs read
+    the loaded ``table`` if they are given ``output_dir`` as their input folder.
     """
     output_dir = output_or_scratch(spark, output_dir)
-    events = open_table(spark, output_dir, "events", "event_date")
-    quarantine = open_table(spark, output_dir, "events_quarantine", "event_date")
+    events = open_table(spark, output_dir, table, "event_date")
+    quarantine = open_table(spark, output_dir, f"{table}_quarantine", "event_date")
     days = [shard] if shard else list_shards(spark, input_dir)
     load_shards(events, quarantine, input_dir, days)
     return summarize_load(events, quarantine, days)

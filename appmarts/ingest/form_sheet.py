@@ -55,7 +55,8 @@ def import_form_sheet(
 ) -> DataFrame:
     """Import the form sheet: quarantine unusable answers, merge resubmissions, mark first forms.
 
-    Here ``input_dir`` is the sheet's CSV file, or a folder of such files.
+    Here ``input_dir`` is the sheet's CSV file, or a folder of such files. Fields may hold line
+    breaks, so a file cannot be split among tasks; export a very large sheet in parts.
     """
     output_dir = output_or_scratch(spark, output_dir)
     sheet = materialize(read_sheet(spark, input_dir))

@@ -93,8 +93,8 @@ def predict_spend(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
         family="poisson",
         weightCol="weight",
     )
-    predicted = at_own_pace if log_multiple is None else at_own_pace * F.exp(log_multiple)
-    return buyers.select("user_id", "past_spend", "actual_spend", predicted.alias("predicted_spend"))
+    spend = at_own_pace if log_multiple is None else at_own_pace * F.exp(log_multiple)
+    return buyers.select("user_id", "past_spend", "actual_spend", spend.alias("predicted_spend"))
 
 
 @job

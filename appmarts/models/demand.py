@@ -23,10 +23,10 @@ NOISE = 1e-9
 
 def weekly_units(orders: DataFrame, week: date) -> DataFrame:
     """Units per store, product and ``week_no``, which is 0 for the seven days from ``week``."""
-    sold = delivered(orders).dropna(subset=["location_id", "created_at"])
+    sold = delivered(orders).where(F.col("date") < week + timedelta(days=7))
     week_no = F.floor(F.datediff("date", F.lit(week)) / 7).alias("week_no")
     return (
-        order_lines(sold.where(F.col("date") < week + timedelta(days=7)), ["product_id", "quantity"])
+        order_lines(sold.dropna(subset="location_id"), ["product_id", "quantity"])
         .where(F.col("product_id").isNotNull() & (F.col("quantity") > 0))
         .groupBy("location_id", "product_id", week_no)
         .agg(F.sum("quantity").alias("units"))
@@ -117,5 +117,5 @@ def product_demand_forecast(
 
 @job
 def price_elasticity(spark: SparkSession, input_dir: str, min_lines: int = 10) -> DataFrame:
-    """For every product, how the quantity per line responds to its price, to judge discounts."""
+    """For every product, how the quantity per line responds to its price, to assess discounts."""
     return fit_elasticities(read_input(spark, input_dir, "shop_orders"), min_lines)

@@ -54,7 +54,7 @@ def journey_steps(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
 
 
 def transition_chances(steps: DataFrame) -> DataFrame:
-    """The observed chance, as ``value``, of moving from each ``origin`` state to each ``target``."""
+    """The observed chance, as ``value``, of moving from each ``origin`` to each ``target``."""
     step = F.struct(TIME, "state")
     followed = over_following(steps, [DEVICE], [TIME, "state"], {"next": (F.min, step)})
     onward = followed.select("state", F.coalesce("next.state", "outcome"))

@@ -10,7 +10,8 @@ WITH bought AS (
 )
 SELECT
     user_id, email, phone, type, cnt_orders, total, media_source,
-    (SELECT count(DISTINCT product_id) FROM bought WHERE bought.user_id = buyer.user_id) AS products,
+    (SELECT count(DISTINCT product_id) FROM bought WHERE bought.user_id = buyer.user_id)
+        AS products,
     favourite_category
 FROM {{rfm_snapshots}} AS buyer
 JOIN {{single_sources}} USING (user_id)

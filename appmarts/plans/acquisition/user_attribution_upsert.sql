@@ -12,7 +12,8 @@ SELECT
     latest.*,
     CASE
         WHEN held IS NULL THEN 'new'
-        WHEN held IS DISTINCT FROM list_sort(list(latest) OVER (PARTITION BY user_id)) THEN 'restated'
+        WHEN held IS DISTINCT FROM list_sort(list(latest) OVER (PARTITION BY user_id))
+            THEN 'restated'
         ELSE 'same'
     END AS status
 FROM {{user_attribution}} AS latest

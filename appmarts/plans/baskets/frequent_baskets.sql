@@ -7,7 +7,8 @@ WITH RECURSIVE held AS MATERIALIZED (
     FROM grown
     JOIN held USING (order_id)
     WHERE product_id > chosen[-1] AND len(chosen) < 4
-    QUALIFY 1000 * count(*) OVER (PARTITION BY chosen, product_id) >= greatest(5000, held.all_baskets)
+    QUALIFY 1000 * count(*) OVER (PARTITION BY chosen, product_id)
+        >= greatest(5000, held.all_baskets)
 )
 SELECT
     array_to_string(chosen, ',') AS items,

@@ -25,8 +25,8 @@ ROWS_PER_TILE = 1000
 
 def identify_sets(owned: DataFrame) -> DataFrame:
     """Per user, the ``size`` of their set of products and a 128-bit ``set_id`` for it."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in (1, 2)]
-    return owned.groupBy("user_id").agg(F.count("*").alias("size"), F.array(*halves).alias("set_id"))
+    set_id = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "product_id")) for seed in (1, 2)])
+    return owned.groupBy("user_id").agg(F.count("*").alias("size"), set_id.alias("set_id"))
 
 
 def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:

@@ -15,7 +15,7 @@ from appmarts.sources.tables import publish
 WINDOW_DAYS = {"daily": 1, "weekly": 7, "monthly": 30}
 LONGEST_WINDOW = max(WINDOW_DAYS.values())
 
-# 2^14 registers: about 8 kB a sketch and a standard error of 0.8%.
+# 2^14 registers: at most 16 kB a sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 
 # Frequency sketches of the scan tasks are merged in this many groups before the final merge.

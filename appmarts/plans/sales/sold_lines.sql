@@ -1,14 +1,16 @@
 -- Every element of the line_items array of a delivered order, with its fields typed.
-WITH elements AS (
-    SELECT *, unnest(listed) AS element, generate_subscripts(listed, 1)::INT AS line_no
-    FROM (SELECT *, json_extract(TRY_CAST(line_items AS JSON), '$[*]') AS listed FROM {{sold_orders}})
+WITH parsed AS (
+    SELECT *, json_extract(TRY_CAST(line_items AS JSON), '$[*]') AS listed FROM {{sold_orders}}
+), elements AS (
+    SELECT *, unnest(listed) AS element, generate_subscripts(listed, 1)::INT AS line_no FROM parsed
 ), scalars AS (
     SELECT
         *,
         [
             if(json_type(element, key) IN ('OBJECT', 'ARRAY'), NULL, element ->> key)
             FOR key IN [
-                '$.product_id', '$.price_per_unit', '$.quantity', '$.cost_price', '$.sale', '$.source'
+                '$.product_id', '$.price_per_unit', '$.quantity',
+                '$.cost_price', '$.sale', '$.source'
             ]
         ] AS texts
     FROM elements

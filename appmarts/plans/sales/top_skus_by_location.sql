@@ -1,6 +1,7 @@
 SELECT
     week, location_code,
-    row_number() OVER (PARTITION BY week, location_code ORDER BY sum(amount) DESC, sku)::INT AS place,
+    row_number() OVER (PARTITION BY week, location_code ORDER BY sum(amount) DESC, sku)::INT
+        AS place,
     sku,
     sum(amount) AS revenue,
     count(DISTINCT order_id) AS orders

@@ -1,22 +1,24 @@
 """Reading the input tables.
 
 An input folder holds ``NAME.parquet`` for each table, as one file or as a folder of files. Event
-tables should be partitioned by ``event_date``, so that a range of shards skips all other files.
+tables should be partitioned by ``event_date``, so that a range of shards skips all other files. A
+table ``NAME`` that a loader has stored in the folder is read instead.
 """
 
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
+from appmarts.sources.tables import Table
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_path(input_dir, name))
+    return _read(spark, spark.read.schema(INPUT_SCHEMAS[name]), f"{input_dir}/{name}")
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
@@ -38,7 +40,7 @@ def check_inputs(spark: SparkSession, input_dir: str, names: Iterable[str]) -> N
     problems = []
     for name in names:
         try:
-            found = dict(spark.read.parquet(_path(input_dir, name)).dtypes)
+            found = dict(_read(spark, spark.read, f"{input_dir}/{name}").dtypes)
         except AnalysisException as error:
             problems.append(f"{name} cannot be read ({error.getCondition()})")
             continue
@@ -51,5 +53,6 @@ def check_inputs(spark: SparkSession, input_dir: str, names: Iterable[str]) -> N
         raise SchemaMismatch("; ".join(problems))
 
 
-def _path(input_dir: str, name: str) -> str:
-    return f"{input_dir}/{name}.parquet"
+def _read(spark: SparkSession, reader: DataFrameReader, location: str) -> DataFrame:
+    loaded = Table(spark, location)
+    return loaded.read() if loaded.exists else reader.parquet(f"{location}.parquet")

@@ -9,19 +9,21 @@ from tests.support.rows import write_inputs
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# The data is so small that thorough compilation costs more than it saves.
+QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "3",
             # A zone that no job uses, to catch results that depend on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
-            # The data is so small that thorough compilation costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILATION,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -155,7 +155,10 @@ def _shop_events(random: Random, changes: list[dict]) -> list[dict]:
         start = datetime(2021, 11, 18, 19, 30) + timedelta(weeks=random.randrange(4))
         for time in _visit(random, start, random.randint(1, 14)):
             touched = _mostly(random, micros(start), None, micros(start + timedelta(days=9)))
-            columns = {"event_params": _params(random, pools), "user_first_touch_timestamp": touched}
+            columns = {
+                "event_params": _params(random, pools),
+                "user_first_touch_timestamp": touched,
+            }
             name = random.choice(SHOP_EVENTS * 2 + RARE_SHOP_EVENTS)
             rows.append(event(name, time, device, **columns))
     limit = timedelta(minutes=30)
@@ -168,10 +171,11 @@ def _shop_events(random: Random, changes: list[dict]) -> list[dict]:
 
 
 def _line(random: Random):
-    known = [row["_id"] for row in PRODUCTS]
+    known = [row["_id"] for row in PRODUCTS + PRODUCTS[:4] * 3]
+    odd_prices = [-2.5, "4,75", "NaN", True]
     fields = {
-        "product_id": _mostly(random, random.choice(known + known[:4] * 3), "gone", None, 7, ["p1"]),
-        "price_per_unit": _mostly(random, random.choice([1, 2.5, "4.0"]), -2.5, "4,75", "NaN", True),
+        "product_id": _mostly(random, random.choice(known), "gone", None, 7, ["p1"]),
+        "price_per_unit": _mostly(random, random.choice([1, 2.5, "4.0"]), *odd_prices),
         "quantity": _mostly(random, random.choice([1, 2, "2.0"]), 0.5, -1, "two", "2d", None),
         "cost_price": _mostly(random, random.choice([0.75, "1.25"]), None, "n/a", {"net": 1}),
         "sale": random.choice([None, None, "week1", False, "{text}", {"kind": "bundle"}]),

@@ -24,23 +24,30 @@ def stated(input_dir: str, name: str) -> pa.Table:
 
 def tuples(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, in sorted order with nulls last."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+    table = _fetched(table)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values, strict=True), key=lambda row: list(map(_sort_key, row)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, up to the order of rows and float noise."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _fetched(actual), _fetched(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert tuples(actual) == [tuple(map(_tolerant, row)) for row in tuples(expected)]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it was finally run if the rows have been fetched."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _fetched(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(value):
-    return (True, 0) if value is None else (False, round(value, 6) if type(value) is float else value)
+    return value is None, round(value, 6) if type(value) is float else value
 
 
 def _tolerant(value):

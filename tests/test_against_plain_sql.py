@@ -1,10 +1,12 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from appmarts.jobs import all_jobs
 from appmarts.plain_sql import statement_names
-from tests.support.compare import assert_same_rows, stated
+from tests.support.compare import assert_same_rows, plan_of, stated
 
 JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
@@ -21,13 +23,26 @@ MARTS = [
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    """The rows and plan of each selected job. Tiny jobs mostly wait, so several run at once."""
+
+    def run(name):
+        result = JOBS[name](spark, awkward_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item for item in request.session.items if "awkward_runs" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = stated(awkward_dir, name)
-    assert expected.num_rows > 0
-    result = JOBS[name](spark, awkward_dir)
-    assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_on_awkward_rows(awkward_dir, awkward_runs, name):
+    rows, plan = awkward_runs[name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, stated(awkward_dir, name))
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 

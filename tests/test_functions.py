@@ -83,8 +83,9 @@ def test_the_local_day_turns_at_local_midnight(spark):
     times = [datetime(2021, 12, 31, 19, 59, 59, 999999), datetime(2021, 12, 31, 20)]
     days = [date(2021, 12, 31), date(2022, 1, 1)]
     assert evaluate(spark, dates.local_date("x", "Asia/Dubai"), times, "timestamp_ntz") == days
-    assert evaluate(spark, dates.micros_to_date("x", "Asia/Dubai"), list(map(micros, times))) == days
-    assert [dates.date_at(micros(time), "Asia/Dubai") for time in times] == days
+    counts = list(map(micros, times))
+    assert evaluate(spark, dates.micros_to_date("x", "Asia/Dubai"), counts) == days
+    assert [dates.date_at(count, "Asia/Dubai") for count in counts] == days
 
 
 def test_times_survive_the_trip_through_microseconds(spark):

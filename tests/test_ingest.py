@@ -8,12 +8,15 @@ import pytest
 
 from appmarts.ingest.event_shards import ingest_event_shards
 from appmarts.ingest.form_sheet import import_form_sheet
+from appmarts.plans.events.sessions import sessionize
+from appmarts.sources.inputs import check_inputs
 from appmarts.sources.tables import open_table
 from tests.support.compare import tuples
 from tests.support.rows import at, entry, event
 
 HEADER = ["contact", "promoter", "your_area", "your_squad", "submitted_at"]
-ODD_TEXTS = ['a,"b"', '"', '""', " x ", " ", "a\nb", "a\r\nb", "a\rb", "#x", "\\", 'x\\"', "я😀", "null"]
+LINE_BREAKS = ["a\nb", "a\r\nb", "a\rb"]
+ODD_TEXTS = ['a,"b"', '"', '""', " x ", " ", *LINE_BREAKS, "#x", "\\", 'x\\"', "я😀", "null"]
 
 
 def write_shard(export_dir, name, lines):
@@ -43,8 +46,8 @@ def test_events_are_loaded_unchanged_and_bad_lines_are_kept_aside(spark, tmp_pat
         (date(2021, 12, 1), 2, len(bad), 1, 2 * len(entries)),
         (date(2021, 12, 2), 0, 0, 0, 0),
     ]
-    assert open_table(spark, output_dir, "events").read().toArrow().to_pylist() == [row, row]
-    quarantine = open_table(spark, output_dir, "events_quarantine").read()
+    assert open_table(spark, output_dir, "app_events").read().toArrow().to_pylist() == [row, row]
+    quarantine = open_table(spark, output_dir, "app_events_quarantine").read()
     assert tuples(quarantine, "line") == [(line,) for line in sorted(bad)]
 
 
@@ -55,9 +58,16 @@ def test_loading_a_shard_again_replaces_only_that_day(spark, tmp_path, output_di
     write_shard(tmp_path, "events_20211202", [as_line(event("new"))])
     ingest_event_shards(spark, str(tmp_path), output_dir, shard=date(2021, 12, 2))
 
-    events = open_table(spark, output_dir, "events").read()
+    events = open_table(spark, output_dir, "app_events").read()
     assert [name for _, name in tuples(events, "event_date", "event_name")] == ["old", "new"]
-    assert open_table(spark, output_dir, "events_quarantine").days() == {date(2021, 12, 1)}
+    assert open_table(spark, output_dir, "app_events_quarantine").days() == {date(2021, 12, 1)}
+
+
+def test_loaded_events_serve_as_the_input_of_other_jobs(spark, tmp_path, output_dir):
+    write_shard(tmp_path, "events_20211201", [as_line(event("search"))])
+    ingest_event_shards(spark, str(tmp_path), output_dir)
+    check_inputs(spark, output_dir, ["app_events"])
+    assert tuples(sessionize(spark, output_dir), "session_id") == [("2021-12-01-d1-1",)]
 
 
 def test_the_sheet_keeps_odd_text_and_exact_times(spark, tmp_path):
@@ -85,7 +95,8 @@ def test_unusable_answers_are_quarantined_and_the_rest_merged(spark, tmp_path, o
         ["0100000003", "Pat", "", "", "yesterday noon"],
     ]
     contacts = import_form_sheet(spark, write_sheet(tmp_path / "sheet.csv", rows), output_dir)
-    assert tuples(contacts, "promoter", "forms", "is_first") == [("Pat", 2, True), ("Sam", 1, False)]
+    merged = tuples(contacts, "promoter", "forms", "is_first")
+    assert merged == [("Pat", 2, True), ("Sam", 1, False)]
     quarantine = open_table(spark, output_dir, "promo_forms_quarantine").read()
     assert tuples(quarantine, "reason") == [("no_contact",), ("no_time",), ("unreadable",)]
 

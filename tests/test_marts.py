@@ -27,7 +27,8 @@ def test_a_session_ends_after_31_whole_minutes_and_gets_a_new_id_at_midnight(spa
     ]
     dropped = event("search", at(minutes=45), platform="WEB")
     folder = inputs(app_events=[dropped, *(event("search", time) for time in times)])
-    assert [id_ for _, id_ in tuples(sessionize(spark, folder), "event_timestamp", "session_id")] == [
+    in_time = tuples(sessionize(spark, folder), "event_timestamp", "session_id")
+    assert [session_id for _, session_id in in_time] == [
         "2021-12-01-d1-1",
         "2021-12-01-d1-1",
         "2021-12-01-d1-2",
@@ -75,6 +76,7 @@ def test_the_chain_breaks_at_a_missing_action_and_at_null_dimensions(spark, inpu
 
 def test_a_form_beats_only_a_later_hidden_or_missing_install(spark, inputs):
     names = ["earlier_day", "hidden", "just_in_time", "same_day", "too_early", "unsigned"]
+    # The phone numbers are made up for the test.
     phones = {name: f"+99910000000{number}" for number, name in enumerate(names)}
     signed_up = at(hours=4)
     folder = inputs(

@@ -38,8 +38,8 @@ PREDICTIONS = {
 
 
 def report_of(spark, output_dir, model):
-    report = defaultdict(dict)
-    for measure, predictor, value in tuples(open_table(spark, output_dir, f"{model}_report").read()):
+    report, stored = defaultdict(dict), open_table(spark, output_dir, f"{model}_report")
+    for measure, predictor, value in tuples(stored.read()):
         report[measure][predictor] = value
     return report
 
@@ -152,11 +152,11 @@ def test_few_distinct_buyers_get_a_cluster_each(spark, inputs):
 
 
 @pytest.mark.parametrize("max_dense_states", [100, 0])
-def test_removal_effects_equal_simulating_each_removal(spark, awkward_dir, max_dense_states):
+def test_removal_effects_equal_simulating_each_removal(spark, sample_dir, max_dense_states):
     columns = ("user_pseudo_id", "event_timestamp", "is_push", "utm_campaign", "is_contact")
     journeys, won = defaultdict(list), set()
     for device, _, is_push, campaign, is_contact in dict.fromkeys(
-        tuples(stated(awkward_dir, "session_events"), *columns)
+        tuples(stated(sample_dir(0.001), "session_events"), *columns)
     ):
         if is_contact:
             won.add(device)
@@ -174,10 +174,13 @@ def test_removal_effects_equal_simulating_each_removal(spark, awkward_dir, max_d
                 chances[state] = np.mean([chances[following] for following in onward[state]])
         return pytest.approx(chances[None], abs=1e-9)
 
-    found = removal_effects(read_board_events(spark, awkward_dir), max_dense_states=max_dense_states)
+    events = read_board_events(spark, sample_dir(0.001))
+    found = removal_effects(events, max_dense_states=max_dense_states)
+    containing = Counter(name for campaigns in journeys.values() for name in set(campaigns))
+    assert len(containing) > 1
     assert tuples(found.drop("retained_share")) == [
-        (name, sum(name in path for path in journeys.values()), chance_without(), chance_without(name))
-        for name in sorted(onward.keys() - {None})
+        (name, count, chance_without(), chance_without(name))
+        for name, count in sorted(containing.items())
     ]
 
 
@@ -203,6 +206,7 @@ def test_uplift_sees_through_keen_users_opening_more_pushes(spark, inputs):
 
 
 def test_a_day_of_invented_forms_stands_out(spark, inputs):
+    # All promoters and phone numbers are made up for the test.
     random, forms, users = Random(9), [], []
     for number in range(400):
         phone, time = str(random.randrange(10**8, 10**9)), at(minutes=25 * number)
@@ -213,6 +217,7 @@ def test_a_day_of_invented_forms_stands_out(spark, inputs):
     forms += [forms[0], form(None), form("no phone"), form("100000001", time=None)]
     orders = [order(row["_id"], row["_id"]) for row in users[::2]]
 
-    days = promoter_fraud_scores(spark, inputs(promo_forms=forms, shop_users=users, shop_orders=orders))
+    folder = inputs(promo_forms=forms, shop_users=users, shop_orders=orders)
+    suspicious = promoter_fraud_scores(spark, folder).where("is_suspicious")
     columns = ("promoter", "work_date", "forms", "rushed", "serial_number", "no_signup")
-    assert tuples(days.where("is_suspicious"), *columns) == [("Sam", date(2021, 12, 10), 12, 11, 11, 12)]
+    assert tuples(suspicious, *columns) == [("Sam", date(2021, 12, 10), 12, 11, 11, 12)]

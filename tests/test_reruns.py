@@ -59,7 +59,7 @@ def test_the_nightly_run_resumes_and_then_stays_finished(spark, awkward_dir, out
     assert files_under(output_dir) == finished
 
 
-def test_the_nightly_run_writes_nothing_if_an_input_has_the_wrong_columns(spark, inputs, output_dir):
+def test_the_nightly_run_writes_nothing_if_an_input_lacks_a_column(spark, inputs, output_dir):
     folder = inputs()
     write_table(Path(folder, "products.parquet"), "locations", [])
     with pytest.raises(SchemaMismatch, match="sku should be string but is missing"):
@@ -173,8 +173,9 @@ def test_a_rerun_replaces_the_profile_export(spark, inputs, output_dir):
 
 def test_rejected_rows_are_stored_beside_the_results(spark, inputs, output_dir):
     # The cut JSON is made up for the test.
+    orders = [order("o1", lines=[line(), {"product_id": "p0"}]), order("o2", line_items="[{")]
     folder = inputs(
-        shop_orders=[order("o1", lines=[line(), {"product_id": "p0"}]), order("o2", line_items="[{")],
+        shop_orders=orders,
         products=[product("p1", "milk", None)],
         shop_users=[user()],
         installs_ios=[install("u1"), install(None), install("u1", time=None)],

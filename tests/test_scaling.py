@@ -12,14 +12,10 @@ from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.mart import unified_mart
 from appmarts.plans.rfm.history import asof_order_stats
 from appmarts.sources.inputs import read_input
-from tests.support.compare import tuples
+from tests.support.compare import plan_of, tuples
 from tests.support.rows import at, event, push
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def tiny_limits(spark):
     """A session whose size limits are so low that test data counts as large."""

@@ -89,7 +89,8 @@ def test_a_keyed_table_keeps_the_latest_row_across_compaction(spark, output_dir,
 
 
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):
-    assert Path(output_or_scratch(spark, None)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    configured = Path(spark.conf.get("spark.checkpoint.dir"))
+    assert Path(output_or_scratch(spark, None)).parent == configured
 
 
 def test_a_cluster_must_name_a_shared_folder():
