@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.jobs import job
+from appmarts.operators.joins import join_null_safe
 from appmarts.operators.pairs import tiled_pairs
-from appmarts.operators.windows import over_group
+from appmarts.operators.windows import over_group, over_preceding
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import order_lines
 from appmarts.sources.inputs import read_input
@@ -20,6 +21,7 @@ HASHES_PER_BAND = 5
 # The chance of missing a pair right at the threshold. It falls steeply for more similar pairs.
 MISS_CHANCE = 0.002
 
+CROWDED_BUCKET = 100
 ROWS_PER_TILE = 1000
 
 
@@ -29,8 +31,8 @@ def identify_sets(owned: DataFrame) -> DataFrame:
     return owned.groupBy("user_id").agg(F.count("*").alias("size"), set_id.alias("set_id"))
 
 
-def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that agree on a band of min-hashes and are near enough in size."""
+def shared_buckets(items: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``bucket`` in every band where it is not alone, with the bucket's ``count``."""
     agree = threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-agree)) if agree < 1 else 1
     min_hashes = [F.min(F.xxhash64("code", "band", F.lit(n))) for n in range(HASHES_PER_BAND)]
@@ -41,8 +43,37 @@ def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
         .agg(F.xxhash64(*min_hashes).alias("bucket"))
         .drop("band")
     )
+    counts = buckets.groupBy("bucket").count()
+    return join_null_safe(buckets, counts.where(F.col("count") > 1), ["bucket"])
+
+
+def rarest_products(items: DataFrame, threshold: float) -> DataFrame:
+    """So many of each set's rarest products that two similar sets must have one in common.
+
+    This is the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in
+    Data Cleaning" (2006).
+    """
+    counted = join_null_safe(items, items.groupBy("product_id").count(), ["product_id"])
+    rarer = {"rarer": (F.sum, F.lit(1))}
+    ranked = over_preceding(counted, ["owner"], ["count", "product_id"], rarer)
+    remaining = (F.col("size") - F.zeroifnull("rarer")) / F.col("size")
+    return ranked.where(remaining >= threshold).select("owner", "product_id")
+
+
+def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that agree on a band of min-hashes and are near enough in size.
+
+    Best sellers crowd some buckets with sets that have little else in common. Such a bucket is
+    split by its sets' rarest products, which parts those sets and loses no similar pair.
+    """
+    buckets = materialize(shared_buckets(items, threshold))
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    if not buckets.where(is_crowded).isEmpty():
+        split = buckets.where(is_crowded).join(rarest_products(items, threshold), "owner")
+        split = split.withColumn("bucket", F.xxhash64("bucket", "product_id")).drop("product_id")
+        buckets = materialize(buckets.where(~is_crowded).unionByName(split))
     return (
-        tiled_pairs(buckets, "bucket", "owner", ROWS_PER_TILE)
+        tiled_pairs(buckets.drop("count"), "bucket", "owner", ROWS_PER_TILE)
         .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold)
         .select("a.owner", "b.owner", F.col("a.size") + F.col("b.size"))
         .toDF("owner_a", "owner_b", "sizes")

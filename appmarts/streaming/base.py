@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from appmarts.sources.files import list_names
+from appmarts.sources.files import Journal
 from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import INPUT_SCHEMAS
 from appmarts.sources.scratch import output_or_scratch
@@ -76,13 +76,13 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, landing_dir: str) -> None:
-        """Take in the Parquet files that are new under ``landing_dir/INPUT``, then stop."""
+    def catch_up(self, landing_dir: str, pattern: str = "") -> None:
+        """Take in the new Parquet files under ``landing_dir/INPUT/pattern``, then stop."""
         streams = [
             self.spark.readStream.schema(INPUT_SCHEMAS[name])
             # By default, Spark skips a file whose modification time is a week behind the others.
             .options(recursiveFileLookup=True, maxFileAge="3650d")
-            .parquet(f"{landing_dir}/{name}")
+            .parquet(f"{landing_dir}/{name}/{pattern}")
             for name in self.inputs
         ]
         self.start(*streams).awaitTermination()
@@ -92,15 +92,17 @@ class StreamJob(ABC):
 
         The query stops after each delivery and resumes from its checkpoint for the next.
         """
-        landing_dir = f"{self.folder}/replayed"
-        tables = {name: read_input(self.spark, input_dir, name) for name in self.inputs}
-        due = {name: _delivery(rows, ARRIVAL[name], deliveries) for name, rows in tables.items()}
+        staged = Journal(self.spark, f"{self.folder}/replay")
+        if not staged.latest():
+            landing_dir = output_or_scratch(self.spark, None)
+            for name in self.inputs:
+                rows = read_input(self.spark, input_dir, name)
+                dealt = rows.withColumn("delivery", _delivery(rows, ARRIVAL[name], deliveries))
+                dealt.write.partitionBy("delivery").parquet(f"{landing_dir}/{name}")
+            staged.add({"landing_dir": landing_dir})
         for number in range(deliveries):
-            for name, rows in tables.items():
-                folder = f"{landing_dir}/{name}/{number}"
-                if "_SUCCESS" not in list_names(self.spark, folder):
-                    rows.where(due[name] == number).write.mode("append").parquet(folder)
-            self.catch_up(landing_dir)
+            # As a pattern, the name may match nothing: a delivery without rows has no folder.
+            self.catch_up(staged.latest()["landing_dir"], f"*={number}")
 
     def run(self, input_dir: str, landing_dir: str | None) -> DataFrame:
         """Catch up with ``landing_dir`` or, without one, replay ``input_dir``; give the result."""

@@ -66,11 +66,9 @@ class PushDashboard(StreamJob):
         days = self.moments.last_changed_days()
         stored = self.moments.read(days)
         touched = stored.where(F.col("batch") == batch_id).select(DEVICE, "local_date")
-        timeline = rows_with_keys(stored, touched)
         figures = (
             self.dashboard.read(days)
-            .union(self._contribution(timeline, sign=1))
-            .union(self._contribution(timeline.where(F.col("batch") < batch_id), sign=-1))
+            .unionByName(self._corrections(rows_with_keys(stored, touched), batch_id))
             .groupBy(*self.key)
             .agg(F.sum("hits").alias("hits"), F.sum("users").alias("users"))
         )
@@ -79,9 +77,16 @@ class PushDashboard(StreamJob):
     def result(self) -> DataFrame:
         return self.dashboard.read()
 
-    def _contribution(self, timeline: DataFrame, sign: int) -> DataFrame:
-        per_device = count_hits(timeline).groupBy(*self.key, DEVICE)
-        return per_device.agg(sign * F.sum("hits"), F.lit(sign)).drop(DEVICE)
+    def _corrections(self, timeline: DataFrame, batch_id: int) -> DataFrame:
+        """Each device counted as two: plus its figures now, and minus those before the batch."""
+        signs = F.when(F.col("batch") < batch_id, F.lit([1, -1])).otherwise(F.lit([1]))
+        signed = timeline.withColumn("sign", F.explode(signs))
+        return (
+            count_hits(signed.withColumn(DEVICE, F.struct(DEVICE, "sign")))
+            .groupBy(*self.key, DEVICE, F.col(DEVICE)["sign"].alias("users"))
+            .agg(F.sum(F.col("hits") * F.col(DEVICE)["sign"]).alias("hits"))
+            .drop(DEVICE)
+        )
 
 
 class FunnelDashboard(StreamJob):

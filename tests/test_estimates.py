@@ -1,5 +1,6 @@
 """Approximate and mined results against exact ones."""
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -10,12 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from appmarts.plans.baskets.lookalikes import similar_buyers_approx
+from appmarts.plans.baskets.lookalikes import candidate_pairs, similar_buyers_approx
 from appmarts.plans.events.devices import active_devices_approx, heavy_devices
 from appmarts.plans.events.sequences import condense, frequent_session_sequences
 from appmarts.plans.events.sessions import session_gap_quantiles_approx
 from appmarts.plans.push.audiences import campaign_overlap_approx, push_reach_approx
-from tests.support.compare import stated, tuples
+from tests.support.compare import assert_same_rows, stated, tuples
 from tests.support.rows import at, event, line, order, push
 
 # Large enough for the sketches to be estimating rather than counting.
@@ -133,6 +134,24 @@ def test_buyers_with_equal_sets_pair_with_each_other_and_their_neighbours(spark,
     ]
 
 
+def test_buyers_who_share_only_best_sellers_are_not_all_compared(spark):
+    best_sellers = list("abcdef")
+    sets = {f"u{n}": [*best_sellers, *(f"{n}/{own}" for own in range(5))] for n in range(2000)}
+    sets["twin"] = [*sets["u0"][:-2], "extra"]
+    rows = [(owner, len(items), item) for owner, items in sets.items() for item in items]
+    items = spark.createDataFrame(rows, "owner string, size long, product_id string")
+    found = tuples(candidate_pairs(items, threshold=0.6), "owner_a", "owner_b")
+    assert ("twin", "u0") in found
+    # Min-hashes alone would bring together nearly half of all pairs.
+    assert len(found) < 0.03 * math.comb(len(sets), 2)
+
+
+def test_splitting_crowded_buckets_loses_no_similar_buyers(spark, sample_dir, monkeypatch):
+    unsplit = similar_buyers_approx(spark, sample_dir(0.01)).toArrow()
+    monkeypatch.setattr("appmarts.plans.baskets.lookalikes.CROWDED_BUCKET", 1)
+    assert_same_rows(similar_buyers_approx(spark, sample_dir(0.01)), unsplit)
+
+
 def test_condensing_keeps_exactly_the_same_patterns(spark):
     random = Random(6)
     sequences = [random.choices("abcd", [30, 10, 2, 1], k=size) for size in [*range(24, 90), 5000]]
