@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from appmarts.functions.events import DEVICE, TIME
 from appmarts.functions.json_text import read_json
 from appmarts.jobs import job
+from appmarts.scratch import output_or_scratch
 from appmarts.sources.files import list_names
 from appmarts.sources.schemas import EVENT_LINE
-from appmarts.sources.scratch import output_or_scratch
 from appmarts.sources.tables import Table, open_table
 
 _SHARD_FOLDER = re.compile(r"events_(\d{8})")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from appmarts.jobs import job
 from appmarts.operators.windows import over_group
 from appmarts.plans.acquisition.forms import merge_resubmissions
+from appmarts.scratch import materialize, output_or_scratch
 from appmarts.sources.schemas import PROMO_FORMS
-from appmarts.sources.scratch import materialize, output_or_scratch
 from appmarts.sources.tables import publish
 
 # CSV as spreadsheets export it: a header, doubled quotes, and line breaks inside quoted fields.

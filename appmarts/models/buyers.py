@@ -18,9 +18,9 @@ from appmarts.models.fitting import (
     squared_errors,
 )
 from appmarts.plans.orders.delivered import purchases
+from appmarts.scratch import materialize
 from appmarts.settings import LAST_SNAPSHOT
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 # After this many idle days a buyer falls to the lowest recency score.
 HORIZON_DAYS = 21

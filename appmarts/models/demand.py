@@ -9,8 +9,8 @@ from appmarts.jobs import job
 from appmarts.models.fitting import fit_linear_score, publish_report, squared_errors
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import REVENUE_FIELDS, order_lines
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 FORECAST_WEEK = date(2021, 12, 26)
 

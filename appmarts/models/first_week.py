@@ -12,9 +12,9 @@ from appmarts.models.fitting import fit_probability, publish_report, squared_err
 from appmarts.operators.joins import join_null_safe
 from appmarts.plans.funnel.journeys import FIRST_WEEK
 from appmarts.plans.funnel.weekly import ADD_EVENTS, is_showcase_view
+from appmarts.scratch import materialize
 from appmarts.settings import SHOP_ZONE
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 # From the launch of the welcome offer to the last start with a whole week behind it.
 FIRST_START = date(2021, 12, 3)

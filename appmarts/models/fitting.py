@@ -13,8 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmarts.scratch import materialize
 from appmarts.sources.literals import literal_rows
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import publish
 
 logger = logging.getLogger(__name__)

@@ -15,8 +15,8 @@ from appmarts.operators.joins import join_null_safe
 from appmarts.operators.windows import over_group, over_preceding
 from appmarts.plans.acquisition.forms import is_real_number, phone_number
 from appmarts.plans.orders.delivered import delivered
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize
 
 SIGNS = ("rushed", "serial_number", "unusable_number", "reused_number", "no_signup", "no_order")
 

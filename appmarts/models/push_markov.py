@@ -18,8 +18,8 @@ from appmarts.operators.joins import join_null_safe
 from appmarts.operators.windows import over_following
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import is_contact, is_push, tag_events
+from appmarts.scratch import materialize, store_pass
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize, store_pass
 
 # States are named by text. The prefix keeps campaigns apart from the three fixed states.
 START, WON, LOST = "start", "won", "lost"

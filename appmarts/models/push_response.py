@@ -13,8 +13,8 @@ from appmarts.operators.joins import join_null_safe
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.response import push_outcomes
 from appmarts.plans.push.signals import is_contact
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
 
 FIRST_SCORED_DAY = date(2021, 12, 19)
 

@@ -18,8 +18,8 @@ from appmarts.jobs import job
 from appmarts.operators.sessions import SESSION, START, assign_sessions, overall_span, time_slots
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import CONTACT_ACTIONS, tag_events
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
 
 STRATUM = ("platform", "part_of_day", "experience", "keenness")
 

@@ -17,9 +17,9 @@ from appmarts.operators.windows import over_preceding
 from appmarts.plans.baskets.bundles import distinct_baskets
 from appmarts.plans.orders.delivered import purchases
 from appmarts.plans.sales.lines import basket
+from appmarts.scratch import materialize
 from appmarts.settings import LAST_SNAPSHOT
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 # Two products are related if they share this many baskets, and this many times more than by chance.
 MIN_BASKETS = 3

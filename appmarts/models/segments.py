@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from appmarts.jobs import job
 from appmarts.plans.rfm.history import stats_on
+from appmarts.scratch import materialize
 from appmarts.settings import LAST_SNAPSHOT
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 FIGURES = ("days_idle", "cnt_orders", "total")
 

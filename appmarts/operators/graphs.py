@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appmarts.operators.joins import join_null_safe
-from appmarts.sources.scratch import store_pass
+from appmarts.scratch import store_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

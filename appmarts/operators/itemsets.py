@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appmarts.operators.joins import join_null_safe
-from appmarts.sources.scratch import materialize
+from appmarts.scratch import materialize
 
 
 def least_count(share: float, total: int) -> int:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appmarts.sources.scratch import materialize
+from appmarts.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 

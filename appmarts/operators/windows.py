@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from appmarts.operators.joins import join_null_safe
-from appmarts.sources.scratch import materialize
+from appmarts.scratch import materialize
 
 Folds = Mapping[str, tuple[Callable[[str], Column], Column]]
 

@@ -9,8 +9,8 @@ from appmarts.operators.graphs import connected_components
 from appmarts.operators.windows import over_group
 from appmarts.plans.acquisition.forms import is_real_number, phone_number
 from appmarts.plans.orders.delivered import delivered, has_welcome_pack
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize
 
 
 def account_links(users: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:

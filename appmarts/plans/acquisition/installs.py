@@ -10,8 +10,8 @@ from appmarts.functions.json_text import json_scalar
 from appmarts.jobs import job
 from appmarts.operators.windows import earliest_rows, over_preceding
 from appmarts.plans.orders.delivered import delivered
+from appmarts.scratch import materialize, output_or_scratch
 from appmarts.sources.inputs import read_input, read_inputs
-from appmarts.sources.scratch import materialize, output_or_scratch
 from appmarts.sources.tables import publish
 
 logger = logging.getLogger(__name__)

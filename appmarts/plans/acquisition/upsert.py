@@ -9,7 +9,7 @@ from appmarts.jobs import job
 from appmarts.operators.joins import join_null_safe
 from appmarts.plans.acquisition.attribution import attribute_users, read_evidence
 from appmarts.plans.acquisition.forms import phone_number
-from appmarts.sources.scratch import materialize
+from appmarts.scratch import materialize
 from appmarts.sources.tables import Table, open_table
 
 # New users land in the latest weeks, so an update leaves most of the stored table alone.

@@ -13,9 +13,9 @@ from appmarts.plans.acquisition.forms import first_forms, match_forms, phone_num
 from appmarts.plans.orders.delivered import delivered, purchases
 from appmarts.plans.rfm.movement import segment_spells
 from appmarts.plans.rfm.snapshots import clip_periods, each_day
+from appmarts.scratch import materialize
 from appmarts.settings import SHOP_ZONE, SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.inputs import read_input, read_inputs
-from appmarts.sources.scratch import materialize
 
 NO_ORDERS = "no orders"
 

@@ -9,8 +9,8 @@ from appmarts.jobs import job
 from appmarts.operators.itemsets import frequent_itemsets, least_count, pairs_with_singles
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import basket
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 
 def distinct_baskets(sold: DataFrame) -> tuple[DataFrame, int]:

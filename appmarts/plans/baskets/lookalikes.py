@@ -11,8 +11,8 @@ from appmarts.operators.pairs import tiled_pairs
 from appmarts.operators.windows import over_group, over_preceding
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import order_lines
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 # Two sets become candidates when all the min-hashes of one band agree. With fewer to a band, sets
 # that merely share the best sellers would meet far more often.

@@ -19,8 +19,8 @@ from appmarts.operators.sessions import (
     slot,
 )
 from appmarts.plans.events.traffic import read_board_events
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
 
 # Shorter sequences are not worth condensing.
 CONDENSE_FROM = 24

@@ -10,9 +10,9 @@ from appmarts.operators.quantiles import medians
 from appmarts.operators.sessions import slot
 from appmarts.operators.windows import over_following, over_group
 from appmarts.plans.funnel.weekly import ADD_EVENTS, funnel_week, is_showcase_view
+from appmarts.scratch import materialize
 from appmarts.settings import SESSION_GAP
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 FIRST_WEEK = 168 * HOUR
 

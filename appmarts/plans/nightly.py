@@ -14,12 +14,12 @@ from appmarts.plans.funnel.weekly import read_funnel_inputs, weekly_funnel
 from appmarts.plans.push.mart import chained_layout, unified_mart
 from appmarts.plans.rfm.snapshots import RFM_INPUTS, daily_snapshots
 from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
+from appmarts.scratch import output_or_scratch
 from appmarts.settings import RUN_DATE, SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.files import Journal
 from appmarts.sources.inputs import check_inputs, read_inputs
 from appmarts.sources.literals import literal_rows
 from appmarts.sources.schemas import INPUT_SCHEMAS
-from appmarts.sources.scratch import output_or_scratch
 from appmarts.sources.tables import publish
 
 logger = logging.getLogger(__name__)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from appmarts.jobs import job
 from appmarts.operators.windows import latest_row
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_inputs
 from appmarts.sources.schemas import DELETED
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import Table, open_table
 
 # Most changes concern recent orders, so a merge leaves most weeks alone.

@@ -8,15 +8,15 @@ from appmarts.jobs import job
 from appmarts.operators.joins import join_null_safe
 from appmarts.operators.quantiles import percentiles
 from appmarts.operators.windows import over_preceding
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import DELETED
-from appmarts.sources.scratch import materialize
 
 MOVE = ("location_id", "from_state", "to_state")
 
 
 def state_moves(changes: DataFrame) -> DataFrame:
-    """One row per change of an order's state, with the ``seconds`` spent in the state it left."""
+    """One row per change of an order's state, with the microseconds of the ``stay`` it ends."""
     log = (
         changes.where(~F.col(DELETED) & F.col("state").isNotNull())
         .withColumn("micros", time_to_micros("changed_at"))
@@ -31,16 +31,16 @@ def state_moves(changes: DataFrame) -> DataFrame:
             "location_id",
             F.col("previous.state").alias("from_state"),
             F.col("state").alias("to_state"),
-            ((F.col("micros") - F.col("previous.micros")) / SECOND).alias("seconds"),
+            (F.col("micros") - F.col("previous.micros")).alias("stay"),
         )
     )
 
 
 def state_durations(changes: DataFrame) -> DataFrame:
     """Per store and move between two states: how often it happens and how long it takes."""
-    moves = materialize(state_moves(changes))
+    moves = materialize(state_moves(changes)).withColumn("seconds", F.col("stay") / SECOND)
     means = moves.groupBy(*MOVE).agg(
-        F.count("*").alias("moves"), F.avg("seconds").alias("mean_seconds")
+        F.count("*").alias("moves"), (F.avg("stay") / SECOND).alias("mean_seconds")
     )
     spread = percentiles(moves, MOVE, "seconds", {"p50_seconds": 50, "p90_seconds": 90})
     return join_null_safe(means, spread, MOVE)

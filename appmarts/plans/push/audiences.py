@@ -12,8 +12,8 @@ from appmarts.operators.pairs import tiled_pairs
 from appmarts.plans.events.devices import SKETCH_BITS, device_sketch
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import is_push, tag_events
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import publish
 
 # Names of the levels of a cube over campaign and month, by its grouping id.

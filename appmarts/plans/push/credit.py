@@ -13,8 +13,8 @@ from appmarts.operators.sessions import SESSION, session_index, slot, with_sessi
 from appmarts.operators.windows import over_following, over_preceding
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import ACTIONS, pushes_and_contacts, tag_events
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
 
 # Credit is worked out separately for each kind of action in a session.
 _TRACK = (*SESSION, "action")

@@ -96,7 +96,8 @@ def list_hits(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
     """One row per hit.
 
     Each push is sent to the slots of its session from its own onwards and meets the actions there,
-    so the hits of a long session are spread over as many join keys as it has slots.
+    so the hits of a long session are spread over as many join keys as it has slots, up to the 288
+    of a whole day.
     """
     session = Window.partitionBy(*SESSION)
     slots = assign_sessions(time_slots(events), app.session_gap, app.zone).select(

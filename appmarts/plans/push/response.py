@@ -14,8 +14,8 @@ from appmarts.operators.sessions import session_index, with_sessions
 from appmarts.operators.windows import over_following
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import pushes_and_contacts
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.scratch import materialize
 
 
 def push_outcomes(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:

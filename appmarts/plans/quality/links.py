@@ -12,8 +12,8 @@ from appmarts.jobs import job
 from appmarts.plans.acquisition.installs import read_reports
 from appmarts.plans.sales.lines import order_lines
 from appmarts.plans.sales.mart import SALES_INPUTS
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import publish
 
 # For each link: a table with the pointing values as its one column, and the table they point to.

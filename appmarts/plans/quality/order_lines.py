@@ -8,9 +8,9 @@ from appmarts.functions.json_text import json_elements, json_records
 from appmarts.jobs import job
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import typed_field
+from appmarts.scratch import materialize, output_or_scratch
 from appmarts.sources.inputs import read_inputs
 from appmarts.sources.schemas import LINE_ITEM
-from appmarts.sources.scratch import materialize, output_or_scratch
 from appmarts.sources.tables import publish
 
 

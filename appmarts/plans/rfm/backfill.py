@@ -16,9 +16,9 @@ from appmarts.plans.rfm.snapshots import (
     snapshot_table,
     snapshots_of,
 )
+from appmarts.scratch import materialize, output_or_scratch
 from appmarts.settings import SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize, output_or_scratch
 from appmarts.sources.tables import Table
 
 # A run that fails loses at most this many days of work.

@@ -9,9 +9,9 @@ from appmarts.jobs import job
 from appmarts.operators.quantiles import percentiles
 from appmarts.plans.rfm.history import stats_on
 from appmarts.plans.rfm.scores import score
+from appmarts.scratch import materialize
 from appmarts.settings import LAST_SNAPSHOT
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 
 CUTS = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
 

@@ -11,9 +11,9 @@ from appmarts.jobs import job
 from appmarts.plans.orders.delivered import purchases
 from appmarts.plans.orders.replica import apply_changes, changed_ids
 from appmarts.plans.rfm.snapshots import RFM_INPUTS, daily_snapshots, snapshot_table
+from appmarts.scratch import materialize, output_or_scratch
 from appmarts.settings import SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize, output_or_scratch
 from appmarts.sources.tables import Table, open_table
 
 KEY = ["execution_date", "user_id"]

@@ -14,8 +14,8 @@ from appmarts.plans.sales.lines import (
     with_location_code,
     with_sku,
 )
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize
 
 # A sku is in the first class whose percentage the better-selling skus together stay below.
 CLASS_A_PERCENT = 80

@@ -7,8 +7,8 @@ from appmarts.operators.joins import join_null_safe
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.orders.replica import apply_changes, changed_ids
 from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_input, read_inputs
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import Table, open_table
 
 _RECEIPT = ("order_id", "user_id", "order_num")

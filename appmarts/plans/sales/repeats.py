@@ -8,8 +8,8 @@ from appmarts.jobs import job
 from appmarts.operators.quantiles import medians
 from appmarts.plans.orders.delivered import purchases
 from appmarts.plans.sales.lines import order_lines, with_sku
+from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.scratch import materialize
 
 
 def cohort_repeat(orders: DataFrame, products: DataFrame) -> DataFrame:

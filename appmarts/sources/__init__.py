@@ -1 +1 @@
-"""Input schemas, stored tables and the shared scratch folder."""
+"""Reading the inputs and storing tables."""

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from appmarts.operators.joins import broadcast_if_small, join_null_safe
+from appmarts.scratch import output_or_scratch
 from appmarts.sources.files import Journal, list_names
 from appmarts.sources.schemas import SchemaMismatch
-from appmarts.sources.scratch import output_or_scratch
 
 Days = Iterable[date | None]
 

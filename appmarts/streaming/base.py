@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from appmarts.scratch import output_or_scratch
 from appmarts.sources.files import Journal
 from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import INPUT_SCHEMAS
-from appmarts.sources.scratch import output_or_scratch
 from appmarts.sources.tables import Table
 
 # The column by which the rows of each stored table once arrived.

@@ -12,10 +12,10 @@ from appmarts.plans.acquisition.installs import ORIGIN, REPORT_INPUTS, combine_r
 from appmarts.plans.orders.replica import as_versions, latest_versions
 from appmarts.plans.rfm.history import stats_on
 from appmarts.plans.rfm.scores import with_scores
+from appmarts.scratch import materialize
 from appmarts.settings import RUN_DATE
 from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import DELETED
-from appmarts.sources.scratch import materialize
 from appmarts.streaming.base import StreamJob, has_batch
 from appmarts.streaming.keyed_table import INITIAL_LOAD, LOG_COLUMNS, KeyedTable
 

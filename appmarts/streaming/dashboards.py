@@ -11,9 +11,9 @@ from appmarts.operators.sessions import END, START
 from appmarts.plans.events.traffic import production_events
 from appmarts.plans.funnel.weekly import FUNNEL_EVENTS, label_steps
 from appmarts.plans.push.hits import count_hits, moments
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD
 from appmarts.sources.inputs import read_input
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import distinct_days
 from appmarts.streaming.base import StreamJob, has_batch
 

@@ -6,22 +6,25 @@ from pyspark.sql import functions as F
 from appmarts.functions.dates import micros_to_time
 from appmarts.functions.events import DEVICE, TIME, has_device, is_event
 from appmarts.jobs import job
-from appmarts.operators.joins import join_null_safe, rows_with_keys
+from appmarts.operators.joins import rows_with_keys
+from appmarts.scratch import materialize
 from appmarts.sources.schemas import EVENTS
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import distinct_days
 from appmarts.streaming.base import StreamJob, has_batch
 
 
 class DistinctEvents(StreamJob):
-    """Stores each event once. Copies share their shard, so only that shard has to be checked."""
+    """Stores each event once, with a SHA-256 ``digest`` of all its columns.
+
+    Copies share their shard, so a batch reads just the digests of the shards it has rows for.
+    """
 
     name = "distinct_events"
     inputs = ("app_events",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         super().__init__(spark, output_dir)
-        self.events = self.table("events", EVENTS, "event_date")
+        self.events = self.table("events", f"{EVENTS}, digest binary", "event_date")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events
@@ -29,10 +32,11 @@ class DistinctEvents(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.events, batch_id):
             return
-        arrived = materialize(batch.distinct())
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        arrived = materialize(batch.distinct().withColumn("digest", digest))
         shards = self.events.read(distinct_days(arrived, "event_date"))
-        similar = rows_with_keys(shards, arrived.select(TIME))
-        new = join_null_safe(arrived, similar, arrived.columns, "left_anti")
+        known = rows_with_keys(shards.select("digest"), arrived.select("digest"))
+        new = arrived.join(known, "digest", "left_anti").select(*arrived.columns)
         self.events.append(new, batch=batch_id)
 
     def result(self) -> DataFrame:

@@ -12,8 +12,8 @@ from appmarts.operators.joins import rows_with_keys
 from appmarts.operators.sessions import END, START, number_sessions, overall_span, time_slots
 from appmarts.operators.windows import Folds
 from appmarts.plans.funnel.weekly import ADD_EVENTS
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, SHOP_ZONE
-from appmarts.sources.scratch import materialize
 from appmarts.sources.tables import Table
 from appmarts.streaming.base import StreamJob, has_batch
 

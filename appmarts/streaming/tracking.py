@@ -9,7 +9,7 @@ from appmarts.jobs import job
 from appmarts.operators.joins import rows_with_keys
 from appmarts.operators.sessions import slot
 from appmarts.operators.windows import over_following
-from appmarts.sources.scratch import materialize
+from appmarts.scratch import materialize
 from appmarts.streaming.base import StreamJob, has_batch
 
 TOLERANCE = 30 * MINUTE

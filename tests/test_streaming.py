@@ -7,11 +7,12 @@ import pytest
 
 from appmarts.jobs import all_jobs
 from appmarts.streaming.customers import stream_first_install, stream_rfm_current
+from appmarts.streaming.events import stream_event_dedup
 from appmarts.streaming.sessions import Sessions, stream_abandoned_carts, stream_sessions
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, stated, tuples
 from tests.support.failures import stop_before_commit
-from tests.support.rows import at, change, event, install, micros, order, write_table
+from tests.support.rows import at, change, entry, event, install, micros, order, write_table
 
 # For each job: its input streams, and the table that it commits last in a batch.
 STREAMS = {
@@ -55,6 +56,15 @@ def test_random_arrival_and_a_failed_batch_change_nothing(awkward_dir, feed, nam
     assert_same_rows(result, stated(awkward_dir, name))
 
 
+def test_events_that_differ_only_slightly_are_not_copies(inputs, feed):
+    one, other = entry("a", "1"), entry("b", "1")
+    lists = [None, [], [None], [entry(None)], [{"key": None, "value": None}], [entry(None, "")]]
+    events = [event("search", event_params=own) for own in [*lists, [one, other], [other, one]]]
+    feed(stream_event_dedup, inputs(), app_events=events[::2])
+    stored = feed(stream_event_dedup, inputs(), app_events=events * 2)
+    assert tuples(stored, "events") == [(len(events),)]
+
+
 def test_a_late_event_joins_two_sessions_of_an_earlier_backfill(spark, inputs, output_dir, feed):
     folder = inputs(app_events=[event("view_ad", at()), event("search", at(minutes=31))])
     assert stream_sessions(spark, folder, output_dir).count() == 2

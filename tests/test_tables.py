@@ -5,9 +5,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from appmarts.scratch import output_or_scratch, shared_dir
 from appmarts.sources import tables
 from appmarts.sources.schemas import SchemaMismatch
-from appmarts.sources.scratch import output_or_scratch, shared_dir
 from appmarts.sources.tables import Table
 from appmarts.streaming import keyed_table
 from appmarts.streaming.keyed_table import LOG_COLUMNS, KeyedTable
