@@ -1,5 +1,6 @@
 """Loading daily JSON event exports, one folder ``events_YYYYMMDD`` per shard."""
 
+import logging
 import re
 from collections.abc import Iterable
 from datetime import date
@@ -12,8 +13,12 @@ from appmarts.functions.json_text import read_json
 from appmarts.jobs import job
 from appmarts.scratch import output_or_scratch
 from appmarts.sources.files import list_names
-from appmarts.sources.schemas import EVENT_LINE
-from appmarts.sources.tables import Table, open_table
+from appmarts.sources.schemas import EVENT_LINE, EVENTS
+from appmarts.sources.tables import Table
+
+logger = logging.getLogger(__name__)
+
+QUARANTINE = "event_date date, line string, reason string"
 
 _SHARD_FOLDER = re.compile(r"events_(\d{8})")
 
@@ -88,8 +93,11 @@ def ingest_event_shards(
     the loaded ``table`` if they are given ``output_dir`` as their input folder.
     """
     output_dir = output_or_scratch(spark, output_dir)
-    events = open_table(spark, output_dir, table, "event_date")
-    quarantine = open_table(spark, output_dir, f"{table}_quarantine", "event_date")
+    events = Table(spark, f"{output_dir}/{table}", "event_date", EVENTS)
+    quarantine = Table(spark, f"{output_dir}/{table}_quarantine", "event_date", QUARANTINE)
     days = [shard] if shard else list_shards(spark, input_dir)
-    load_shards(events, quarantine, input_dir, days)
+    if days:
+        load_shards(events, quarantine, input_dir, days)
+    else:
+        logger.warning("%s holds no shards; nothing was written", input_dir)
     return summarize_load(events, quarantine, days)

@@ -53,7 +53,7 @@ def first_weeks(events: DataFrame) -> DataFrame:
 def predict_first_week(
     events: DataFrame, first_start: date, last_start: date, zone: str = SHOP_ZONE
 ) -> DataFrame:
-    """The purchase probability of devices that start within the two days, beside the outcome.
+    """The purchase probability of devices that start in a range of days, beside the outcome.
 
     The model learns from the devices whose whole first week was over before ``first_start``.
     """

@@ -8,6 +8,7 @@ Each table commits the number of the batch together with its rows. When Spark re
 a failure, the tables that already have it are left alone.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,11 @@ REPLAY_DELIVERIES = 3
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has already taken in this batch."""
-    return "batch" in table.notes and table.notes["batch"] >= batch_id
+    last = table.notes.get("batch", -1)
+    # Spark only ever repeats the latest batch. Skipping an earlier number would drop new rows.
+    if last > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of its stream; has the checkpoint been lost?")
+    return last == batch_id
 
 
 class StreamJob(ABC):
@@ -94,7 +99,7 @@ class StreamJob(ABC):
         """
         staged = Journal(self.spark, f"{self.folder}/replay")
         if not staged.latest():
-            landing_dir = output_or_scratch(self.spark, None)
+            landing_dir = f"{staged.folder}/{uuid.uuid4().hex}"
             for name in self.inputs:
                 rows = read_input(self.spark, input_dir, name)
                 dealt = rows.withColumn("delivery", _delivery(rows, ARRIVAL[name], deliveries))

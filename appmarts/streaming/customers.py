@@ -17,7 +17,7 @@ from appmarts.settings import RUN_DATE
 from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import DELETED
 from appmarts.streaming.base import StreamJob, has_batch
-from appmarts.streaming.keyed_table import INITIAL_LOAD, LOG_COLUMNS, KeyedTable
+from appmarts.streaming.keyed_table import LOG_COLUMNS, KeyedTable
 
 
 class CurrentScores(StreamJob):
@@ -38,12 +38,12 @@ class CurrentScores(StreamJob):
         """
         stats = "user_id string, last_order_day date, cnt_orders bigint, total double"
         self.orders = KeyedTable(self.table("orders", f"{version}, {LOG_COLUMNS}"), "_id")
-        self.buyers = KeyedTable(self.table(f"buyers_{day}", f"{stats}, {LOG_COLUMNS}"), "user_id")
+        self.buyers = KeyedTable(self.table("buyers", f"{stats}, {LOG_COLUMNS}"), "user_id")
         if not self.orders.log.exists:
-            self.orders.upsert(as_versions(orders), INITIAL_LOAD)
-        # Orders dated after the day do not count yet, so each day starts its own table of buyers.
-        if not self.buyers.log.exists:
-            self.buyers.upsert(self._stats(self.orders.read()), INITIAL_LOAD)
+            self.orders.load(as_versions(orders))
+        # Orders dated after the day do not count yet, so a new day counts the buyers afresh.
+        if self.buyers.log.notes.get("day") != str(day):
+            self.buyers.load(self._stats(self.orders.read()), day=str(day))
 
     def prepare(self, changes: DataFrame) -> DataFrame:
         return changes.select(*self.orders.read().columns)

@@ -11,9 +11,6 @@ from appmarts.streaming.base import has_batch
 # Columns that the stored log has beside those of the rows.
 LOG_COLUMNS = "batch bigint, removed boolean"
 
-# The batch number of a load that comes before the stream's first batch.
-INITIAL_LOAD = -1
-
 BATCHES_PER_COMPACTION = 32
 
 
@@ -34,18 +31,24 @@ class KeyedTable:
         entries = self.log.read() if keys is None else rows_with_keys(self.log.read(), keys)
         return self._current(entries).drop("batch", "removed")
 
+    def load(self, rows: DataFrame, **notes) -> None:
+        """Start over from one row per key, which any batch supersedes."""
+        self.log.replace(self._entries(rows, batch_id=-1), **notes)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key, once per batch. A true ``removed`` column removes the key."""
         if has_batch(self.log, batch_id):
             return
-        if "removed" not in rows.columns:
-            rows = rows.withColumn("removed", F.lit(False))
-        entries = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        entries = entries.select(*self.log.schema.names)
+        entries, notes = self._entries(rows, batch_id), self.log.notes | {"batch": batch_id}
         if len(self.log.folders()) < BATCHES_PER_COMPACTION:
-            self.log.append(entries, batch=batch_id)
+            self.log.append(entries, **notes)
         else:
-            self.log.replace(self._current(self.log.read().union(entries)), batch=batch_id)
+            self.log.replace(self._current(self.log.read().union(entries)), **notes)
+
+    def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        return rows.withColumn("batch", F.lit(batch_id).cast("long")).select(*self.log.schema.names)
 
     def _current(self, entries: DataFrame) -> DataFrame:
         return latest_row(entries, self.key, "batch").where(~F.col("removed"))

@@ -63,6 +63,11 @@ def test_loading_a_shard_again_replaces_only_that_day(spark, tmp_path, output_di
     assert open_table(spark, output_dir, "app_events_quarantine").days() == {date(2021, 12, 1)}
 
 
+def test_a_folder_without_shards_does_not_create_an_empty_table(spark, tmp_path, output_dir):
+    assert ingest_event_shards(spark, str(tmp_path / "misspelt"), output_dir).isEmpty()
+    assert not open_table(spark, output_dir, "app_events").exists
+
+
 def test_loaded_events_serve_as_the_input_of_other_jobs(spark, tmp_path, output_dir):
     write_shard(tmp_path, "events_20211201", [as_line(event("search"))])
     ingest_event_shards(spark, str(tmp_path), output_dir)

@@ -75,8 +75,18 @@ def test_a_late_event_joins_two_sessions_of_an_earlier_backfill(spark, inputs, o
 def test_a_batch_that_spark_repeats_is_not_counted_twice(spark, inputs, output_dir):
     batch = spark.read.parquet(f"{inputs(app_events=[event('search')])}/app_events.parquet")
     for _ in range(2):
-        Sessions(spark, output_dir).apply(batch, batch_id=0)
+        Sessions(spark, output_dir).apply(batch, batch_id=1)
     assert tuples(Sessions(spark, output_dir).result(), "events") == [(1,)]
+    with pytest.raises(RuntimeError, match="checkpoint been lost"):
+        Sessions(spark, output_dir).apply(batch, batch_id=0)
+
+
+def test_a_replay_that_was_stopped_finishes_with_every_row_once(spark, inputs, output_dir):
+    folder = inputs(app_events=[event("search", at(days=day)) for day in range(3)])
+    with stop_before_commit("sessions"):
+        stream_sessions(spark, folder, output_dir)
+    for _ in range(2):
+        assert tuples(stream_sessions(spark, folder, output_dir), "events") == [(1,)] * 3
 
 
 def test_a_stateful_stream_resumes_when_only_sparks_own_commit_is_lost(inputs, feed, tmp_path):
