@@ -21,7 +21,10 @@ HASHES_PER_BAND = 5
 # The chance of missing a pair right at the threshold. It falls steeply for more similar pairs.
 MISS_CHANCE = 0.002
 
+# A bucket with more sets than this is split before any are compared.
 CROWDED_BUCKET = 100
+
+# One join key compares at most about this many rows with as many others.
 ROWS_PER_TILE = 1000
 
 

@@ -23,6 +23,7 @@ from appmarts.sources.schemas import SchemaMismatch
 
 Days = Iterable[date | None]
 
+# Every append adds a folder to a day. At this many, the day is rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
