@@ -11,11 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import appmarts
 from appmarts.session import apply_defaults
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("ingest", "models", "plans", "sources", "streaming")
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -31,7 +32,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(appmarts.__path__, "appmarts."):
-        importlib.import_module(module.name)
+    """Every job of the ``JOB_PACKAGES``, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"appmarts.{name}")
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
