@@ -112,8 +112,11 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, with all columns, of which the model's languages explain ``min_share`` or more.
 
-    A text that mixes known languages stays. An ``und`` text goes.
+    A text that mixes known languages stays. Null and texts without a letter go. A model without
+    languages has no grounds to reject any other text.
     """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shares = predicted_languages(F.col("text"), model)["mixture"]["share"]
     return docs.where(F.aggregate(shares, F.lit(0.0), lambda a, b: a + b) >= min_share)
 
