@@ -118,7 +118,7 @@ FORMATS = {
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)", ipv4),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}\b"
-        r"|\+1\d{10}\b|\+[2-9](?:[ .()-]{0,2}\d){7,14}\b",
+        r"|\+1\d{10}\b|\+[2-9](?:[ .()-]{0,2}\d){7,14}\b(?![./-]\d)",
         phone,
     ),
     "date": (re.sub(r"P<\w+>", ":", f"(?:{'|'.join(DATE_LAYOUTS)})") + r"(?!\d)", calendar_date),
