@@ -1,11 +1,13 @@
 """Reading JSON kept in text columns. Unreadable input gives null and never an error.
 
 Reading straight into string fields is fast, but gives a nested value as text, which a string can
-look just like, and fails on an array with an element that is no object. Reading into variants is
-exact but about twice as slow, so it only gets the rows that the fast way leaves in doubt.
+look just like, respells fractions, and fails on an array with an element that is no object. Reading
+into variants, with all numbers put in quotes first, is exact but several times slower. It only gets
+the rows that the fast way leaves in doubt. The text of a number is always the one that was written.
 """
 
-from collections.abc import Callable, Sequence
+import secrets
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,17 +21,34 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The next number that is neither inside a string nor in the place of a key.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*:)"
+)
+# How the fast way renders nested values, fractions, numbers too large for a double, and -0.
+_NOT_AS_WRITTEN = r'\A(?:[{\["]|-?\d+\.|0\z)'
+
+# A key that no input can know.
+_SEAL = f"k{secrets.token_hex(6)}"
+
 
 def read_json(text: ColumnOrName, as_type: str) -> Column:
     """Text as one whole JSON value of ``as_type``, or else null.
 
     On its own, ``from_json`` ignores whatever follows a value and keeps the parts that fit of one
-    that does not. As the first of two elements of an array, the text has to fit exactly.
+    that does not. The text is therefore read inside a wrapper, which has to come out intact.
     """
-    enclosed = F.concat(F.lit('{"pair":['), as_column(text), F.lit(",null]}"))
-    read = F.from_json(enclosed, f"pair array<{as_type}>, corrupt string", _STRICT)
-    fitted = _unless(read, lambda r: r["corrupt"].isNotNull() | (F.array_size(r["pair"]) != 2))
-    return F.get(fitted["pair"], 0)
+    opening, closing = f'{{"{_SEAL}":{{"":[', f'],"{_SEAL}":null}}}}'
+    enclosed = F.concat(F.lit(opening), as_column(text), F.lit(closing))
+    read = F.from_json(enclosed, f"{_SEAL} map<string, array<{as_type}>>, corrupt string", _STRICT)
+
+    def is_broken(wrapper: Column) -> Column:
+        inner = wrapper[_SEAL]
+        intact = (F.map_keys(inner) == F.lit(["", _SEAL])) & (F.array_size(inner[""]) == 1)
+        return wrapper["corrupt"].isNotNull() | ~intact.eqNullSafe(True)
+
+    return F.get(_unless(read, is_broken)[_SEAL][""], 0)
 
 
 def json_elements(text: ColumnOrName) -> Column:
@@ -46,28 +65,41 @@ def scalar_text(value: Column, path: str = "$") -> Column:
 
 def json_scalar(text: ColumnOrName, key: str) -> Column:
     """The scalar under ``key`` of a JSON object, as text; otherwise null."""
-    quick = _unless(read_json(text, f"struct<{key}: string>"), lambda r: _looks_nested(r[key]))
-    exact = F.struct(scalar_text(read_json(text, "variant"), f"$.{key}").alias(key))
-    return F.coalesce(quick, exact)[key]
+    read = read_json(text, f"struct<{key}: string>")
+    quick = _unless(read, lambda record: record[key].rlike(_NOT_AS_WRITTEN))
+    exact = scalar_text(read_json(_quote_numbers(text), "variant"), f"$.{key}")
+    return F.coalesce(quick, F.struct(exact.alias(key)))[key]
 
 
-def json_records(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """A JSON array as structs that hold each element's scalars under ``keys``, as text."""
+def json_records(text: ColumnOrName, keys: Sequence[str], numeric: Collection[str] = ()) -> Column:
+    """A JSON array as structs that hold each element's scalars under ``keys``, as text.
+
+    Of the keys in ``numeric``, which the caller will parse, a number may come in any spelling.
+    """
 
     def in_doubt(record: Column) -> Column:
-        return F.greatest(record.isNull(), *[_looks_nested(record[key]) for key in keys])
+        doubts = [
+            _looks_nested(record[key]) if key in numeric else record[key].rlike(_NOT_AS_WRITTEN)
+            for key in keys
+        ]
+        return F.greatest(record.isNull(), *doubts)
 
     def exactly(element: Column) -> Column:
         return F.struct(*[scalar_text(element, f"$.{key}").alias(key) for key in keys])
 
     fields = ", ".join(f"{key}: string" for key in keys)
     quick = _unless(read_json(text, f"array<struct<{fields}>>"), lambda r: F.exists(r, in_doubt))
-    return F.coalesce(quick, F.transform(json_elements(text), exactly))
+    return F.coalesce(quick, F.transform(json_elements(_quote_numbers(text)), exactly))
 
 
 def decimal_number(text: Column) -> Column:
-    """Text in decimal notation as a double. A cast alone would also take 'NaN' or '2d'."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    """Text in decimal notation as a finite double. A cast alone would also take 'NaN' or '2d'."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def _quote_numbers(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def _unless(value: Column, is_rejected: Callable[[Column], Column]) -> Column:

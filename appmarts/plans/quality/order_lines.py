@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.functions.columns import is_whole
-from appmarts.functions.json_text import json_elements, json_records
+from appmarts.functions.json_text import json_elements
 from appmarts.jobs import job
 from appmarts.plans.orders.delivered import delivered
-from appmarts.plans.sales.lines import typed_field
+from appmarts.plans.sales.lines import line_texts, typed_field
 from appmarts.scratch import materialize, output_or_scratch
 from appmarts.sources.inputs import read_inputs
 from appmarts.sources.schemas import LINE_ITEM
@@ -19,10 +19,8 @@ def check_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     An order without readable lines is rejected as one row with no ``line_no``.
     """
-    parsed = F.arrays_zip(
-        json_records("line_items", list(LINE_ITEM)).alias("fields"),
-        json_elements("line_items").alias("element"),
-    )
+    elements = json_elements("line_items")
+    parsed = F.arrays_zip(line_texts().alias("fields"), elements.alias("element"))
     element = F.col("line.element")
     known = products.select(F.col("_id").alias("product_id"), F.lit(True).alias("is_known"))
     lines = (
@@ -34,7 +32,7 @@ def check_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
     whole_order = F.col("line_no").isNull()
-    is_empty = F.col("line_items").isNull() | json_elements("line_items").isNotNull()
+    is_empty = F.col("line_items").isNull() | elements.isNotNull()
     states_cost = F.try_variant_get(element, "$.cost_price", "string").isNotNull()
     reason = (
         F.when(whole_order, F.when(is_empty, "no_lines").otherwise("malformed"))

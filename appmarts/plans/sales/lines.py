@@ -12,6 +12,7 @@ from appmarts.sources.inputs import read_inputs
 from appmarts.sources.schemas import LINE_ITEM
 
 REVENUE_FIELDS = ("product_id", "price_per_unit", "quantity")
+NUMERIC_FIELDS = [field for field, kind in LINE_ITEM.items() if kind == "double"]
 
 
 def order_lines(
@@ -25,20 +26,25 @@ def order_lines(
     explode = F.posexplode_outer if keep_empty else F.posexplode
     typed = {field: typed_field(F.col("line")[field], field) for field in fields}
     return (
-        orders.select("*", explode(json_records("line_items", fields)).alias("line_no", "line"))
+        orders.select("*", explode(line_texts(fields)).alias("line_no", "line"))
         .withColumns({"line_no": F.col("line_no") + 1, **typed})
         .drop("line_items", "line")
     )
 
 
+def line_texts(fields: Sequence[str] = tuple(LINE_ITEM)) -> Column:
+    """An order's lines as structs with the text of their ``fields``; null if unreadable."""
+    return json_records("line_items", fields, NUMERIC_FIELDS)
+
+
 def typed_field(text: Column, field: str) -> Column:
     """The text of a line's field as its declared type."""
-    return decimal_number(text) if LINE_ITEM[field] == "double" else text
+    return decimal_number(text) if field in NUMERIC_FIELDS else text
 
 
 def basket() -> Column:
     """An order's distinct product ids in sorted order; null if its lines cannot be read."""
-    ids = json_records("line_items", ["product_id"])["product_id"]
+    ids = line_texts(["product_id"])["product_id"]
     return F.sort_array(F.array_distinct(F.array_compact(ids)))
 
 

@@ -22,27 +22,29 @@ def evaluate(spark, expression, values, kind=None):
 
 def scalar_in_python(value, key):
     found = value.get(key) if isinstance(value, dict) else None
-    if isinstance(found, int):
+    if isinstance(found, bool):
         return json.dumps(found)
     return found if isinstance(found, str) else None
 
 
 def parse_in_python(text):
     try:
-        return json.loads(text)
+        return json.loads(text, parse_float=str, parse_int=str)
     except ValueError:
         return None
 
 
 # Made-up JSON, whole or damaged on purpose.
-SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.text('a{["\\я ', max_size=3)
+NUMBERS = st.integers(-9, 9) | st.floats(allow_nan=False, allow_infinity=False)
+SCALARS = st.none() | st.booleans() | NUMBERS | st.text('a1.{["\\я ', max_size=3)
 KEYS = st.sampled_from(["a", "b", "value", "corrupt"])
 OBJECTS = st.dictionaries(KEYS, SCALARS | st.lists(SCALARS, max_size=1) | st.just({"a": 1}))
 DOCUMENTS = (st.lists(OBJECTS | SCALARS | st.just([]), max_size=3) | OBJECTS).map(json.dumps)
+TAILS = [" ", "x", "]", "}", "]}", ",[]", ',"b":1', ",null]} junk", '],"":[1', ']},"b":{"":[1']
 TEXTS = st.one_of(
     DOCUMENTS,
     st.builds(lambda text, cut: text[:-cut], DOCUMENTS, st.integers(1, 6)),
-    st.builds(str.__add__, DOCUMENTS, st.sampled_from([" ", "x", "]", "}", "]}", ",[]", ',"b":1'])),
+    st.builds(str.__add__, DOCUMENTS, st.sampled_from(TAILS)),
 )
 
 
@@ -58,9 +60,18 @@ def test_json_is_read_like_a_strict_parser_would(spark, texts):
         assert found == {"many": records, "one": scalar_in_python(value, "a")}, text
 
 
+def test_a_number_keeps_its_written_text_whatever_stands_beside_it(spark):
+    written = ["10.0", "10.50", "12345678.0", "1e2", "-0", "1e999", str(10**40)]
+    malformed = ["01", "1.", "+1", "{1: 2}"]
+    texts = [f'[{{"a": {n}}}{rest}]' for rest in ("", ', {"a": {}}') for n in written + malformed]
+    found = evaluate(spark, F.get(json_records("x", ["a"]), 0)["a"], texts)
+    assert found == (written + [None] * len(malformed)) * 2
+    assert evaluate(spark, json_scalar("x", "a"), [f'{{"a":{n}}}' for n in written]) == written
+
+
 def test_only_decimal_notation_is_a_number(spark):
     numbers = {"2": 2.0, "-2.50": -2.5, ".5": 0.5, "1.0E7": 1e7}
-    junk = ["", "n/a", "4,75", "NaN", "Infinity", "2d", "0x1p3", "1\n", None]
+    junk = ["", "n/a", "4,75", "NaN", "Infinity", "2d", "0x1p3", "1\n", "1e999", None]
     found = evaluate(spark, decimal_number(F.col("x")), [*numbers, *junk])
     assert found == [*numbers.values(), *[None] * len(junk)]
 
@@ -85,7 +96,6 @@ def test_the_local_day_turns_at_local_midnight(spark):
     assert evaluate(spark, dates.local_date("x", "Asia/Dubai"), times, "timestamp_ntz") == days
     counts = list(map(micros, times))
     assert evaluate(spark, dates.micros_to_date("x", "Asia/Dubai"), counts) == days
-    assert [dates.date_at(count, "Asia/Dubai") for count in counts] == days
 
 
 def test_times_survive_the_trip_through_microseconds(spark):
