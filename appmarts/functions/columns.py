@@ -27,13 +27,13 @@ def nulls_last(*names: str) -> list[Column]:
     return fields
 
 
-def settled(amount: Column) -> Column:
+def settled(amount: Column, decimals: int = 8) -> Column:
     """A sum of money without its floating-point noise.
 
     The last digits of a sum of doubles depend on the order in which tasks finish. Cutting them
     off far below a cent makes thresholds and ties come out the same on every run.
     """
-    return F.round(amount, 8)
+    return F.round(amount, decimals)
 
 
 def is_whole(number: ColumnOrName) -> Column:

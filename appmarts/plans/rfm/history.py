@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appmarts.functions.columns import settled
 from appmarts.jobs import job
 from appmarts.plans.orders.delivered import purchases
 from appmarts.settings import LAST_SNAPSHOT, SHOP_ZONE
@@ -21,7 +20,7 @@ def stats_on(orders: DataFrame, day: date, zone: str = SHOP_ZONE) -> DataFrame:
         .agg(
             F.max("date").alias("last_order_day"),
             F.count("*").alias("cnt_orders"),
-            settled(F.sum("total")).alias("total"),
+            F.sum("total").alias("total"),
         )
     )
 
@@ -41,7 +40,7 @@ def stats_through_time(orders: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
             F.col("date").alias("valid_from"),
             F.date_sub(F.lead("date").over(so_far), 1).alias("valid_to"),
             F.sum("orders").over(so_far).alias("cnt_orders"),
-            settled(F.sum("total").over(so_far)).alias("total"),
+            F.sum("total").over(so_far).alias("total"),
         )
     )
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 UNSCORED = "error"
 
+# Amounts that add up to exactly a limit can fall short of it by this much as doubles.
+SUM_NOISE = 1e-10
+
 
 @dataclass(frozen=True)
 class RfmRules:
@@ -35,7 +38,7 @@ def with_scores(stats: DataFrame, as_of: Column, rules: RfmRules = SHOP_RULES) -
     idle = F.datediff(as_of, "last_order_day").cast("long")
     r = score([idle <= limit for limit in rules.most_idle_days])
     f = score([F.col("cnt_orders") >= limit for limit in rules.least_orders])
-    m = score([F.col("total") >= limit for limit in rules.least_total])
+    m = score([F.col("total") >= limit - SUM_NOISE for limit in rules.least_total])
     points = F.col("r") + F.col("f") + F.col("m")
     group = F.when(points == 9, 7).when(points < 9, 2 * F.col("f") - (F.col("r") == 1).cast("int"))
     segment = F.coalesce(F.concat(group.cast("string"), F.lit(" group")), F.lit(UNSCORED))

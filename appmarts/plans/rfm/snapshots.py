@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmarts.functions.columns import settled
 from appmarts.functions.dates import days_from, local_date
 from appmarts.jobs import job
 from appmarts.plans.rfm.history import stats_on, stats_through_time
@@ -58,7 +59,8 @@ def each_day(periods: DataFrame) -> DataFrame:
 
 def snapshots_of(periods: DataFrame, rules: RfmRules = SHOP_RULES) -> DataFrame:
     """One scored row for every day of the given ``buyer_periods``."""
-    days = each_day(periods.withColumn("rounded", F.round("total").try_cast("long")))
+    rounded = F.round(settled(F.col("total"), decimals=10)).try_cast("long")
+    days = each_day(periods.withColumn("rounded", rounded))
     return with_scores(days, F.col("execution_date"), rules).select(
         "execution_date",
         *PROFILE,
