@@ -1,9 +1,67 @@
 """Pairs of rows, for the few results that consist of pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appmarts.operators.joins import join_null_safe
+from appmarts.operators.joins import broadcast_if_small, join_null_safe
+
+TILE_ROWS = 128
+TILES_PER_TASK = 64
+MIN_TASKS = 32
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join that spreads the pairs of a key with many rows on both sides.
+
+    Adaptive execution sees only the inputs of a join, which are small even where their product is
+    not. The rows of such a key are dealt into tiles here, and every two tiles meet under a key of
+    their own. Both sides are read more than once; ``left_keys`` may stand in for a costly left one
+    while the keys are counted.
+    """
+    keys = list(keys)
+
+    def tiles_of(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg((F.count("*") / TILE_ROWS).alias(name))
+
+    sizes = tiles_of(left_keys or left, "left_tiles").join(tiles_of(right, "right_tiles"), keys)
+    crowded = sizes.where(F.col("left_tiles") * F.col("right_tiles") > 1).withColumns(
+        {name: F.ceil(name) for name in ("left_tiles", "right_tiles")}
+    )
+    meetings = crowded.agg(F.sum(F.col("left_tiles") * F.col("right_tiles"))).first()[0]
+    if not meetings:
+        return left.join(right, keys, how)
+
+    crowded, tasks = broadcast_if_small(crowded), max(meetings // TILES_PER_TASK, MIN_TASKS)
+    plain = left.join(crowded, keys, "left_anti").join(right, keys, how)
+    tile_keys = [*keys, "left_tile", "right_tile"]
+    lefts, rights = (
+        _dealt(rows, crowded, keys, own, other).repartition(tasks, *tile_keys)
+        for rows, own, other in ((left, "left", "right"), (right, "right", "left"))
+    )
+    copies = F.explode(F.sequence(F.lit(1), F.col("left_copies") * F.col("right_copies")))
+    tiled = lefts.join(rights.hint("merge"), tile_keys).withColumn("copy", copies)
+    return plain.union(tiled.select(*plain.columns))
+
+
+def _dealt(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """One side's rows of crowded keys, for each tile they meet. Copies are dealt out in turn."""
+    counted = rows.join(crowded, keys).groupBy(*rows.columns, "left_tiles", "right_tiles").count()
+    n_parts, part = F.least("count", f"{own}_tiles"), F.col("part")
+    first_tile = F.pmod(F.xxhash64(*rows.columns), f"{own}_tiles")
+    return counted.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).select(
+        *rows.columns,
+        F.pmod(first_tile + part, f"{own}_tiles").alias(f"{own}_tile"),
+        F.ceil((F.col("count") - part) / n_parts).alias(f"{own}_copies"),
+        F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
+    )
 
 
 def tiled_pairs(rows: DataFrame, group: str, key: str, tile_size: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from appmarts.functions.events import DEVICE, TIME
 from appmarts.jobs import job
+from appmarts.operators.pairs import tiled_join
 from appmarts.operators.sessions import (
     END,
     SESSION,
@@ -25,6 +26,7 @@ from appmarts.operators.sessions import (
 )
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import ACTIONS, PUSH_TAGS, action, is_push, tag_events
+from appmarts.scratch import store_pass
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
 
 
@@ -96,26 +98,27 @@ def list_hits(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
     """One row per hit.
 
     Each push is sent to the slots of its session from its own onwards and meets the actions there,
-    so the hits of a long session are spread over as many join keys as it has slots, up to the 288
-    of a whole day.
+    so the hits of a long session are spread over as many join keys as it has slots. A slot with
+    many pushes and many actions is split further.
     """
     session = Window.partitionBy(*SESSION)
     slots = assign_sessions(time_slots(events), app.session_gap, app.zone).select(
         DEVICE, "slot", session_id(), F.collect_list("slot").over(session).alias("session_slots")
     )
     onwards = F.filter("session_slots", lambda other: other >= F.col("slot"))
-    pushes = (
+    pushes = store_pass(
         tag_events(events.where(is_push(app)), app)
         .select(DEVICE, slot(), F.col(TIME).alias("push_timestamp"), *PUSH_TAGS)
         .join(slots, [DEVICE, "slot"])
         .withColumn("slot", F.explode(onwards))
+        .drop("session_slots")
     )
     actions = tag_events(events.where(action().isNotNull()), app).select(
         DEVICE, slot(), "platform", "action", F.col(TIME).alias("action_timestamp")
     )
     times = ["action_timestamp", "push_timestamp"]
     return (
-        actions.join(pushes, [DEVICE, "slot"])
+        tiled_join(actions, pushes, [DEVICE, "slot"])
         .where(F.col("push_timestamp") < F.col("action_timestamp"))
         .select("session_id", DEVICE, "platform", "action", *times, *PUSH_TAGS)
     )

@@ -7,10 +7,12 @@ from appmarts.functions.columns import is_whole
 from appmarts.functions.dates import SUNDAY, wall_time, week_start
 from appmarts.jobs import job
 from appmarts.operators.joins import broadcast_if_small, join_null_safe
+from appmarts.operators.pairs import tiled_join
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.orders.sequence import number_orders
 from appmarts.plans.sales.catalog import product_dimension
 from appmarts.plans.sales.lines import order_lines, with_location_code, with_sku
+from appmarts.scratch import store_pass
 from appmarts.settings import SHOP_ZONE
 from appmarts.sources.inputs import read_input, read_inputs
 from appmarts.sources.tables import publish
@@ -20,19 +22,16 @@ SALES_INPUTS = ("shop_orders", "locations", "products", "categories")
 _PURCHASE_DAY = ("user_id", "product_id", "date")
 
 
-def purchase_days(sold: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per user, product and day with a line in the delivered orders ``sold``.
+def purchase_days(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per user, product and day with one of the ``lines``.
 
     Each has the day's ``first_line``, the ``previous_day`` with the product and the user's
     ``first_sku_week``. Working on days rather than lines lets the calendar bound every window.
     """
     sku_history = Window.partitionBy("user_id", "sku")
     product_history = Window.partitionBy("user_id", "sku", "product_id").orderBy("date")
-    days = (
-        order_lines(sold, ["product_id"], keep_empty=True)
-        .groupBy(*_PURCHASE_DAY)
-        .agg(F.min(F.struct("created_at", "order_id", "line_no")).alias("first_line"))
-    )
+    first_line = F.min(F.struct("created_at", "order_id", "line_no")).alias("first_line")
+    days = lines.groupBy(*_PURCHASE_DAY).agg(first_line)
     return (
         with_sku(days, products)
         .withColumn("first_sku_week", F.min(week_start("date", SUNDAY)).over(sku_history))
@@ -82,15 +81,14 @@ def sales_mart(
     A line repeats for every subcategory of its product, and for every delivered order that shares
     its receipt number. Use ``category_rollup`` for totals that count each line once.
     """
-    sold = delivered(orders, zone)
+    sold = with_location_code(delivered(orders, zone), locations)
+    parsed = store_pass(order_lines(sold.drop("location_id", "state", "total"), keep_empty=True))
+    lines = with_purchase_history(parsed, purchase_days(parsed, products))
     positions = number_orders(orders, zone).select("order_num", "number_order")
-    numbered = with_location_code(sold, locations).join(positions, "order_num", "left")
-    lines = with_purchase_history(
-        order_lines(numbered, keep_empty=True), purchase_days(sold, products)
-    )
+    numbered = tiled_join(lines, positions, ["order_num"], "left", left_keys=parsed)
     catalog = broadcast_if_small(product_dimension(products, categories))
     is_new = F.col("preceding_date_purchase").isNull()
-    return line_metrics(lines.join(catalog, "product_id", "left")).select(
+    return line_metrics(numbered.join(catalog, "product_id", "left")).select(
         "order_id",
         wall_time("created_at", zone).alias("created_at"),
         "date",
@@ -131,9 +129,9 @@ def sku_sales(spark: SparkSession, input_dir: str, output_dir: str | None = None
 def previous_purchase(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every sold line, the date on which its user last bought the same product."""
     orders, products = read_inputs(spark, input_dir, "shop_orders", "products")
-    sold = delivered(orders)
-    lines = order_lines(sold, ["product_id"], keep_empty=True)
-    return with_purchase_history(lines, purchase_days(sold, products)).select(
+    sold = delivered(orders).select("order_id", "user_id", "created_at", "date", "line_items")
+    lines = store_pass(order_lines(sold, ["product_id"], keep_empty=True))
+    return with_purchase_history(lines, purchase_days(lines, products)).select(
         "order_id", "line_no", *_PURCHASE_DAY, "preceding_date_purchase"
     )
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from appmarts.operators.windows import over_preceding
 from appmarts.plans.events.sessions import label_sessions
 from appmarts.plans.events.traffic import read_board_events
+from appmarts.plans.push.hits import hits_after_push
 from appmarts.plans.push.mart import unified_mart
 from appmarts.plans.rfm.history import asof_order_stats
-from appmarts.sources.inputs import read_input
+from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
+from appmarts.sources.inputs import read_input, read_inputs
 from tests.support.compare import plan_of, tuples
-from tests.support.rows import at, event, push
+from tests.support.rows import at, event, order, push
 
 
 @pytest.fixture
@@ -46,6 +48,29 @@ def test_hits_are_counted_without_forming_pairs(spark, inputs):
     assert tuples(mart, "view_ad_hits") == [(count * (count - 1) // 2,)]
 
 
+def task_sizes(rows):
+    return [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+@pytest.mark.parametrize("step", [1, 0])
+def test_the_hits_of_one_slot_are_spread_over_tasks_even_if_they_are_copies(spark, inputs, step):
+    pushes = [push(at(microseconds=step * n)) for n in range(1000)]
+    views = [event("view_ad", at(microseconds=step * n + 1)) for n in range(1000)]
+    others = [push(device="d2"), event("view_ad", at(minutes=1), "d2")]
+    sizes = task_sizes(hits_after_push(spark, inputs(app_events=pushes + views + others)))
+    assert sum(sizes) == (500_500 if step else 1_000_000) + 1
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_the_lines_of_one_receipt_number_are_spread_over_tasks(spark, inputs):
+    orders = [order(f"o{n}", f"u{n % 7}", order_num=1) for n in range(1000)] + [order("alone")]
+    mart = sales_mart(*read_inputs(spark, inputs(shop_orders=orders), *SALES_INPUTS))
+    sizes = task_sizes(mart)
+    assert sum(sizes) == 1_000_001
+    assert max(sizes) < sum(sizes) / 4
+    assert "line_items" not in plan_of(mart)
+
+
 def test_the_push_mart_scans_once_and_joins_nothing(spark, inputs):
     plan = plan_of(unified_mart(read_board_events(spark, inputs())))
     assert plan.count("FileScan") == 1
