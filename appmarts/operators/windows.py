@@ -70,9 +70,9 @@ def earliest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return ranked.where(F.col("_place") == 1).drop("_place")
 
 
-def latest_row(rows: DataFrame, key: str, version: str) -> DataFrame:
+def latest_row(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """One row per key, the one with the highest ``version``; also thinned before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(version)))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

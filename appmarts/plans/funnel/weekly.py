@@ -55,9 +55,9 @@ def read_funnel_events(spark: SparkSession, input_dir: str, run_date: date) -> D
 
 
 def read_funnel_inputs(spark: SparkSession, input_dir: str, run_date: date) -> list[DataFrame]:
-    """The events and orders behind the funnel of ``run_date``."""
+    """The events and the ``flag_orders`` behind the funnel of ``run_date``."""
     events = read_funnel_events(spark, input_dir, run_date)
-    return [events, read_input(spark, input_dir, "shop_orders")]
+    return [events, flag_orders(read_input(spark, input_dir, "shop_orders"))]
 
 
 def flag_orders(orders: DataFrame) -> DataFrame:
@@ -69,16 +69,16 @@ def flag_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def purchases_with_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
+def purchases_with_orders(events: DataFrame, flags: DataFrame) -> DataFrame:
     """Purchase events with the flags of the order they name; null if there is no such order."""
     named = events.where(is_event("purchase")).withColumn("order_id", param("order_id"))
-    return named.join(flag_orders(orders), "order_id", "left")
+    return named.join(flags, "order_id", "left")
 
 
-def label_steps(events: DataFrame, orders: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+def label_steps(events: DataFrame, flags: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """The events of devices in their first week, with a flag for each of the ``STEPS``.
 
-    Only purchases go through the join with the orders.
+    Only purchases go through the join with the ``flags`` of the orders.
     """
     first_week = events.withColumn("week", funnel_week(TIME, zone)).where(
         F.col("week") == funnel_week("user_first_touch_timestamp", zone)
@@ -94,7 +94,7 @@ def label_steps(events: DataFrame, orders: DataFrame, zone: str = SHOP_ZONE) ->
     }
     return (
         first_week.where(~is_event("purchase"))
-        .unionByName(purchases_with_orders(first_week, orders), allowMissingColumns=True)
+        .unionByName(purchases_with_orders(first_week, flags), allowMissingColumns=True)
         .withColumns(steps)
         .select("week", DEVICE, TIME, "event_name", *STEPS)
     )
@@ -120,9 +120,9 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return blanked.withColumns({name: F.try_divide(*steps) * 100 for name, steps in RATES.items()})
 
 
-def weekly_funnel(events: DataFrame, orders: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+def weekly_funnel(events: DataFrame, flags: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Per week, the new devices at each step and the percentages between the steps."""
-    return with_rates(count_devices(label_steps(events, orders, zone)))
+    return with_rates(count_devices(label_steps(events, flags, zone)))
 
 
 @job

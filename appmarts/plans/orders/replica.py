@@ -25,7 +25,7 @@ def as_versions(orders: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each order's latest version."""
-    return latest_row(versions, "_id", "change_seq")
+    return latest_row(versions, ["_id"], "change_seq")
 
 
 def apply_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:

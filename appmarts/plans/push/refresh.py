@@ -34,15 +34,15 @@ def take_in_shards(mart: Table, events: DataFrame, last: date, app: AppProfile =
     first = next_shard(mart, app)
     if mart.exists and last < first:
         return
-    local_day = micros_to_date(TIME, app.zone)
+    local_day = micros_to_date(TIME, app.zone).cast("string")
     arrivals = shards_between(events, first, last).select(local_day, "event_date").distinct()
 
     shards_by_day = defaultdict(list, mart.notes.get("shards_by_day", {}))
     days = set()
     for day, shard in arrivals.collect():
         days.add(day)
-        shards_by_day[str(day)] = sorted([*shards_by_day[str(day)], str(shard)])
-    shards = {date.fromisoformat(shard) for day in days for shard in shards_by_day[str(day)]}
+        shards_by_day[day] = sorted([*shards_by_day[day], str(shard)])
+    shards = {date.fromisoformat(shard) for day in days for shard in shards_by_day[day]}
 
     relevant = events.where(F.col("event_date").isin(shards) & local_day.isin(days))
     mart.replace_days(

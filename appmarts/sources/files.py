@@ -1,4 +1,4 @@
-"""Folder listings and small JSON records, on any file system that Spark can reach."""
+"""Folders and small JSON records, on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Marks the folders that this run of the library has made. It deletes no others.
+_RUN = uuid.uuid4().hex[:16]
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
@@ -15,11 +18,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths, relative to a folder, of all files beneath it."""
+    system, path = _resolve(spark, folder)
+    found = []
+    for status in system.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            found += [f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}")]
+        else:
+            found.append(name)
+    return sorted(found)
+
+
+def new_folder(parent: str, prefix: str) -> str:
+    """A path for a folder that does not exist yet and that this run may delete again."""
+    return f"{parent}/{prefix}{uuid.uuid4().hex[:16]}{_RUN}"
+
+
+def delete_if_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder if this run named it with ``new_folder``, and say whether it did."""
+    system, path = _resolve(spark, folder)
+    return folder.endswith(_RUN) and system.delete(path, True)
+
+
+def move(spark: SparkSession, folder: str, to: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    (system, source), (_, target) = _resolve(spark, folder), _resolve(spark, to)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(f"{folder} cannot be moved to {to}")
+
+
 class Journal:
     """Numbered JSON records in a folder, of which the last one counts.
 
     A record gets its number only once it is fully written. A journal is meant for one writer at a
-    time, and refuses a record from one that another has overtaken.
+    time, and refuses a record from one that another has overtaken. That check is certain only where
+    a rename refuses an existing name, as on HDFS. On object stores and local disks, two writers at
+    the same instant can both pass it, and the later record wins.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

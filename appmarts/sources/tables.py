@@ -2,26 +2,28 @@
 
 Spark's own overwrite deletes the old files before the new ones are in place. Here every write goes
 to a new folder, and only then does a journal record name the folders that make up the table. A job
-that stops earlier leaves the table as it was, and nothing is ever deleted::
+that stops earlier leaves the table as it was, and no write deletes anything::
 
     PATH/_commits/0000000002.json
     PATH/_data/write=3f9c.../local_date=2022-01-09/part-....parquet
+
+Days leave Spark as text. Clients' clocks set them, and a Python ``date`` ends with the year 9999.
 """
 
-import uuid
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appmarts.operators.joins import broadcast_if_small, join_null_safe
 from appmarts.scratch import output_or_scratch
-from appmarts.sources.files import Journal, list_names
+from appmarts.sources.files import Journal, delete_if_own, list_names, new_folder
 from appmarts.sources.schemas import SchemaMismatch
 
-Days = Iterable[date | None]
+Days = Iterable[date | str | None]
 
 # Every append adds a folder to a day. At this many, the day is rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
@@ -69,11 +71,11 @@ class Table:
         """The latest value of every note committed so far."""
         return self._state["notes"]
 
-    def days(self) -> set[date | None]:
+    def days(self) -> set[str | None]:
         """The partitions that hold rows."""
         return {_day_of(folder) for folder in self._state["folders"]}
 
-    def last_changed_days(self) -> set[date | None]:
+    def last_changed_days(self) -> set[str | None]:
         """The partitions that the latest write added to, replaced or emptied."""
         return {_day_of(folder) for folder in self._state.get("changed", [])}
 
@@ -81,7 +83,7 @@ class Table:
         """The plain Parquet folders that make up the table, or the given days of it."""
         chosen = self._state["folders"]
         if days is not None:
-            wanted = set(days)
+            wanted = _as_texts(days)
             chosen = [folder for folder in chosen if _day_of(folder) in wanted]
         return [f"{self._data}/{folder}" for folder in chosen]
 
@@ -91,6 +93,13 @@ class Table:
         stored = {folder for write in writes for folder in self._folders_of(write)}
         return [f"{self._data}/{folder}" for folder in sorted(stored - set(self._state["folders"]))]
 
+    def erase_retired(self) -> list[str]:
+        """Delete the wholly retired writes of this run, and return the retired folders that remain."""
+        in_use = {folder.partition("/")[0] for folder in self._state["folders"]}
+        unused = [f"{self._data}/{n}" for n in list_names(self.spark, self._data) if n not in in_use]
+        foreign = [folder for folder in unused if not delete_if_own(self.spark, folder)]
+        return foreign + [f for f in self.retired_folders() if not f.startswith(tuple(foreign))]
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now, of all or the given days; later writes do not change them."""
         if self.schema is None:
@@ -121,7 +130,7 @@ class Table:
     def replace_days(self, rows: DataFrame, days: Days, **notes) -> None:
         """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
         self.check_schema(rows)
-        dropped = set(days)
+        dropped = _as_texts(days)
         kept = [f for f in self._state["folders"] if not dropped or _day_of(f) not in dropped]
         self._commit(rows, kept, self.notes | notes)
 
@@ -139,13 +148,13 @@ class Table:
         self.replace_days(staying.unionByName(rows), days, **notes)
 
     def _commit(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
-        write = f"write={uuid.uuid4().hex}"
+        target = new_folder(self._data, "write=")
         writer = rows.write
         if self.partition_by:
             # Rebalancing gathers a small day into one file and splits a large one among tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self._data}/{write}")
-        folders = kept + self._folders_of(write)
+        writer.parquet(target)
+        folders = kept + self._folders_of(target.rpartition("/")[2])
         state = {
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
@@ -179,11 +188,15 @@ def publish(
     return table.read()
 
 
-def distinct_days(rows: DataFrame, day: str) -> set[date | None]:
+def distinct_days(rows: DataFrame, day: str) -> set[str | None]:
     """The values of a date column. The calendar bounds their number, so they can be collected."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+    return {row[0] for row in rows.select(F.col(day).cast("string")).distinct().collect()}
+
+
+def _as_texts(days: Days) -> set[str | None]:
+    return {None if day is None else str(day) for day in days}
 
 
-def _day_of(folder: str) -> date | None:
+def _day_of(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    return None if value == _NULL_PARTITION else value

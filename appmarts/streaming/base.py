@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from appmarts.scratch import output_or_scratch
+from appmarts.scratch import materialize, output_or_scratch
 from appmarts.sources.files import Journal
 from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import INPUT_SCHEMAS
@@ -32,6 +32,12 @@ ARRIVAL = {
 
 REPLAY_DELIVERIES = 3
 
+# A backlog is taken in batches of about this size for each input.
+BATCH_BYTES = 16 * 2**30
+
+# Spark skips a file whose modification time is this far behind the newest, by default a week.
+_ANY_FILE_AGE = f"{365 * 10**6}d"
+
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table has already taken in this batch."""
@@ -85,8 +91,8 @@ class StreamJob(ABC):
         """Take in the new Parquet files under ``landing_dir/INPUT/pattern``, then stop."""
         streams = [
             self.spark.readStream.schema(INPUT_SCHEMAS[name])
-            # By default, Spark skips a file whose modification time is a week behind the others.
-            .options(recursiveFileLookup=True, maxFileAge="3650d")
+            .options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+            .option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{landing_dir}/{name}/{pattern}")
             for name in self.inputs
         ]
@@ -95,19 +101,29 @@ class StreamJob(ABC):
     def replay(self, input_dir: str, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Feed the stored inputs through the job in their order of arrival, to backfill it.
 
-        The query stops after each delivery and resumes from its checkpoint for the next.
+        The query stops after each delivery and resumes from its checkpoint for the next. A later
+        replay finishes the one before, and then delivers the rows that the inputs have gained.
         """
-        staged = Journal(self.spark, f"{self.folder}/replay")
-        if not staged.latest():
-            landing_dir = f"{staged.folder}/{uuid.uuid4().hex}"
-            for name in self.inputs:
-                rows = read_input(self.spark, input_dir, name)
-                dealt = rows.withColumn("delivery", _delivery(rows, ARRIVAL[name], deliveries))
-                dealt.write.partitionBy("delivery").parquet(f"{landing_dir}/{name}")
-            staged.add({"landing_dir": landing_dir})
+        journal = Journal(self.spark, f"{self.folder}/replay")
+        staged = (journal.latest() or {"landing_dirs": []})["landing_dirs"]
+        pending = {name: read_input(self.spark, input_dir, name) for name in self.inputs}
+        if staged:
+            self.catch_up(staged[-1])
+            for name, rows in pending.items():
+                reader = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+                delivered = reader.parquet(*[f"{folder}/{name}" for folder in staged])
+                pending[name] = materialize(rows.exceptAll(delivered))
+            if all(rows.isEmpty() for rows in pending.values()):
+                return
+
+        landing_dir = f"{journal.folder}/{uuid.uuid4().hex}"
+        for name, rows in pending.items():
+            dealt = rows.withColumn("delivery", _delivery(rows, ARRIVAL[name], deliveries))
+            dealt.write.partitionBy("delivery").parquet(f"{landing_dir}/{name}")
+        journal.add({"landing_dirs": [*staged, landing_dir]})
         for number in range(deliveries):
             # As a pattern, the name may match nothing: a delivery without rows has no folder.
-            self.catch_up(staged.latest()["landing_dir"], f"*={number}")
+            self.catch_up(landing_dir, f"*={number}")
 
     def run(self, input_dir: str, landing_dir: str | None) -> DataFrame:
         """Catch up with ``landing_dir`` or, without one, replay ``input_dir``; give the result."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from appmarts.functions.columns import nulls_last
 from appmarts.jobs import job
-from appmarts.operators.joins import rows_with_keys
 from appmarts.plans.acquisition.installs import ORIGIN, REPORT_INPUTS, combine_reports, is_traceable
-from appmarts.plans.orders.replica import as_versions, latest_versions
+from appmarts.plans.orders.delivered import is_delivered
+from appmarts.plans.orders.replica import as_versions
 from appmarts.plans.rfm.history import stats_on
 from appmarts.plans.rfm.scores import with_scores
 from appmarts.scratch import materialize
@@ -23,50 +23,59 @@ from appmarts.streaming.keyed_table import LOG_COLUMNS, KeyedTable
 class CurrentScores(StreamJob):
     """Keeps every buyer's order figures, starting from ``orders`` and following the change feed.
 
+    A streaming aggregation holds each order's latest version and everyone who has ever owned it,
+    and passes on only the orders that a batch changes. These are filed under their owners, whose
+    figures are then added up anew; subtracting old totals would let rounding errors build up.
     Recency ages without any change arriving, so the scores are derived when the table is read.
     """
 
     name = "rfm_current"
     inputs = ("order_changes",)
+    output_mode = "update"
+    version = ("change_seq", "user_id", "created_at", "state", "total", DELETED)
 
     def __init__(self, spark: SparkSession, output_dir: str | None, orders: DataFrame, day: date):
         super().__init__(spark, output_dir)
         self.day = day
-        version = f"""
-            _id string, user_id string, created_at timestamp_ntz, state string, total double,
-            change_seq bigint, {DELETED} boolean
-        """
+        order = "user_id string, _id string, created_at timestamp_ntz, state string, total double"
         stats = "user_id string, last_order_day date, cnt_orders bigint, total double"
-        self.orders = KeyedTable(self.table("orders", f"{version}, {LOG_COLUMNS}"), "_id")
+        by_owner = self.table("orders", f"{order}, {LOG_COLUMNS}, bucket int", "bucket")
+        self.orders = KeyedTable(by_owner, "user_id", "_id")
         self.buyers = KeyedTable(self.table("buyers", f"{stats}, {LOG_COLUMNS}"), "user_id")
-        if not self.orders.log.exists:
-            self.orders.load(as_versions(orders))
+        self.start_orders = self.table("start", f"{order}, change_seq bigint, {DELETED} boolean")
+        if not self.start_orders.exists:
+            self.start_orders.replace(as_versions(orders).select(*self.start_orders.schema.names))
         # Orders dated after the day do not count yet, so a new day counts the buyers afresh.
         if self.buyers.log.notes.get("day") != str(day):
-            self.buyers.load(self._stats(self.orders.read()), day=str(day))
+            self.buyers.load(stats_on(self.orders.read(), day), day=str(day))
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        return changes.select(*self.orders.read().columns)
+        start = self.spark.readStream.schema(self.start_orders.schema).parquet(
+            *self.start_orders.folders()
+        )
+        return (
+            start.unionByName(changes.select(*start.columns))
+            .groupBy("_id")
+            .agg(F.max(F.struct(*self.version)).alias("now"), F.collect_set("user_id").alias("owners"))
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self.orders.log, batch_id):
-            return
-        versions = materialize(self.orders.read(batch.select("_id")).unionByName(batch))
-        owners = materialize(versions.select("user_id").dropna().distinct())
-        ever_owned = rows_with_keys(self.orders.log.read(), owners).select("_id")
-        current = latest_versions(self.orders.read(ever_owned).unionByName(versions))
-        stats = owners.join(self._stats(current), "user_id", "left")
-        # Buyers go first: once the orders are updated, their earlier owners can no longer be found.
+        counts = is_delivered() & ~F.col(DELETED) & F.col("user_id").eqNullSafe(F.col("owner"))
+        # Also for a repeated batch: Spark saves the state only if the batch is read to its end.
+        changed = materialize(
+            batch.select("_id", "now.*", F.explode("owners").alias("owner")).withColumns(
+                {"removed": ~counts, "user_id": F.col("owner")}
+            )
+        )
+        self.orders.upsert(changed, batch_id)
+        owners = changed.select("user_id").distinct()
+        stats = owners.join(stats_on(self.orders.read(owners), self.day), "user_id", "left")
         self.buyers.upsert(stats.withColumn("removed", F.col("cnt_orders").isNull()), batch_id)
-        self.orders.upsert(latest_versions(versions), batch_id)
 
     def result(self) -> DataFrame:
         buyers = self.buyers.read()
         return with_scores(buyers, F.lit(self.day)).select(*buyers.columns, *"rfm")
 
-    def _stats(self, versions: DataFrame) -> DataFrame:
-        return stats_on(versions.where(~F.col(DELETED)), self.day)
-
 
 class FirstInstalls(StreamJob):
     """Keeps each customer's first and latest install.

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.functions.dates import micros_to_date
-from appmarts.functions.events import DEVICE, has_device, is_event
+from appmarts.functions.events import DEVICE, has_device, is_event, param
 from appmarts.jobs import job
 from appmarts.operators.joins import rows_with_keys
 from appmarts.operators.sessions import END, START
 from appmarts.plans.events.traffic import production_events
-from appmarts.plans.funnel.weekly import FUNNEL_EVENTS, label_steps
+from appmarts.plans.funnel.weekly import FUNNEL_EVENTS, flag_orders, label_steps
 from appmarts.plans.push.hits import count_hits, moments
 from appmarts.scratch import materialize
 from appmarts.settings import BOARD
 from appmarts.sources.inputs import read_input
 from appmarts.sources.tables import distinct_days
 from appmarts.streaming.base import StreamJob, has_batch
+from appmarts.streaming.keyed_table import LOG_COLUMNS, KeyedTable
 
 # The live funnel's names for steps of the weekly one.
 LIVE_STEPS = {
@@ -90,14 +91,19 @@ class PushDashboard(StreamJob):
 
 
 class FunnelDashboard(StreamJob):
-    """Keeps the new devices at each step per week, with purchases checked against ``orders``."""
+    """Keeps the new devices at each step per week, with purchases checked against ``orders``.
+
+    The orders are read once, when the job starts. Batches look up the stored flags of those.
+    """
 
     name = "funnel_dashboard"
     inputs = ("shop_events",)
 
     def __init__(self, spark: SparkSession, output_dir: str | None, orders: DataFrame):
         super().__init__(spark, output_dir)
-        self.orders = orders
+        flags = f"order_id string, with_pack boolean, delivered boolean, {LOG_COLUMNS}, bucket int"
+        self.flags = KeyedTable(self.table("order_flags", flags, "bucket"), "order_id")
+        self.flags.load(flag_orders(orders))
         self.reached = self.table("reached", f"week date, {DEVICE} string, step string", "week")
         self.funnel = self.table("funnel", "week date, step string, devices bigint", "week")
 
@@ -117,8 +123,9 @@ class FunnelDashboard(StreamJob):
 
     def _newly_reached(self, events: DataFrame) -> DataFrame:
         names = F.array(*[F.when(F.col(step), name) for name, step in LIVE_STEPS.items()])
+        named = events.where(is_event("purchase")).select(param("order_id").alias("order_id"))
         reached = materialize(
-            label_steps(events, self.orders)
+            label_steps(events, self.flags.read(named))
             .select("week", DEVICE, F.explode(F.array_compact(names)).alias("step"))
             .distinct()
         )

@@ -1,11 +1,11 @@
 """A table with one current row per key, for keys such as users that no date divides up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appmarts.operators.joins import rows_with_keys
 from appmarts.operators.windows import latest_row
-from appmarts.sources.tables import Table
+from appmarts.sources.tables import Table, distinct_days
 from appmarts.streaming.base import has_batch
 
 # Columns that the stored log has beside those of the rows.
@@ -13,42 +13,59 @@ LOG_COLUMNS = "batch bigint, removed boolean"
 
 BATCHES_PER_COMPACTION = 32
 
+# The number of buckets of a new log. Raise it until a bucket is about as cheap to read as a batch.
+BUCKETS_SETTING = "spark.appmarts.keyedTable.buckets"
+DEFAULT_BUCKETS = 16
+
 
 class KeyedTable:
     """Upserts that cost only what they change.
 
     A batch's keys are spread over the whole table, so rewriting their files would rewrite all of
     it. Changes are appended instead, reading picks each key's latest, and every so often the log
-    is replaced by its current rows.
+    is replaced by its current rows. A log that is partitioned by an int column ``bucket`` files its
+    rows by a hash of the first key, and a lookup opens only the buckets of the keys it asks for.
     """
 
-    def __init__(self, log: Table, key: str):
+    def __init__(self, log: Table, *keys: str):
         self.log = log
-        self.key = key
+        self.keys = keys
+        configured = int(log.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self.buckets = log.notes.get("buckets", configured)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or the given ones."""
-        entries = self.log.read() if keys is None else rows_with_keys(self.log.read(), keys)
-        return self._current(entries).drop("batch", "removed")
+        """The current rows, of all keys or the given values of the first one."""
+        entries = self.log.read() if keys is None else rows_with_keys(self._entries_near(keys), keys)
+        return self._current(entries).drop("batch", "removed", "bucket")
 
     def load(self, rows: DataFrame, **notes) -> None:
         """Start over from one row per key, which any batch supersedes."""
-        self.log.replace(self._entries(rows, batch_id=-1), **notes)
+        self.log.replace(self._entries(rows, batch_id=-1), buckets=self.buckets, **notes)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store one row per key, once per batch. A true ``removed`` column removes the key."""
         if has_batch(self.log, batch_id):
             return
-        entries, notes = self._entries(rows, batch_id), self.log.notes | {"batch": batch_id}
-        if len(self.log.folders()) < BATCHES_PER_COMPACTION:
-            self.log.append(entries, **notes)
-        else:
+        entries = self._entries(rows, batch_id)
+        notes = self.log.notes | {"batch": batch_id, "buckets": self.buckets}
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
             self.log.replace(self._current(self.log.read().union(entries)), **notes)
+        else:
+            self.log.append(entries, **notes)
+
+    def _entries_near(self, keys: DataFrame) -> DataFrame:
+        if not self.log.partition_by:
+            return self.log.read()
+        return self.log.read(distinct_days(keys.withColumn("bucket", self._bucket()), "bucket"))
 
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
-        return rows.withColumn("batch", F.lit(batch_id).cast("long")).select(*self.log.schema.names)
+        stamps = {"batch": F.lit(batch_id).cast("long"), "bucket": self._bucket()}
+        return rows.withColumns(stamps).select(*self.log.schema.names)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("int")
 
     def _current(self, entries: DataFrame) -> DataFrame:
-        return latest_row(entries, self.key, "batch").where(~F.col("removed"))
+        return latest_row(entries, self.keys, "batch").where(~F.col("removed"))

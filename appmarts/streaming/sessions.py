@@ -1,20 +1,18 @@
 """Sessions that grow and join as events arrive, and the abandoned carts that follow from them."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from appmarts.functions.dates import HOUR, date_at, micros_to_date
+from appmarts.functions.dates import HOUR, micros_to_date
 from appmarts.functions.events import DEVICE, TIME, is_event
 from appmarts.jobs import job
-from appmarts.operators.joins import rows_with_keys
+from appmarts.operators.joins import broadcast_if_small, rows_with_keys
 from appmarts.operators.sessions import END, START, number_sessions, overall_span, time_slots
 from appmarts.operators.windows import Folds
 from appmarts.plans.funnel.weekly import ADD_EVENTS
 from appmarts.scratch import materialize
 from appmarts.settings import BOARD, SHOP_ZONE
-from appmarts.sources.tables import Table
+from appmarts.sources.tables import Table, distinct_days
 from appmarts.streaming.base import StreamJob, has_batch
 
 _SPAN_COLUMNS = f"{DEVICE} string, {START} bigint, {END} bigint"
@@ -26,12 +24,18 @@ def merge_sessions(
     """Merge new events into a table of sessions that is partitioned by their local ``end_date``.
 
     Sessions only ever grow or join, so their spans and ``measures`` are all that has to be kept of
-    old events. Sessions that no new event touches are not rewritten.
+    old events. The note ``spans`` has the time that each day's sessions cover, so only the days
+    within reach of a new event are read and rewritten.
     """
     per_slot = [fold(value).alias(name) for name, (fold, value) in measures.items()]
     slots = materialize(time_slots(events, *per_slot).withColumn("is_new", F.lit(True)))
-    in_reach_from = slots.agg(micros_to_date(F.min(START) - gap, zone)).first()[0] or date.max
-    days = [day for day in table.days() if day >= in_reach_from]
+    arrivals = _spans_by_day(slots.withColumn("end_date", micros_to_date(END, zone)))
+    covered = table.notes.get("spans") or _spans_by_day(table.read())
+    days = set(arrivals) | {
+        day
+        for day, (start, end) in covered.items()
+        if any(start - gap < last and first < end + gap for first, last in arrivals.values())
+    }
     stored = rows_with_keys(table.read(days), slots.select(DEVICE))
 
     spans = slots.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
@@ -46,7 +50,16 @@ def merge_sessions(
         .drop("session_no")
         .withColumn("end_date", micros_to_date(END, zone))
     )
-    table.upsert(merged, touched.where(~F.col("is_new")).select(DEVICE, START), days, **notes)
+    absorbed = broadcast_if_small(touched.where(~F.col("is_new")).select(DEVICE, START))
+    staying = table.read(days).join(absorbed, [DEVICE, START], "left_anti")
+    rows = materialize(staying.unionByName(merged))
+    untouched = {day: span for day, span in covered.items() if day not in days}
+    table.replace_days(rows, days, spans=untouched | _spans_by_day(rows), **notes)
+
+
+def _spans_by_day(spans: DataFrame) -> dict[str, tuple[int, int]]:
+    days = spans.groupBy(F.col("end_date").cast("string")).agg(*overall_span())
+    return {day: (start, end) for day, start, end in days.collect()}
 
 
 class Sessions(StreamJob):
@@ -120,9 +133,7 @@ class AbandonedCarts(StreamJob):
 
     def _judge_episodes(self, batch_id: int) -> None:
         """Rebuild the days whose episodes changed, and those that still had some waiting."""
-        waiting_from = date_at(self.carts.notes.get("judged_through", 0), SHOP_ZONE)
-        waiting = {day for day in self.episodes.days() if day >= waiting_from}
-        days = self.episodes.last_changed_days() | waiting
+        days = self.episodes.last_changed_days().union(self.carts.notes.get("waiting", []))
         through = self.episodes.notes["clock"] - self.patience
         abandoned = (
             self.episodes.read(days)
@@ -130,7 +141,8 @@ class AbandonedCarts(StreamJob):
             .select(DEVICE, END, "end_date")
             .toDF(*self.carts.schema.names)
         )
-        self.carts.replace_days(abandoned, days, batch=batch_id, judged_through=through)
+        waiting = distinct_days(self.episodes.read(days).where(F.col(END) > through), "end_date")
+        self.carts.replace_days(abandoned, days, batch=batch_id, waiting=sorted(waiting))
 
 
 @job

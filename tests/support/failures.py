@@ -1,6 +1,7 @@
-"""Stopping a job at the worst moment: with its files written, but not yet committed."""
+"""Stopping a job with its files written but not committed, and spoiling files it must not open."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -23,3 +24,15 @@ def stop_before_commit(table_name: str):
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+@contextmanager
+def unreadable(folders: list[str]):
+    """Within the block, the Parquet files under these folders hold made-up damage."""
+    contents = {path: path.read_bytes() for each in folders for path in Path(each).rglob("*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)

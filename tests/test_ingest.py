@@ -60,7 +60,7 @@ def test_loading_a_shard_again_replaces_only_that_day(spark, tmp_path, output_di
 
     events = open_table(spark, output_dir, "app_events").read()
     assert [name for _, name in tuples(events, "event_date", "event_name")] == ["old", "new"]
-    assert open_table(spark, output_dir, "app_events_quarantine").days() == {date(2021, 12, 1)}
+    assert open_table(spark, output_dir, "app_events_quarantine").days() == {"2021-12-01"}
 
 
 def test_a_folder_without_shards_does_not_create_an_empty_table(spark, tmp_path, output_dir):

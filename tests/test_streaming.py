@@ -1,18 +1,24 @@
 """Streams reach the batch result however their rows are dealt out, and across a failure."""
 
+import os
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
 
 from appmarts.jobs import all_jobs
+from appmarts.sources.inputs import read_input
+from appmarts.sources.tables import Table
+from appmarts.streaming import base
 from appmarts.streaming.customers import stream_first_install, stream_rfm_current
+from appmarts.streaming.dashboards import FunnelDashboard
 from appmarts.streaming.events import stream_event_dedup
 from appmarts.streaming.sessions import Sessions, stream_abandoned_carts, stream_sessions
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, stated, tuples
-from tests.support.failures import stop_before_commit
-from tests.support.rows import at, change, entry, event, install, micros, order, write_table
+from tests.support.failures import stop_before_commit, unreadable
+from tests.support.rows import at, change, entry, event, install, micros, order, push, write_table
 
 # For each job: its input streams, and the table that it commits last in a batch.
 STREAMS = {
@@ -22,7 +28,7 @@ STREAMS = {
     "stream_phone_show_bursts": (["app_events"], "alerts"),
     "stream_funnel_weekly": (["shop_events"], "funnel"),
     "stream_abandoned_carts": (["shop_events"], "carts"),
-    "stream_rfm_current": (["order_changes"], "orders"),
+    "stream_rfm_current": (["order_changes"], "buyers"),
     "stream_first_install": (["installs_ios", "installs_android"], "customers"),
     "stream_purchase_order_match": (["order_changes", "shop_events"], "orders"),
 }
@@ -89,6 +95,76 @@ def test_a_replay_that_was_stopped_finishes_with_every_row_once(spark, inputs, o
         assert tuples(stream_sessions(spark, folder, output_dir), "events") == [(1,)] * 3
 
 
+def test_a_second_replay_delivers_what_the_input_has_gained(spark, inputs, output_dir):
+    for copies in (1, 2):
+        sessions = stream_sessions(spark, inputs(app_events=[event("search")] * copies), output_dir)
+        assert tuples(sessions, "events") == [(copies,)]
+
+
+def test_a_backlog_of_files_of_any_age_is_taken_in_batches(inputs, feed, tmp_path, monkeypatch):
+    feed(stream_sessions, inputs(), app_events=[event("search")])
+    for name in ("old", "older"):
+        path = tmp_path / "landing" / "app_events" / f"{name}.parquet"
+        write_table(path, "app_events", [event("search")])
+        os.utime(path, (0, 0))
+    monkeypatch.setattr(base, "BATCH_BYTES", 1)
+    assert tuples(feed(stream_sessions, inputs()), "events") == [(3,)]
+    assert Path(tmp_path, "output/sessions/checkpoint/commits/2").exists()
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [
+        ("stream_sessions", "events", [21, 21]),
+        ("stream_push_attribution", "hits", [20, 20]),
+        ("stream_phone_show_bursts", "phone_shows", [20] * 4),
+        ("stream_abandoned_carts", "add_timestamp", [micros(at())]),
+        ("stream_purchase_order_match", "tracked", [False]),
+        ("push_mart_daily_refresh", "phone_hits", [20, 20]),
+    ],
+)
+def test_events_stamped_in_nanoseconds_count_on_their_own_day(spark, inputs, name, column, expected):
+    def twice(row, delay=0):
+        return [row | {"event_timestamp": micros(at()) * unit + delay} for unit in (1, 1000)]
+
+    folder = inputs(
+        app_events=twice(push()) + twice(event("phone_show"), delay=1) * 20,
+        shop_events=twice(event("add_to_cart")) + twice(event("purchase", params={"order_id": "o1"}))[1:],
+        order_changes=[change(1, order("o1", state="created"))],
+    )
+    assert tuples(all_jobs()[name](spark, folder).select(column)) == [(each,) for each in expected]
+
+
+def test_a_late_event_does_not_read_the_days_in_between(spark, inputs, output_dir, feed):
+    for_three_days = [event("search", at(minutes=30 * n), "crawler") for n in range(144)]
+    daily = [event("search", at(days=day)) for day in range(6)]
+    feed(stream_sessions, inputs(), app_events=for_three_days + daily)
+    between = Table(spark, f"{output_dir}/sessions/sessions").folders(["2021-12-02", "2021-12-05"])
+    with unreadable(between):
+        feed(stream_sessions, inputs(), app_events=[for_three_days[0], daily[0], daily[-1]])
+    sessions = Sessions(spark, output_dir).result()
+    assert [count for (count,) in tuples(sessions, "events")] == [1, 1, 1, 1, 2, 2, 145]
+
+
+def test_an_order_change_reads_only_the_orders_filed_with_its_owner(spark, inputs, output_dir, feed):
+    folder = inputs(shop_orders=[order(f"o{n}", f"u{n // 2}") for n in range(60)])
+    feed(stream_rfm_current, folder, order_changes=[])
+    filed, start = (Table(spark, f"{output_dir}/rfm_current/{name}") for name in ("orders", "start"))
+    own = str(filed.read().where("user_id = 'u0'").first().bucket)
+    with unreadable([folder, *start.folders(), *filed.folders(filed.days() - {own})]):
+        scores = feed(stream_rfm_current, folder, order_changes=[change(1, order("o0", "u0", total=50.0))])
+    assert tuples(scores.where("m = '2'"), "user_id", "total") == [("u0", 60.0)]
+
+
+def test_the_live_funnel_reads_the_orders_only_when_it_starts(spark, inputs, output_dir):
+    folder = inputs(shop_orders=[order("o1")])
+    dashboard = FunnelDashboard(spark, output_dir, read_input(spark, folder, "shop_orders"))
+    batch = inputs(shop_events=[event("purchase", params={"order_id": "o1"})])
+    with unreadable([folder]):
+        dashboard.apply(read_input(spark, batch, "shop_events"), batch_id=0)
+    assert tuples(dashboard.result(), "step", "devices") == [("delivered", 1), ("purchase", 1)]
+
+
 def test_a_stateful_stream_resumes_when_only_sparks_own_commit_is_lost(inputs, feed, tmp_path):
     folder = inputs()
     feed(stream_first_install, folder, installs_ios=[install("u1")], installs_android=[])

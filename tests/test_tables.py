@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from appmarts.scratch import output_or_scratch, shared_dir
-from appmarts.sources import tables
+from appmarts.sources import exports, files, tables
+from appmarts.sources.exports import export
 from appmarts.sources.schemas import SchemaMismatch
 from appmarts.sources.tables import Table
 from appmarts.streaming import keyed_table
@@ -41,7 +42,7 @@ def test_a_replaced_day_may_become_empty_and_other_days_keep_their_files(table,
     untouched = table.folders([TUESDAY, None])
     table.replace_days(rows(), [MONDAY], reason="test")
     assert table.folders() == untouched
-    assert (table.last_changed_days(), table.notes) == ({MONDAY}, {"reason": "test"})
+    assert (table.last_changed_days(), table.notes) == ({str(MONDAY)}, {"reason": "test"})
 
 
 def test_an_upsert_moves_and_removes_rows_and_rewrites_only_their_days(table, rows):
@@ -88,6 +89,51 @@ def test_a_keyed_table_keeps_the_latest_row_across_compaction(spark, output_dir,
     assert len(keyed.log.folders()) == 1
 
 
+def test_a_bucketed_table_opens_only_the_buckets_of_the_keys_asked_for(spark, output_dir):
+    log = Table(spark, output_dir, "bucket", f"id bigint, {LOG_COLUMNS}, bucket int")
+    keyed = KeyedTable(log, "id")
+    keyed.load(spark.range(200))
+    found = keyed.read(spark.range(7, 8))
+    assert tuples(found) == [(7,)]
+    assert len(found.inputFiles()) == 1 < len(log.folders())
+
+
+def test_only_the_retired_writes_of_this_run_are_erased(table, rows, monkeypatch):
+    (earlier,) = {str(Path(folder).parent) for folder in table.folders()}
+    monkeypatch.setattr(files, "_RUN", "another")
+    for number in (8, 9):
+        table.replace(rows((number, MONDAY)))
+    assert table.erase_retired() == [earlier]
+    assert len(list(Path(earlier).parent.iterdir())) == 2
+    assert tuples(table.read()) == [(9, MONDAY)]
+
+
+def test_an_export_is_a_plain_folder_that_holds_only_its_latest_rows(spark, output_dir, rows):
+    export(rows(*STORED), output_dir, "mart", "day")
+    export(rows((9, WEDNESDAY), (8, None)), output_dir, "mart", "day")
+    failing = rows((7, MONDAY)).withColumn("id", F.raise_error("stopped").cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        export(failing, output_dir, "mart", "day")
+    assert tuples(spark.read.parquet(f"{output_dir}/mart")) == [(8, None), (9, WEDNESDAY)]
+    assert len(list(Path(output_dir).rglob("*.parquet"))) == 2
+
+    export(rows(), output_dir, "mart", "day")
+    assert spark.read.parquet(f"{output_dir}/mart").toArrow().to_pydict() == {"id": [], "day": []}
+
+
+def test_an_export_sets_aside_what_it_has_not_written_itself(spark, output_dir, rows, monkeypatch):
+    export(rows(*STORED), output_dir, "mart")
+    monkeypatch.setattr(exports, "_exported", {})
+    assert tuples(export(rows((9, MONDAY)), output_dir, "mart")) == [(9, MONDAY)]
+    (retired,) = Path(output_dir, "_retired").iterdir()
+    assert tuples(spark.read.parquet(str(retired))) == STORED
+
+
+def test_an_export_refuses_the_folder_of_a_table(table, rows):
+    with pytest.raises(FileExistsError):
+        export(rows(), str(Path(table.path).parent), Path(table.path).name)
+
+
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(output_or_scratch(spark, None)).parent == configured
