@@ -1,19 +1,22 @@
 """What buyers will do in the weeks after a cutoff: stop ordering, or spend how much.
 
-Both models learn from the same question asked one horizon earlier, whose answer is known by the
-cutoff. Orders after the cutoff serve only to measure the predictions.
+Both models learn from the same question asked at several earlier cutoffs, whose answers are known
+by this one. Orders after the cutoff serve only to measure the predictions.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.jobs import job
 from appmarts.models.fitting import (
+    BINOMIAL,
+    POISSON,
+    Term,
     area_under_roc,
-    fit_linear_score,
-    fit_probability,
+    fit_mean,
     publish_report,
     squared_errors,
 )
@@ -28,14 +31,22 @@ HORIZON_DAYS = 21
 # Added to a buyer's tenure, so that one order on the first day is not read as one every day.
 PRIOR_DAYS = 14
 
+# The earlier cutoffs are so many, and so many days apart.
+TRAINING_CUTOFFS = 3
+DAYS_APART = 7
 
-def buyer_histories(sold: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per user who has bought by ``cutoff``: their history until then and what they did next."""
-    age = F.datediff(F.lit(cutoff), "date")
+# How far a coefficient is expected to lie from its prior.
+SPREAD = 0.5
+
+
+def buyer_histories(sold: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+    """Per cutoff and user who has bought by then: their history and what they did next."""
+    age = F.datediff("cutoff", "date")
     past, amount = age >= 0, F.zeroifnull("total")
     return (
-        sold.where(age >= -horizon_days)
-        .groupBy("user_id")
+        sold.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .where(age >= -horizon_days)
+        .groupBy("user_id", "cutoff")
         .agg(
             F.min(F.when(past, age)).alias("days_idle"),
             F.max(age).alias("tenure"),
@@ -52,16 +63,28 @@ def buyer_histories(sold: DataFrame, cutoff: date, horizon_days: int) -> DataFra
 def examples_and_buyers(
     orders: DataFrame, cutoff: date, horizon_days: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The histories to learn from, whose outcomes end at the cutoff, and those to score."""
-    sold, earlier = purchases(orders), cutoff - timedelta(days=horizon_days)
-    return buyer_histories(sold, earlier, horizon_days), buyer_histories(sold, cutoff, horizon_days)
+    """The histories to learn from, whose outcomes end by the cutoff, and those to score.
+
+    A buyer's horizons overlap, so together they count as one example. A shop's first few buyers
+    say little about a crowd that has come since, so the ``weight`` also falls with the share of
+    today's buyers that are too new to learn from.
+    """
+    days_back = range(horizon_days, horizon_days + TRAINING_CUTOFFS * DAYS_APART, DAYS_APART)
+    sold, earlier = purchases(orders), [cutoff - timedelta(days=days) for days in days_back]
+    histories = materialize(buyer_histories(sold, [cutoff, *earlier], horizon_days))
+    buyers = histories.where(F.col("cutoff") == cutoff)
+    seasoned = buyers.agg(F.avg((F.col("tenure") >= horizon_days).cast("int"))).scalar()
+    examples = histories.where(F.col("cutoff") < cutoff)
+    return examples.withColumn("weight", seasoned / TRAINING_CUTOFFS), buyers
+
 
+def habits(horizon_days: int, idleness_prior: float) -> list[Term]:
+    """An intercept and the features of a history, centred on a buyer idle for half the horizon.
 
-def habits() -> list[Column]:
-    """Features of a history. All level off, so an order desk is no outlier in any of them."""
+    All features level off, so an order desk is no outlier in any of them.
+    """
     pace = F.col("orders") / (F.col("tenure") - F.col("days_idle") + PRIOR_DAYS)
-    return [
-        F.log1p("days_idle"),
+    shares = [
         1 / F.sqrt("orders"),
         1 / F.sqrt(F.col("recent_orders") + 1),
         F.col("recent_orders") / F.col("orders"),
@@ -69,12 +92,22 @@ def habits() -> list[Column]:
         # The chance of so long a silence from a buyer who had kept up their pace.
         F.exp(-pace * F.col("days_idle")),
     ]
+    idleness = F.log((F.col("days_idle") + 1) / (horizon_days / 2 + 1))
+    return [
+        Term(F.lit(1), 0, SPREAD),
+        Term(idleness, idleness_prior, SPREAD),
+        *(Term(share - 0.5, 0, SPREAD) for share in shares),
+    ]
 
 
 def predict_churn(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each buyer's probability of placing no order within the horizon, beside the outcome."""
+    """Each buyer's probability of placing no order within the horizon, beside the outcome.
+
+    Until the examples say otherwise, the odds of that grow in proportion to the idle days.
+    """
     examples, buyers = examples_and_buyers(orders, cutoff, horizon_days)
-    probability = fit_probability(examples, habits(), "churned")
+    terms = habits(horizon_days, idleness_prior=1)
+    probability = fit_mean(examples, terms, F.col("churned"), BINOMIAL, F.col("weight"))
     return buyers.select("user_id", "days_idle", "churned", probability.alias("churn_probability"))
 
 
@@ -82,19 +115,19 @@ def predict_spend(orders: DataFrame, cutoff: date, horizon_days: int = HORIZON_D
     """Each buyer's expected spend within the horizon, beside the actual one.
 
     The model predicts a multiple of what the buyer's own daily spend would come to, so it fits a
-    household and an order desk alike.
+    household and an order desk alike. Until the examples say otherwise, the multiple is 1.
     """
     examples, buyers = examples_and_buyers(orders, cutoff, horizon_days)
     at_own_pace = F.greatest("past_spend", F.lit(0)) * horizon_days / (F.col("tenure") + PRIOR_DAYS)
-    log_multiple = fit_linear_score(
-        examples.where(at_own_pace > 0).withColumn("weight", F.sqrt(at_own_pace)),
-        habits(),
+    multiple = fit_mean(
+        examples.where(at_own_pace > 0),
+        habits(horizon_days, idleness_prior=0),
         F.greatest("actual_spend", F.lit(0)) / at_own_pace,
-        family="poisson",
-        weightCol="weight",
+        POISSON,
+        weight=F.col("weight") * F.sqrt(at_own_pace),
     )
-    spend = at_own_pace if log_multiple is None else at_own_pace * F.exp(log_multiple)
-    return buyers.select("user_id", "past_spend", "actual_spend", spend.alias("predicted_spend"))
+    spend = (at_own_pace * multiple).alias("predicted_spend")
+    return buyers.select("user_id", "past_spend", "actual_spend", spend)
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appmarts.jobs import job
-from appmarts.models.fitting import fit_linear_score, publish_report, squared_errors
+from appmarts.models.fitting import NORMAL, Term, fit_mean, publish_report, squared_errors
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.sales.lines import REVENUE_FIELDS, order_lines
 from appmarts.scratch import materialize
@@ -64,14 +64,13 @@ def demand_before(weekly: DataFrame, week_no: int) -> DataFrame:
 def forecast_demand(orders: DataFrame, week: date) -> DataFrame:
     """The units of every product in every store in the seven days from ``week``.
 
-    How to blend the two levels, and how fast demand grows, is learned from the week before.
+    How to blend the two levels, and how fast demand grows, is learned from the week before,
+    starting from an even blend.
     """
     weekly = materialize(weekly_units(orders, week))
-    levels = [F.col("own"), F.col("pooled")]
-    blend = fit_linear_score(
-        demand_before(weekly, -1), levels, F.col("actual_units"), family="gaussian"
-    )
-    forecast = F.col("pooled") if blend is None else F.greatest(blend, F.lit(0.0))
+    terms = [Term(F.lit(1)), Term(F.col("own"), prior=0.5), Term(F.col("pooled"), prior=0.5)]
+    blend = fit_mean(demand_before(weekly, -1), terms, F.col("actual_units"), NORMAL)
+    forecast = F.greatest(blend, F.lit(0.0))
     return demand_before(weekly, 0).withColumn("forecast_units", forecast).drop("own", "pooled")
 
 

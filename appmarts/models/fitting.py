@@ -1,15 +1,17 @@
-"""Fitting generalised linear models with MLlib, and reporting how they do.
+"""Fitting generalised linear models with priors, and reporting how they do.
 
-With a handful of features these need only a few passes over the data. A fitted model is returned
-as a column expression, so scoring stays inside generated code.
+Every coefficient has a normal prior, and a fit is the most probable model given the examples. With
+none it is the prior, with a few it moves a little, and with many the prior no longer matters; the
+method is the same at every size. Each step of Newton's method is one aggregation of a few dozen
+sums. A fitted model is returned as a column expression, so scoring stays inside generated code.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,43 +21,99 @@ from appmarts.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
-# With fewer examples per coefficient than this, a fit says more about noise than about users.
-ROWS_PER_COEFFICIENT = 5
-
-# A slight ridge penalty, which keeps collinear features and rare outcomes from derailing a fit.
-RIDGE = 0.001
+# A fit ends when the next step promises less than this in log probability.
+TOLERANCE = 1e-3
+MAX_STEPS = 60
 
 # For each measure, the value that each predictor achieves.
 Report = Mapping[str, Mapping[str, float | None]]
 
 
-def fit_linear_score(
-    examples: DataFrame, features: Sequence[Column], label: Column, **model
-) -> Column | None:
-    """The fitted linear predictor as an expression, or None if the examples teach nothing.
-
-    ``model`` holds the options of ``GeneralizedLinearRegression``, such as its family. A column
-    named by ``weightCol`` is taken from the examples.
-    """
-    features = [feature.cast("double") for feature in features]
-    weight = [model["weightCol"]] if "weightCol" in model else []
-    vector = array_to_vector(F.array(*features)).alias("features")
-    training = materialize(examples.select(vector, label.cast("double").alias("label"), *weight))
-    rows, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if rows < ROWS_PER_COEFFICIENT * (len(features) + 1) or not varies:
-        logger.warning("too little to learn from in %d examples; using a simple rule", rows)
-        return None
-    fitted = GeneralizedLinearRegression(regParam=RIDGE, tol=1e-4, **model).fit(training)
-    terms = [float(slope) * x for slope, x in zip(fitted.coefficients, features, strict=True)]
-    return sum(terms, F.lit(fitted.intercept))
+@dataclass(frozen=True)
+class Term:
+    """A feature, with the coefficient expected before any example and its standard deviation."""
+
+    feature: Column
+    prior: float = 0.0
+    spread: float = 1.5
+
+
+@dataclass(frozen=True)
+class Family:
+    """As functions of the linear score: the log partition function and its two derivatives."""
+
+    log_partition: Callable[[Column], Column]
+    mean: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
+
+
+NORMAL = Family(lambda score: score * score / 2, lambda score: score, lambda score: F.lit(1.0))
+POISSON = Family(F.exp, F.exp, F.exp)
+BINOMIAL = Family(
+    lambda score: F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score))),
+    lambda score: 1 / (1 + F.exp(-score)),
+    lambda score: 0.5 / (1 + F.cosh(score)),
+)
+
+
+def fit_mean(
+    examples: DataFrame,
+    terms: Sequence[Term],
+    label: Column,
+    family: Family,
+    weight: Column | float = 1.0,
+) -> Column:
+    """The expected label as an expression of the features. An intercept is a constant term."""
+    features = F.array(*[term.feature.cast("double") for term in terms]).alias("x")
+    training = materialize(
+        examples.select(features, label.cast("double").alias("y"), F.lit(weight).alias("weight"))
+    )
+    prior = np.array([term.prior for term in terms], float)
+    precision = np.array([term.spread**-2 for term in terms])
+
+    best, best_loss, step = prior, np.inf, np.zeros(len(terms))
+    for _ in range(MAX_STEPS):
+        trial = best - step
+        loss, gradient, hessian = _derivatives(training, trial, family)
+        loss += precision @ (trial - prior) ** 2 / 2
+        if not loss <= best_loss:
+            step = step / 2
+            continue
+        best, best_loss, gradient = trial, loss, gradient + precision * (trial - prior)
+        step = np.linalg.lstsq(hessian + np.diag(precision), gradient)[0]
+        if gradient @ step < TOLERANCE + 1e-12 * abs(loss):
+            break
+    else:
+        logger.warning("the fit has not settled after %d steps", MAX_STEPS)
+    slopes = (best - step).tolist()
+    return family.mean(sum(b * t.feature.cast("double") for b, t in zip(slopes, terms, strict=True)))
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
-    """The probability of a boolean outcome by logistic regression, or else its overall rate."""
-    log_odds = fit_linear_score(examples, features, F.col(outcome), family="binomial")
-    if log_odds is None:
-        return F.lit(examples.agg((F.count_if(outcome) + 1) / (F.count("*") + 2)).first()[0])
-    return 1 / (1 + F.exp(-log_odds))
+    """The probability of a boolean outcome by logistic regression, expecting no effect at first."""
+    terms = [Term(F.lit(1), spread=3), *map(Term, features)]
+    return fit_mean(examples, terms, F.col(outcome), BINOMIAL)
+
+
+def _derivatives(
+    training: DataFrame, slopes: np.ndarray, family: Family
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log likelihood of the examples, its gradient and its Hessian."""
+    size, score, weight = len(slopes), F.col("score"), F.col("weight")
+    scored = training.withColumn("score", sum(F.col("x")[i] * b for i, b in enumerate(slopes.tolist())))
+    parts = scored.select(
+        "x",
+        (weight * (family.log_partition(score) - F.col("y") * score)).alias("loss"),
+        (weight * (family.mean(score) - F.col("y"))).alias("residual"),
+        (weight * family.variance(score)).alias("curvature"),
+    )
+    rows, columns = np.triu_indices(size)
+    summands = ["loss", *(f"residual * x[{i}]" for i in range(size))]
+    summands += [f"curvature * x[{i}] * x[{j}]" for i, j in zip(rows, columns, strict=True)]
+    sums = np.array(parts.selectExpr(*[f"zeroifnull(sum({each}))" for each in summands]).first())
+    hessian = np.empty((size, size))
+    hessian[rows, columns] = hessian[columns, rows] = sums[1 + size :]
+    return sums[0], sums[1 : 1 + size], hessian
 
 
 def squared_errors(

@@ -16,7 +16,7 @@ from appmarts.operators.windows import over_group, over_preceding
 from appmarts.plans.acquisition.forms import is_real_number, phone_number
 from appmarts.plans.orders.delivered import delivered
 from appmarts.scratch import materialize
-from appmarts.sources.inputs import read_inputs
+from appmarts.sources.inputs import read_input, read_inputs
 
 SIGNS = ("rushed", "serial_number", "unusable_number", "reused_number", "no_signup", "no_order")
 
@@ -98,8 +98,41 @@ def score_working_days(forms: DataFrame, users: DataFrame, orders: DataFrame) ->
     )
 
 
+def compare_with_audits(scored_days: DataFrame, audits: DataFrame) -> DataFrame:
+    """Per band of the fraud score: working days, those with a clear audit, and those found out.
+
+    Bands double in width, and ``score_from`` is where one begins. An audit can overlook made-up
+    forms, so a day counts as invented if any of its audits says so.
+    """
+    keys, name = ["promoter", "work_date"], F.rtrim("promoter")
+    verdicts = (
+        audits.where(F.col("verdict").isin("clean", "invented"))
+        .groupBy(name.alias("promoter"), "work_date")
+        .agg(F.bool_or(F.col("verdict") == "invented").alias("invented"))
+    )
+    band = 2 ** F.floor(F.log2(F.col("fraud_score") + 1)) - 1
+    return (
+        scored_days.withColumn("promoter", name)
+        .join(verdicts, keys, "left")
+        .groupBy(band.alias("score_from"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count("invented").alias("audited"),
+            F.count_if("invented").alias("invented"),
+        )
+        .withColumn("invented_share", F.try_divide("invented", "audited"))
+    )
+
+
 @job
 def promoter_fraud_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score promoters' working days for invented forms, by timing, numbers, sign-ups and orders."""
     inputs = read_inputs(spark, input_dir, "promo_forms", "shop_users", "shop_orders")
     return score_working_days(*inputs)
+
+
+@job
+def promoter_score_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often supervisors found invented forms at each level of the fraud score."""
+    audits = read_input(spark, input_dir, "promoter_audits")
+    return compare_with_audits(promoter_fraud_scores(spark, input_dir), audits)

@@ -2,34 +2,30 @@
 
 A device's journey runs from a start through the campaigns it opened, and is won if it ends in a
 first seller contact. A campaign's worth is how far the chance of winning falls without it. All
-removal effects follow from one table: the expected visits to each state from each state.
+removal effects follow from the expected visits to each campaign, from the start and from itself.
 """
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appmarts.functions.events import DEVICE, TIME, has_device
 from appmarts.jobs import job
 from appmarts.operators.joins import join_null_safe
+from appmarts.operators.markov import expected_visits
 from appmarts.operators.windows import over_following
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import is_contact, is_push, tag_events
-from appmarts.scratch import materialize, store_pass
+from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
 
 # States are named by text. The prefix keeps campaigns apart from the three fixed states.
 START, WON, LOST = "start", "won", "lost"
 CAMPAIGN_PREFIX = "campaign:"
 
-# Up to this many states the chain is one small matrix of 32 MB at most, and is inverted directly.
-MAX_DENSE_STATES = 2000
-
 # Probabilities below this are rounding noise.
-NEGLIGIBLE = 1e-13
+NEGLIGIBLE = 1e-11
 
 
 def journey_steps(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
@@ -64,62 +60,11 @@ def transition_chances(steps: DataFrame) -> DataFrame:
     return moves.select("origin", "target", share.alias("value"))
 
 
-def solve_dense(chances: DataFrame) -> DataFrame:
-    """Per state, the expected visits ``from_start`` and ``from_itself``, and its ``win`` chance."""
-    moves = chances.toArrow().to_pydict()
-    states = sorted({START, WON, LOST, *moves["origin"]})
-    index = {state: position for position, state in enumerate(states)}
-    matrix = np.zeros((len(states), len(states)))
-    for origin, target, chance in zip(*moves.values(), strict=True):
-        matrix[index[origin], index[target]] = chance
-    visits = np.linalg.inv(np.eye(len(states)) - matrix)
-    solution = {
-        "state": states,
-        "from_start": visits[index[START]],
-        "from_itself": visits.diagonal(),
-        "win": visits[:, index[WON]],
-    }
-    return chances.sparkSession.createDataFrame(pa.table(solution))
-
-
-def solve_by_squaring(chances: DataFrame) -> DataFrame:
-    """``solve_dense`` for any number of states: each pass of joins doubles the steps summed up."""
-
-    def multiplied(left: DataFrame, right: DataFrame) -> DataFrame:
-        paths = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "then"), "via")
-        return paths.select("origin", "target", (F.col("first") * F.col("then")).alias("value"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return store_pass(terms.groupBy("origin", "target").agg(F.sum("value").alias("value")))
-
-    staying = chances.select("origin").distinct().withColumn("target", F.col("origin"))
-    visits, power = staying.withColumn("value", F.lit(1.0)), chances
-    while not power.where(F.col("value") > NEGLIGIBLE**2).isEmpty():
-        visits = summed(visits.union(multiplied(visits, power)))
-        power = summed(multiplied(power, power))
-
-    def part(condition: Column, state: str, name: str) -> DataFrame:
-        return visits.where(condition).select(state, "value").toDF("state", name)
-
-    return (
-        part(F.col("origin") == START, "target", "from_start")
-        .join(part(F.col("origin") == F.col("target"), "origin", "from_itself"), "state")
-        .join(part(F.col("target") == WON, "origin", "win"), "state", "left")
-        .fillna(0)
-    )
-
-
-def removal_effects(
-    events: DataFrame, app: AppProfile = BOARD, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def removal_effects(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
     """Per campaign, the chance of a first contact with it and if opening it lost the journey."""
     steps = materialize(journey_steps(events, app))
-    campaigns = materialize(steps.groupBy("state").agg(F.count_distinct(DEVICE).alias("journeys")))
-    chances = transition_chances(steps)
-    if campaigns.count() <= max_dense_states:
-        solution = solve_dense(chances)
-    else:
-        solution = solve_by_squaring(store_pass(chances))
+    campaigns = steps.groupBy("state").agg(F.count_distinct(DEVICE).alias("journeys"))
+    solution = materialize(expected_visits(transition_chances(steps), START, WON))
 
     def denoised(chance: Column) -> Column:
         return F.when(chance > NEGLIGIBLE, chance).otherwise(0.0)

@@ -1,18 +1,23 @@
 """Products to recommend to each buyer, learned from what shares a basket.
 
 A product scores its share of buyers, plus a bonus for each product in the user's history that makes
-it much more likely to be in a basket.
+it more likely to be in a basket. Which relations count, and how much, is chosen by every run: it
+holds back the last weeks before the cutoff and takes the setting with the most hits there.
 """
 
-from datetime import date
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appmarts.jobs import job
 from appmarts.models.fitting import publish_report
 from appmarts.operators.itemsets import pairs_with_singles
-from appmarts.operators.joins import broadcast_if_small
+from appmarts.operators.joins import broadcast_if_small, rows_with_keys
 from appmarts.operators.windows import over_preceding
 from appmarts.plans.baskets.bundles import distinct_baskets
 from appmarts.plans.orders.delivered import purchases
@@ -21,19 +26,34 @@ from appmarts.scratch import materialize
 from appmarts.settings import LAST_SNAPSHOT
 from appmarts.sources.inputs import read_input
 
-# Two products are related if they share this many baskets, and this many times more than by chance.
-MIN_BASKETS = 3
-MIN_LIFT = 2
+logger = logging.getLogger(__name__)
 
 # Added to a product's baskets, to trust the relations of rare products less.
 PRIOR_BASKETS = 20
 
-# Weaker relations are no part of the model. A product's strengths add up to no more than the mean
-# size of its baskets, so this also bounds its relations, however much data there is.
-MIN_STRENGTH = 0.02
+# The days held back for choosing a setting, and the most buyers of those days it is tried on.
+TUNING_DAYS = 21
+TUNING_BUYERS = 5000
 
-# How much relations count beside popularity; chosen on the last three weeks before the cutoff.
-RELATION_WEIGHT = 6
+
+@dataclass(frozen=True)
+class Setting:
+    """Products are related if they share ``min_baskets``, over ``min_lift`` times more than chance.
+
+    ``weight`` is how much relations count beside popularity.
+    """
+
+    min_baskets: int
+    min_lift: float
+    weight: float
+
+    def relates(self) -> Column:
+        """Whether a row of ``related_products`` counts."""
+        return (F.col("together") >= self.min_baskets) & (F.col("lift") > self.min_lift)
+
+
+# The most cautious first, as that one is taken among equals.
+SETTINGS = tuple(Setting(*values) for values in product((6, 3), (4, 2), (2, 6, 18)))
 
 
 def bought_products(sold: DataFrame) -> DataFrame:
@@ -54,77 +74,128 @@ def rank_by_buyers(bought: DataFrame) -> DataFrame:
     )
 
 
-def related_products(sold: DataFrame) -> DataFrame:
-    """By how much ``product_id`` in a basket raises the chance of ``related``, where it does."""
+def related_products(sold: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """By how much ``product_id`` in a basket raises the chance of ``related``, under any setting."""
     baskets, total = distinct_baskets(sold)
     by_chance = F.col("baskets_a") / max(total, 1) * F.col("baskets_b")
+    excess = F.col("baskets") - by_chance
     directions = [
         F.struct(
             F.col(own).alias("product_id"),
             F.col(other).alias("related"),
-            (F.col("excess") / (F.col(f"baskets_{own}") + PRIOR_BASKETS)).alias("strength"),
+            (excess / (F.col(f"baskets_{own}") + PRIOR_BASKETS)).alias("strength"),
         )
         for own, other in ("ab", "ba")
     ]
+    evidence = F.col("baskets").alias("together"), (F.col("baskets") / by_chance).alias("lift")
     return (
-        pairs_with_singles(baskets, MIN_BASKETS)
-        .where(F.col("baskets") > MIN_LIFT * by_chance)
-        .withColumn("excess", F.col("baskets") - by_chance)
-        .select(F.inline(F.array(*directions)))
-        .where(F.col("strength") >= MIN_STRENGTH)
-    )
-
-
-def relation_bonuses(bought: DataFrame, relations: DataFrame) -> DataFrame:
-    """What each product in a user's history adds to the score of each product related to it."""
-    share = F.col("baskets") / F.sum("baskets").over(Window.partitionBy("user_id"))
-    return (
-        bought.withColumn("share", share)
-        .join(broadcast_if_small(relations), "product_id")
-        .select(
-            "user_id",
-            F.col("related").alias("product_id"),
-            (RELATION_WEIGHT * F.col("share") * F.col("strength")).alias("bonus"),
-        )
+        pairs_with_singles(baskets, min(setting.min_baskets for setting in settings))
+        .select(F.inline(F.array(*directions)), *evidence)
+        .where(F.greatest(F.lit(False), *[setting.relates() for setting in settings]))
     )
 
 
-def best_unbought(
-    bought: DataFrame, ranking: DataFrame, places: int, bonuses: DataFrame | None = None
+def score_unbought(
+    bought: DataFrame,
+    ranking: DataFrame,
+    relations: DataFrame,
+    settings: Sequence[Setting],
+    places: int,
 ) -> DataFrame:
-    """Each user's best new products by popularity plus any ``bonuses``.
+    """Each user's new products that can place, with their ``rank`` and ``scores`` by setting.
 
     A product without a bonus can only place if it is among the ``places`` most popular that the
     user lacks. Scoring just those and the ones with a bonus is the same as scoring all.
     """
+    share = F.col("baskets") / F.sum("baskets").over(Window.partitionBy("user_id"))
+    related = (
+        bought.withColumn("share", share)
+        .join(broadcast_if_small(relations), "product_id")
+        .withColumn("bonus", F.col("share") * F.col("strength"))
+        .select("user_id", F.col("related").alias("product_id"), "bonus", "together", "lift")
+    )
     popular = (
         bought.groupBy("user_id")
         .count()
         .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank"))
         .join(ranking, "rank")
-        .select("user_id", "product_id", F.lit(0.0).alias("bonus"))
+        .select("user_id", "product_id")
     )
-    candidates = popular if bonuses is None else popular.unionByName(bonuses)
-    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "rank"))
+    bonuses = {
+        f"bonus{number}": setting.weight * F.sum(F.when(setting.relates(), F.col("bonus")))
+        for number, setting in enumerate(settings)
+    }
+    scores = F.array(*[F.col("popularity") + F.zeroifnull(name) for name in bonuses])
     return (
-        candidates.unionByName(bought, allowMissingColumns=True)
+        related.unionByName(popular, allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.sum("bonus").alias("bonus"), F.count("baskets").alias("owned"))
+        .agg(F.count("baskets").alias("owned"), *[b.alias(name) for name, b in bonuses.items()])
         .where(F.col("owned") == 0)
         .join(ranking, "product_id")
-        .withColumn("score", F.col("popularity") + F.col("bonus"))
+        .select("user_id", "product_id", "rank", scores.alias("scores"))
+    )
+
+
+def best_offers(scored: DataFrame, places: int) -> DataFrame:
+    """Each user's best products under the first setting; the more popular one wins a tie."""
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "rank"))
+    return (
+        scored.withColumn("score", F.get("scores", 0))
         .select("user_id", place.alias("place"), "product_id", "score")
         .where(F.col("place") <= places)
     )
 
 
-def recommend(orders: DataFrame, cutoff: date, places: int = 10) -> tuple[DataFrame, DataFrame]:
+def choose_setting(
+    history: DataFrame, split: date, settings: Sequence[Setting], places: int, buyers: int
+) -> Setting:
+    """The setting that, fitted through ``split``, best foresees what up to ``buyers`` then bought."""
+    earlier = history.where(F.col("date") <= split)
+    bought = materialize(bought_products(earlier))
+    later = materialize(bought_products(history.where(F.col("date") > split)))
+    returning = later.select("user_id").intersect(bought.select("user_id"))
+    sampled = rows_with_keys(bought, returning.orderBy(F.xxhash64("user_id")).limit(buyers))
+    ranking, relations = broadcast_if_small(rank_by_buyers(bought)), related_products(earlier, settings)
+    scored = materialize(score_unbought(sampled, ranking, relations, settings, places))
+
+    # A product bought later is a hit if fewer than ``places`` others come before it.
+    def comes_before(number: int) -> Column:
+        other, own = F.col("scores")[number], F.col("own.scores")[number]
+        return (other > own) | ((other == own) & (F.col("rank") < F.col("own.rank")))
+
+    numbers = range(len(settings))
+    hits = (
+        scored.join(later, ["user_id", "product_id"], "left_semi")
+        .select("user_id", F.struct("rank", "scores").alias("own"))
+        .join(scored, "user_id")
+        .groupBy("user_id", "own.rank")
+        .agg(*[F.count_if(comes_before(number)).alias(f"before{number}") for number in numbers])
+        .agg(*[F.count_if(F.col(f"before{number}") < places) for number in numbers])
+        .first()
+    )
+    logger.info("hits after %s: %s", split, dict(zip(settings, hits, strict=True)))
+    return settings[max(numbers, key=hits.__getitem__)]
+
+
+def recommend(
+    orders: DataFrame,
+    cutoff: date,
+    places: int = 10,
+    settings: Sequence[Setting] = SETTINGS,
+    tuning_buyers: int = TUNING_BUYERS,
+) -> tuple[DataFrame, DataFrame]:
     """From the orders through ``cutoff``: the recommendations, and those by popularity alone."""
     history = purchases(orders).where(F.col("date") <= cutoff)
+    split = cutoff - timedelta(days=TUNING_DAYS)
+    chosen = [choose_setting(history, split, settings, places, tuning_buyers)]
     bought = materialize(bought_products(history))
-    ranking = broadcast_if_small(rank_by_buyers(bought))
-    bonuses = relation_bonuses(bought, related_products(history))
-    return best_unbought(bought, ranking, places, bonuses), best_unbought(bought, ranking, places)
+    ranking, relations = broadcast_if_small(rank_by_buyers(bought)), related_products(history, chosen)
+    by_model, by_popularity = (
+        best_offers(score_unbought(bought, ranking, known, chosen, places), places)
+        for known in (relations, relations.limit(0))
+    )
+    return by_model, by_popularity
 
 
 @job

@@ -65,13 +65,23 @@ INSTALL_REPORT = """
     campaign string
 """
 
+PUSH_SENDS = """
+    send_id bigint,
+    user_pseudo_id string,
+    utm_campaign string,
+    sent_at timestamp_ntz,
+    held_out boolean
+"""
+
 INPUT_SCHEMAS = {
     "app_events": EVENTS,
+    "push_sends": PUSH_SENDS,
     "shop_events": EVENTS,
     "shop_orders": ORDERS,
     "order_changes": ORDER_CHANGES,
     "shop_users": USERS,
     "promo_forms": PROMO_FORMS,
+    "promoter_audits": "audit_id bigint, promoter string, work_date date, verdict string",
     "installs_ios": INSTALL_REPORT,
     "installs_android": INSTALL_REPORT,
     "products": f"_id string, sku string, subcategories string, {DELETED} boolean",

@@ -48,6 +48,11 @@ def push(time=NOON, campaign="spring", device="d1", **columns) -> dict:
     return event("deeplink", time, device, tags, **columns)
 
 
+def send(send_id, device="d1", campaign="spring", time=NOON, held_out=False) -> dict:
+    due = {"user_pseudo_id": device, "utm_campaign": campaign, "sent_at": time}
+    return {"send_id": send_id, "held_out": held_out} | due
+
+
 def line(product="p1", price=2.5, quantity=2, **fields) -> dict:
     return {"product_id": product, "price_per_unit": price, "quantity": quantity} | fields
 

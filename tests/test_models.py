@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,18 +15,21 @@ from appmarts.jobs import all_jobs
 from appmarts.models.buyers import predict_churn, predict_spend
 from appmarts.models.demand import FORECAST_WEEK, forecast_demand
 from appmarts.models.first_week import FIRST_START, predict_first_week
-from appmarts.models.promoter_fraud import promoter_fraud_scores
+from appmarts.models.fitting import BINOMIAL, NORMAL, POISSON, Term, area_under_roc, fit_mean
+from appmarts.models.promoter_fraud import compare_with_audits, promoter_fraud_scores
+from appmarts.models.push_holdout import push_holdout_lift
 from appmarts.models.push_markov import removal_effects
 from appmarts.models.push_response import FIRST_SCORED_DAY, predict_response
 from appmarts.models.push_uplift import push_uplift_model
 from appmarts.models.recommendations import product_recommendations, recommend
 from appmarts.models.segments import rfm_clusters
+from appmarts.operators import markov
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.settings import LAST_SNAPSHOT, SHOP_ZONE
 from appmarts.sources.inputs import read_input
 from appmarts.sources.tables import open_table
 from tests.support.compare import assert_same_rows, stated, tuples
-from tests.support.rows import at, event, form, line, micros, order, push, user
+from tests.support.rows import at, event, form, line, micros, order, push, send, user
 
 # For each model: the column it predicts, that of its prediction, and the SQL for all the others.
 PREDICTIONS = {
@@ -78,6 +82,44 @@ def test_later_orders_do_not_move_predictions(
     assert_same_rows(predict(orders, cutoff).drop(outcome), predict(known, cutoff).drop(outcome))
 
 
+@pytest.mark.parametrize(
+    ("family", "at_zero", "draw"),
+    [
+        (NORMAL, 0, lambda random, score: random.normal(score)),
+        (POISSON, 1, lambda random, score: random.poisson(np.exp(score))),
+        (BINOMIAL, 0.5, lambda random, score: random.binomial(1, 1 / (1 + np.exp(-score)))),
+    ],
+)
+def test_a_fit_moves_from_its_prior_to_the_truth(spark, family, at_zero, draw):
+    random = np.random.default_rng(1)
+    x = random.normal(size=20_000)
+    examples = spark.createDataFrame(pa.table({"x": x, "y": draw(random, 1 + 2 * x)}))
+    terms = [Term(F.lit(1)), Term(F.col("x"))]
+    fits = [fit_mean(rows, terms, F.col("y"), family) for rows in (examples.limit(0), examples)]
+    prior, fitted, truth = spark.sql("SELECT -1 AS x").select(*fits, family.mean(F.lit(-1.0))).first()
+    assert (prior, fitted) == (at_zero, pytest.approx(truth, abs=0.03))
+
+
+def test_a_young_shop_gets_useful_churn_scores_from_few_examples(spark, inputs):
+    random, orders, cutoff = Random(3), [], at(days=17)
+    for number in range(1530):
+        idle = random.randrange(21) if number >= 30 else random.randrange(21, 50)
+        orders.append(order(f"first{number}", f"u{number}", cutoff - timedelta(days=idle)))
+        if random.random() > idle / 20:
+            orders.append(order(f"next{number}", f"u{number}", cutoff + timedelta(days=5)))
+    scored = predict_churn(read_input(spark, inputs(shop_orders=orders), "shop_orders"), LAST_SNAPSHOT)
+    actual, predicted = np.array(tuples(scored, "churned", "churn_probability"), dtype=float).T
+    assert np.mean((actual - predicted) ** 2) < 0.9 * actual.var()
+    areas = [area_under_roc(scored, "churned", name) for name in ("churn_probability", "days_idle")]
+    assert areas[0] >= areas[1] - 0.02
+
+
+def test_later_orders_do_not_move_recommendations(spark, sample_dir):
+    orders = read_input(spark, sample_dir(0.01), "shop_orders")
+    known = orders.where(local_date("created_at", SHOP_ZONE) <= LAST_SNAPSHOT)
+    assert_same_rows(recommend(orders, LAST_SNAPSHOT)[0], recommend(known, LAST_SNAPSHOT)[0])
+
+
 def test_a_device_is_scored_on_its_first_hour_alone(spark, sample_dir):
     events = read_input(spark, sample_dir(0.01), "shop_events")
     starts = events.where("event_name = 'first_open'").groupBy("user_pseudo_id")
@@ -151,8 +193,9 @@ def test_few_distinct_buyers_get_a_cluster_each(spark, inputs):
     assert tuples(clusters, "user_id", "cluster") == [("a", 1), ("b", 1), ("c", 0), ("d", 0)]
 
 
-@pytest.mark.parametrize("max_dense_states", [100, 0])
-def test_removal_effects_equal_simulating_each_removal(spark, sample_dir, max_dense_states):
+@pytest.mark.parametrize("block_states", [64, 3])
+def test_removal_effects_equal_simulating_each_removal(spark, sample_dir, monkeypatch, block_states):
+    monkeypatch.setattr(markov, "BLOCK_STATES", block_states)
     columns = ("user_pseudo_id", "event_timestamp", "is_push", "utm_campaign", "is_contact")
     journeys, won = defaultdict(list), set()
     for device, _, is_push, campaign, is_contact in dict.fromkeys(
@@ -175,7 +218,7 @@ def test_removal_effects_equal_simulating_each_removal(spark, sample_dir, max_de
         return pytest.approx(chances[None], abs=1e-9)
 
     events = read_board_events(spark, sample_dir(0.001))
-    found = removal_effects(events, max_dense_states=max_dense_states)
+    found = removal_effects(events)
     containing = Counter(name for campaigns in journeys.values() for name in set(campaigns))
     assert len(containing) > 1
     assert tuples(found.drop("retained_share")) == [
@@ -184,6 +227,48 @@ def test_removal_effects_equal_simulating_each_removal(spark, sample_dir, max_de
     ]
 
 
+def test_a_chain_of_three_thousand_campaigns_with_a_crawler_in_a_loop(spark):
+    random, size = np.random.default_rng(2), 3000
+    moves = Counter((n, n + 1) for n in range(size))
+    moves.update(map(tuple, random.integers(size // 2, size, (3 * size, 2)).tolist()))
+    moves.update({(n, size + n % 2): 2 for n in range(size // 2, size)})
+    moves.update({(10, 11): 100_000, (11, 10): 100_000})
+    matrix = np.zeros((size + 2, size + 2))
+    origins, targets = np.array(list(moves)).T
+    matrix[origins, targets] = list(moves.values())
+    matrix[:size] /= matrix[:size].sum(axis=1, keepdims=True)
+    visits = np.linalg.inv(np.eye(size + 2) - matrix)
+
+    chances = {"origin": origins.astype(str), "target": targets.astype(str)}
+    chances = spark.createDataFrame(pa.table(chances | {"value": matrix[origins, targets]}))
+    found = markov.expected_visits(chances, "0", str(size)).withColumn("state", F.expr("int(state)"))
+    expected = np.stack([np.arange(size + 2), visits[0], visits.diagonal(), visits[:, size]]).T
+    assert np.array(tuples(found)) == pytest.approx(expected[:size], rel=1e-8, abs=1e-10)
+
+
+def test_the_holdout_compares_sent_with_withheld_pushes(spark, inputs):
+    sends = [send(n, f"d{n}", held_out=n >= 4) for n in range(6)]
+    sends += [sends[0], send(7, None), send(8, "d0", held_out=None), send(9, "d5", "unmeasured")]
+    times = [at(hours=1), at(hours=24), at(hours=24, microseconds=1), at(minutes=1), at()]
+    contacts = [event("phone_show", time, f"d{n}") for n, time in enumerate(times)]
+    found = push_holdout_lift(spark, inputs(push_sends=sends, app_events=contacts))
+    assert tuples(found.drop("standard_error")) == [
+        ("spring", 4, 3, 2, 0, 0.75, 3.0),
+        ("unmeasured", 1, 0, 0, 0, None, None),
+    ]
+
+
+def test_a_day_is_invented_if_any_clear_audit_says_so(spark):
+    day = date(2021, 12, 1)
+    scores = [("Pat", day, 0.5), ("Kim", day, 0.0), ("Sam", day, 9.0), ("Lee", day, 14.0)]
+    verdicts = [("Pat", "clean"), ("Kim", "unclear"), ("Sam", "clean"), ("Sam ", "invented")]
+    found = compare_with_audits(
+        spark.createDataFrame(scores, "promoter string, work_date date, fraud_score double"),
+        spark.createDataFrame(verdicts, ["promoter", "verdict"]).withColumn("work_date", F.lit(day)),
+    )
+    assert tuples(found) == [(0.0, 2, 1, 0, 0.0), (7.0, 2, 1, 1, 1.0)]
+
+
 def test_uplift_sees_through_keen_users_opening_more_pushes(spark, inputs):
     random, events = Random(8), []
     effects = {"works": 0.25, "idle": 0.0, None: 0.0}
