@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Iterable
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ logger = logging.getLogger(__name__)
 
 QUARANTINE = "event_date date, line string, reason string"
 
+# So many shards are parsed, held and committed at a time.
+SHARDS_PER_COMMIT = 32
+
 _SHARD_FOLDER = re.compile(r"events_(\d{8})")
 
 
@@ -86,6 +90,7 @@ def ingest_event_shards(
     output_dir: str | None = None,
     shard: date | None = None,
     table: str = "app_events",
+    shards_per_commit: int = SHARDS_PER_COMMIT,
 ) -> DataFrame:
     """Load one or all daily JSON exports into a table by date, setting unreadable lines aside.
 
@@ -96,8 +101,8 @@ def ingest_event_shards(
     events = Table(spark, f"{output_dir}/{table}", "event_date", EVENTS)
     quarantine = Table(spark, f"{output_dir}/{table}_quarantine", "event_date", QUARANTINE)
     days = [shard] if shard else list_shards(spark, input_dir)
-    if days:
-        load_shards(events, quarantine, input_dir, days)
-    else:
+    for group in batched(days, shards_per_commit):
+        load_shards(events, quarantine, input_dir, list(group))
+    if not days:
         logger.warning("%s holds no shards; nothing was written", input_dir)
     return summarize_load(events, quarantine, days)

@@ -1,6 +1,7 @@
 """How many devices are active, and which of them are far too active."""
 
 import math
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from appmarts.functions.dates import micros_to_date
 from appmarts.functions.events import DEVICE, TIME, has_device
 from appmarts.jobs import job
-from appmarts.settings import BOARD, SHOP_ZONE
-from appmarts.sources.inputs import read_input, read_inputs
-from appmarts.sources.tables import publish
+from appmarts.scratch import materialize, output_or_scratch
+from appmarts.settings import BOARD, RUN_DATE, SHOP_ZONE
+from appmarts.sources.inputs import read_input, shards_except
+from appmarts.sources.tables import Table, distinct_days, open_table
 
 WINDOW_DAYS = {"daily": 1, "weekly": 7, "monthly": 30}
 LONGEST_WINDOW = max(WINDOW_DAYS.values())
@@ -64,17 +66,35 @@ def rolling_devices(events: DataFrame, zone: str = BOARD.zone) -> DataFrame:
     )
 
 
-def summarize_days(events: DataFrame, app: str, zone: str) -> DataFrame:
-    """One row per local day, with its events and a sketch of its devices."""
-    return (
-        events.where(has_device())
-        .groupBy(F.lit(app).alias("app"), micros_to_date(TIME, zone).alias("local_date"))
+def update_summaries(table: Table, events: DataFrame, keys: list[Column], today: date) -> DataFrame:
+    """Merge new shards into a table with the ``events`` and a device ``sketch`` per key.
+
+    A shard before ``today`` is complete and is read only once. Later ones are read by every run:
+    their events are counted apart and anew, and a sketch is not changed by seeing a device again.
+    """
+    taken = table.notes.get("shards", [])
+    arrived = materialize(
+        shards_except(events, taken)
+        .where(has_device())
+        .groupBy("event_date", *keys)
         .agg(F.count("*").alias("events"), device_sketch())
     )
+    names, is_closed = arrived.columns[1:-2], F.col("event_date") < today
+    parts = arrived.withColumn("closed", F.when(is_closed, F.col("events")).otherwise(0))
+    if table.exists:
+        stored = table.read().withColumn("events", F.col("closed"))
+        parts = parts.unionByName(stored, allowMissingColumns=True)
+    merged = parts.groupBy(*names).agg(
+        *[F.sum(count).alias(count) for count in ("events", "closed")],
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    newly_closed = distinct_days(arrived.where(is_closed), "event_date")
+    table.replace(merged, shards=sorted(newly_closed.union(taken)))
+    return table.read().drop("closed")
 
 
 def estimate_rolling_devices(summaries: DataFrame) -> DataFrame:
-    """Approximate devices of the 1, 7 and 30 days that end on each day of ``summarize_days``."""
+    """Approximate devices of the 1, 7 and 30 days that end on each app's summarised days."""
 
     def within(days: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("sketch"))))
@@ -126,14 +146,22 @@ def active_devices_rolling(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def active_devices_approx(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Rolling active devices of both apps, estimated from one stored sketch per app and day."""
-    board, shop = read_inputs(spark, input_dir, "app_events", "shop_events")
-    summaries = summarize_days(board, "board", BOARD.zone).unionByName(
-        summarize_days(shop, "shop", SHOP_ZONE)
-    )
-    return estimate_rolling_devices(publish(summaries, output_dir, "daily_device_sketches"))
+    """Rolling active devices of both apps, estimated from one stored sketch per app and day.
+
+    A run reads only the shards that earlier runs have not seen complete.
+    """
+    output_dir = output_or_scratch(spark, output_dir)
+
+    def summaries(app: str, source: str, zone: str) -> DataFrame:
+        table = open_table(spark, output_dir, f"{app}_device_sketches")
+        day = micros_to_date(TIME, zone).alias("local_date")
+        stored = update_summaries(table, read_input(spark, input_dir, source), [day], run_date)
+        return stored.withColumn("app", F.lit(app))
+
+    board = summaries("board", "app_events", BOARD.zone)
+    return estimate_rolling_devices(board.union(summaries("shop", "shop_events", SHOP_ZONE)))
 
 
 @job

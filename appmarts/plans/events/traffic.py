@@ -9,8 +9,8 @@ from appmarts.functions.dates import micros_to_date
 from appmarts.functions.events import DEVICE, TIME
 from appmarts.jobs import job
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.inputs import read_input, shards_between
-from appmarts.sources.tables import publish
+from appmarts.sources.inputs import read_input, shards_between, shards_except
+from appmarts.sources.tables import open_table
 
 LAST_CLOSED_SHARD = RUN_DATE - timedelta(days=1)
 
@@ -52,10 +52,13 @@ def daily_events_scan(
 ) -> DataFrame:
     """Store the board's events by shard and show how late the rows of a range of shards arrived.
 
-    The lags tell how far back a nightly refresh has to reach.
+    The lags tell how far back a nightly refresh has to reach. Only shards of the range that are not
+    stored yet are read from the input, so the range should end with a shard that is complete.
     """
-    stored = publish(read_input(spark, input_dir, "app_events"), output_dir, "shards", "event_date")
-    return shard_lateness(shards_between(stored, first_shard, last_shard))
+    table = open_table(spark, output_dir, "shards", "event_date")
+    wanted = shards_between(read_input(spark, input_dir, "app_events"), first_shard, last_shard)
+    table.append(shards_except(wanted, table.days()))
+    return shard_lateness(shards_between(table.read(), first_shard, last_shard))
 
 
 @job

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.functions.dates import micros_to_date
-from appmarts.functions.events import DEVICE, TIME
+from appmarts.functions.events import DEVICE, TIME, param
 from appmarts.jobs import job
 from appmarts.operators.pairs import tiled_pairs
-from appmarts.plans.events.devices import SKETCH_BITS, device_sketch
+from appmarts.plans.events.devices import SKETCH_BITS, update_summaries
 from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.push.signals import is_push, tag_events
 from appmarts.scratch import materialize
 from appmarts.settings import BOARD, RUN_DATE, AppProfile
-from appmarts.sources.tables import publish
+from appmarts.sources.tables import open_table
 
 # Names of the levels of a cube over campaign and month, by its grouping id.
 REACH_LEVELS = ("campaign_month", "campaign", "month", "all")
@@ -23,15 +23,6 @@ REACH_LEVELS = ("campaign_month", "campaign", "month", "all")
 CAMPAIGNS_PER_TILE = 32
 
 
-def summarize_opens(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
-    """One row per day and campaign, with its opens and a sketch of their devices."""
-    return (
-        tag_events(events.where(is_push(app)), app)
-        .groupBy(micros_to_date(TIME, app.zone).alias("local_date"), "utm_campaign")
-        .agg(F.count("*").alias("opens"), device_sketch())
-    )
-
-
 def estimate_reach(summaries: DataFrame) -> DataFrame:
     """Opens and approximate devices by campaign and month, with all subtotals."""
     level = F.get(F.lit(list(REACH_LEVELS)), F.grouping_id().cast("int"))
@@ -40,7 +31,7 @@ def estimate_reach(summaries: DataFrame) -> DataFrame:
         .cube("utm_campaign", "month")
         .agg(
             level.alias("level"),
-            F.sum("opens").alias("opens"),
+            F.sum("events").alias("opens"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"),
         )
         .select("level", "utm_campaign", "month", "opens", "devices")
@@ -80,10 +71,14 @@ def push_reach_approx(
 ) -> DataFrame:
     """Distinct devices opening pushes by campaign and month, from stored daily sketches.
 
-    The mart's daily device counts cannot be added up to these, because devices come back.
+    The mart's daily device counts cannot be added up to these, because devices come back. A run
+    reads only the shards that earlier runs have not taken in.
     """
-    summaries = summarize_opens(read_board_events(spark, input_dir, run_date))
-    return estimate_reach(publish(summaries, output_dir, "daily_push_sketches"))
+    table = open_table(spark, output_dir, "push_device_sketches")
+    opens = read_board_events(spark, input_dir, run_date).where(is_push())
+    day = micros_to_date(TIME, BOARD.zone).alias("local_date")
+    keys = [day, param("utm_campaign").alias("utm_campaign")]
+    return estimate_reach(update_summaries(table, opens, keys, run_date))
 
 
 @job

@@ -1,44 +1,54 @@
 """Correcting the stored sales mart from the order change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from appmarts.functions.dates import SUNDAY, week_start
 from appmarts.jobs import job
-from appmarts.operators.joins import join_null_safe
+from appmarts.operators.joins import join_null_safe, rows_with_keys
 from appmarts.plans.orders.delivered import delivered
 from appmarts.plans.orders.replica import apply_changes, changed_ids
 from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
 from appmarts.scratch import materialize
 from appmarts.sources.inputs import read_input, read_inputs
-from appmarts.sources.tables import Table, open_table
+from appmarts.sources.tables import Table, distinct_days, open_table
 
-_RECEIPT = ("order_id", "user_id", "order_num")
+_RECEIPT = ("order_id", "user_id", "order_num", "date")
 
 
 def affected_orders(stored: DataFrame, orders: DataFrame, changed: DataFrame) -> DataFrame:
-    """The orders, with their users, whose mart rows can depend on the ``changed`` order ids.
+    """The old and new versions of the orders whose mart rows can depend on the ``changed`` ids.
 
-    A change moves the positions and repeat flags of all orders of its old and its new owner. An
-    order also shows the position of any other that shares its receipt number.
+    A change moves the positions and repeat flags of its old and its new owner's orders from its
+    own day on. An order also shows the position of any other that shares its receipt number.
     """
     current = materialize(delivered(orders).select(*_RECEIPT))
     versions = stored.select(*_RECEIPT).unionByName(current)
-    direct = materialize(versions.join(changed, "order_id", "left_semi").distinct())
-    owners = direct.select("user_id").distinct()
-    renumbered = direct.unionByName(join_null_safe(current, owners, ["user_id"], "left_semi"))
+    direct = materialize(rows_with_keys(versions, changed).distinct())
+    # Inside a struct, a null date compares as the earliest, which is how orders are numbered.
+    day = F.struct("date")
+    owners = direct.groupBy("user_id").agg(F.min(day).alias("since"))
+    later = join_null_safe(current, owners, ["user_id"]).where(day >= F.col("since")).drop("since")
+    renumbered = direct.unionByName(later)
     sharing = current.join(renumbered.select("order_num").distinct(), "order_num", "left_semi")
-    return renumbered.unionByName(sharing).select("order_id", "user_id").distinct()
+    return renumbered.unionByName(sharing).distinct()
 
 
 def refresh_sales(
     mart: Table, orders: DataFrame, changed: DataFrame, *dimensions: DataFrame
 ) -> None:
-    """Replace the rows that the ``changed`` order ids can affect, given the current ``orders``."""
+    """Recompute the rows that the ``changed`` ids can affect, and replace those that differ."""
     affected = materialize(affected_orders(mart.read(), orders, changed))
-    users = affected.select("user_id").distinct()
-    histories = materialize(join_null_safe(orders, users, ["user_id"], "left_semi"))
     ids = affected.select("order_id")
-    rows = sales_mart(histories, *dimensions).join(ids, "order_id", "left_semi")
-    mart.upsert(materialize(rows), keys=ids)
+    histories = materialize(rows_with_keys(orders, affected.select("user_id")))
+    new = materialize(rows_with_keys(sales_mart(histories, *dimensions), ids))
+
+    weeks = distinct_days(affected.withColumn("week", week_start("date", SUNDAY)), "week")
+    old = rows_with_keys(mart.read(weeks), ids)
+    both = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    balance = both.groupBy(*new.columns).agg(F.sum("sign").alias("surplus"))
+    differing = materialize(balance.where(F.col("surplus") != 0).select("order_id").distinct())
+    mart.upsert(rows_with_keys(new, differing), differing, weeks)
 
 
 @job

@@ -31,6 +31,11 @@ def shards_between(events: DataFrame, first: date, last: date) -> DataFrame:
     return events.where(F.col("event_date").between(first, last))
 
 
+def shards_except(events: DataFrame, taken: Iterable[str]) -> DataFrame:
+    """The rows of all shards but those ``taken`` in before, whose files are not opened."""
+    return events.where(~F.col("event_date").cast("string").isin(sorted(taken)))
+
+
 def check_inputs(spark: SparkSession, input_dir: str, names: Iterable[str]) -> None:
     """Raise ``SchemaMismatch``, naming every problem, unless the inputs are as declared.
 
