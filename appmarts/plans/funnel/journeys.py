@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from appmarts.functions.dates import HOUR, SECOND, weeks_between
 from appmarts.functions.events import DEVICE, TIME, has_device, is_event, param
 from appmarts.jobs import job
+from appmarts.operators.joins import join_null_safe
 from appmarts.operators.quantiles import medians
 from appmarts.operators.sessions import slot
-from appmarts.operators.windows import over_following, over_group
+from appmarts.operators.windows import over_following
 from appmarts.plans.funnel.weekly import ADD_EVENTS, funnel_week, is_showcase_view
-from appmarts.scratch import materialize
+from appmarts.scratch import materialize, store_pass
 from appmarts.settings import SESSION_GAP
 from appmarts.sources.inputs import read_input
 
@@ -20,8 +21,7 @@ FIRST_WEEK = 168 * HOUR
 def step_times(events: DataFrame, within: int = FIRST_WEEK) -> DataFrame:
     """Per device, the ``times`` at which it took each step in order; null from the first it missed.
 
-    Each pass fixes one step and keeps only the events that can still follow it, so all passes but
-    the first see just a part of each device's first week.
+    Each step is a minimum per device, which every task works out for its own rows first.
     """
     steps = [
         is_event("first_open"),
@@ -30,16 +30,18 @@ def step_times(events: DataFrame, within: int = FIRST_WEEK) -> DataFrame:
         is_event("purchase"),
     ]
     step = F.coalesce(*[F.when(taken, number) for number, taken in enumerate(steps, start=1)])
-    pending = events.select(DEVICE, step.alias("step"), TIME).dropna().distinct()
-    times = []
-    for number in range(1, len(steps) + 1):
-        times.append(f"time{number}")
-        earliest = (F.min, F.when(F.col("step") == number, F.col(TIME)))
-        is_start = (F.col("step") == 1) & (F.col(TIME) == F.col(times[0]))
-        in_time = F.col(TIME).between(F.col(times[-1]) + 1, F.col(times[0]) + within)
-        pending = over_group(materialize(pending), [DEVICE], {times[-1]: earliest}, spread_by=TIME)
-        pending = pending.where(is_start | ((F.col("step") > number) & in_time))
-    return pending.select(DEVICE, F.array(*times).alias("times"))
+    taken = store_pass(events.select(DEVICE, step.alias("step"), TIME).dropna())
+    starts = taken.where(F.col("step") == 1).groupBy(DEVICE)
+    reached = starts.agg(F.array(F.min(TIME)).alias("times"))
+    since_start = F.col(TIME) - F.get("times", 0)
+    in_time = (F.col(TIME) > F.element_at("times", -1)) & (since_start <= within)
+    for number in range(2, len(steps) + 1):
+        earliest = F.min(F.when(in_time, F.col(TIME))).alias("earliest")
+        found = join_null_safe(taken.where(F.col("step") == number), reached, [DEVICE])
+        reached = reached.join(found.groupBy(DEVICE).agg(earliest), DEVICE, "left").select(
+            DEVICE, F.array_append("times", F.col("earliest")).alias("times")
+        )
+    return reached
 
 
 def ordered_funnel(events: DataFrame, within: int = FIRST_WEEK) -> DataFrame:
