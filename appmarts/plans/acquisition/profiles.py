@@ -13,8 +13,8 @@ from appmarts.plans.rfm.snapshots import daily_snapshots
 from appmarts.plans.sales.catalog import product_dimension
 from appmarts.plans.sales.lines import order_lines
 from appmarts.settings import LAST_SNAPSHOT
+from appmarts.sources.exports import export
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.tables import publish
 
 
 def tastes(orders: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
@@ -64,4 +64,4 @@ def customer_profiles(
     orders, *catalog = read_inputs(spark, input_dir, "shop_orders", "products", "categories")
     sources = single_sources(users, forms, reports)
     profiles = build_profiles(users, orders, sources, product_dimension(*catalog), day)
-    return publish(profiles, output_dir, "customer_profiles", "type")
+    return export(profiles, output_dir, "customer_profiles", "type")

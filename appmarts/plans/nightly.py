@@ -9,41 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from appmarts.jobs import job
 from appmarts.plans.acquisition.attribution import attribute_users, read_evidence
+from appmarts.plans.acquisition.installs import REPORT_INPUTS
 from appmarts.plans.events.traffic import read_board_events
-from appmarts.plans.funnel.weekly import read_funnel_inputs, weekly_funnel
+from appmarts.plans.funnel.weekly import flag_orders, read_funnel_events, weekly_funnel
 from appmarts.plans.push.mart import chained_layout, unified_mart
-from appmarts.plans.rfm.snapshots import RFM_INPUTS, daily_snapshots
+from appmarts.plans.rfm.backfill import missing_days, write_days
+from appmarts.plans.rfm.snapshots import RFM_INPUTS, daily_snapshots, snapshot_table
 from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
 from appmarts.scratch import output_or_scratch
 from appmarts.settings import RUN_DATE, SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.files import Journal
-from appmarts.sources.inputs import check_inputs, read_inputs
+from appmarts.sources.inputs import check_inputs, read_input, read_inputs
 from appmarts.sources.literals import literal_rows
-from appmarts.sources.schemas import INPUT_SCHEMAS
 from appmarts.sources.tables import publish
 
 logger = logging.getLogger(__name__)
 
-INPUTS = [name for name in INPUT_SCHEMAS if name != "order_changes"]
+INPUTS = ("app_events", "shop_events", "shop_users", "promo_forms", *REPORT_INPUTS, *SALES_INPUTS)
 PARTITIONED_BY = {"rfm_snapshots": "execution_date", "sku_sales": "week"}
 MANIFEST = "mart string, run_date date, row_count bigint, attempt int"
 
 
 def plan_marts(
-    spark: SparkSession, input_dir: str, run_date: date, rfm_start: date, rfm_end: date
+    spark: SparkSession,
+    input_dir: str,
+    orders: DataFrame,
+    run_date: date,
+    rfm_days: tuple[date, date],
 ) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each mart, in the order of publishing."""
+    """How to build each mart from ``orders`` and the other inputs, in the order of publishing."""
     source = (spark, input_dir)
     return {
         "push_attribution_mart": lambda: chained_layout(
             unified_mart(read_board_events(*source, run_date))
         ),
         "user_attribution": lambda: attribute_users(*read_evidence(*source)),
-        "funnel_weekly": lambda: weekly_funnel(*read_funnel_inputs(*source, run_date)),
+        "funnel_weekly": lambda: weekly_funnel(
+            read_funnel_events(*source, run_date), flag_orders(orders)
+        ),
         "rfm_snapshots": lambda: daily_snapshots(
-            *read_inputs(*source, *RFM_INPUTS), rfm_start, rfm_end
+            read_input(*source, "shop_users"), orders, *rfm_days
         ),
-        "sku_sales": lambda: sales_mart(*read_inputs(*source, *SALES_INPUTS)),
+        "sku_sales": lambda: sales_mart(orders, *read_inputs(*source, *SALES_INPUTS[1:])),
     }
 
 
@@ -54,17 +61,28 @@ def publish_marts(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     rfm_start: date = SNAPSHOTS_START,
-    rfm_end: date = SNAPSHOTS_END,
+    rfm_end: date | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Check the inputs, publish the five marts for a run date, and return the run's manifest.
 
-    Starting again for the same date skips the marts that are already published. With
-    ``stop_after``, the attempt ends once that many marts are.
+    Four marts are replaced. The RFM history only gains the days before ``rfm_end``, by default the
+    run date, that it lacks. Starting again for the same date skips the marts that are already
+    published. With ``stop_after``, the attempt ends once that many marts are.
     """
     check_inputs(spark, input_dir, INPUTS)
     output_dir = output_or_scratch(spark, output_dir)
-    marts = plan_marts(spark, input_dir, run_date, rfm_start, rfm_end)
+    users, orders = read_inputs(spark, input_dir, *RFM_INPUTS)
+    rfm_days = (rfm_start, rfm_end or run_date)
+    marts = plan_marts(spark, input_dir, orders, run_date, rfm_days)
+
+    def store(name: str) -> DataFrame:
+        if name != "rfm_snapshots":
+            return publish(marts[name](), output_dir, name, PARTITIONED_BY.get(name))
+        history = snapshot_table(spark, output_dir)
+        write_days(history, users, orders, missing_days(history, *rfm_days), run_date)
+        return history.read()
+
     journal = Journal(spark, f"{output_dir}/manifests/{run_date}")
     manifest = journal.latest() or {"attempts": 0, "published": {}}
     published = manifest["published"]
@@ -74,7 +92,7 @@ def publish_marts(
         manifest["attempts"] += 1
         journal.add(manifest)
     for name in pending:
-        row_count = publish(marts[name](), output_dir, name, PARTITIONED_BY.get(name)).count()
+        row_count = store(name).count()
         published[name] = {"row_count": row_count, "attempt": manifest["attempts"]}
         journal.add(manifest)
         logger.info("published %s with %d rows", name, row_count)
@@ -89,6 +107,7 @@ def marts_nightly_run(
     input_dir: str,
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
+    rfm_end: date = SNAPSHOTS_END,
     stop_after: int = 2,
 ) -> DataFrame:
     """Publish the five marts in two attempts, the first of which stops early.
@@ -96,5 +115,5 @@ def marts_nightly_run(
     This rehearses the restart of ``publish_marts`` from nothing but its manifest.
     """
     output_dir = output_or_scratch(spark, output_dir)
-    publish_marts(spark, input_dir, output_dir, run_date, stop_after=stop_after)
-    return publish_marts(spark, input_dir, output_dir, run_date)
+    publish_marts(spark, input_dir, output_dir, run_date, rfm_end=rfm_end, stop_after=stop_after)
+    return publish_marts(spark, input_dir, output_dir, run_date, rfm_end=rfm_end)

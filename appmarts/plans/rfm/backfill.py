@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.functions.dates import days_from
@@ -27,12 +27,18 @@ DAYS_PER_COMMIT = 28
 _ONE_DAY = timedelta(days=1)
 
 
-def write_days(table: Table, users: DataFrame, orders: DataFrame, days: Sequence[date]) -> None:
+def write_days(
+    table: Table,
+    users: DataFrame,
+    orders: DataFrame,
+    days: Sequence[date],
+    run_date: date | None = None,
+) -> None:
     """Store the snapshots of ``days`` as a new run, replacing those days and no others.
 
-    The note ``written_by`` maps each stored day, even one without buyers, to its run. It is
-    committed with the day's rows, so a half-written day is never listed. A table with other
-    columns is refused.
+    The note ``written_by`` maps each stored day, even one without buyers, to its run, and
+    ``added_on`` to the ``run_date`` of a nightly one. Both are committed with the day's rows, so a
+    half-written day is never listed. A table with other columns is refused.
     """
     if not days:
         return
@@ -44,8 +50,13 @@ def write_days(table: Table, users: DataFrame, orders: DataFrame, days: Sequence
     run = max(written_by(table).values(), default=0) + 1
     for chunk in batched(sorted(days), DAYS_PER_COMMIT):
         rows = snapshots_of(clip_periods(periods, chunk[0], chunk[-1] + _ONE_DAY))
-        runs = written_by(table) | {str(day): run for day in chunk}
-        table.replace_days(rows.where(F.col("execution_date").isin(*chunk)), chunk, written_by=runs)
+        names = list(map(str, chunk))
+        table.replace_days(
+            rows.where(F.col("execution_date").isin(*chunk)),
+            chunk,
+            written_by=written_by(table) | dict.fromkeys(names, run),
+            added_on=added_on(table) | dict.fromkeys(names, run_date and str(run_date)),
+        )
 
 
 def written_by(table: Table) -> dict[str, int]:
@@ -53,9 +64,25 @@ def written_by(table: Table) -> dict[str, int]:
     return table.notes.get("written_by", {})
 
 
+def added_on(table: Table) -> dict[str, str | None]:
+    """The date of the nightly run that wrote each stored day; None for a backfill."""
+    return table.notes.get("added_on", {})
+
+
+def missing_days(table: Table, start: date, end: date) -> list[date]:
+    """The days from ``start`` to before ``end`` that nothing has stored yet."""
+    stored = table.days().union(written_by(table))
+    return [day for day in days_from(start, end) if str(day) not in stored]
+
+
+def note_of_day(note: dict) -> Column:
+    """What a note that goes by days says about each row's ``execution_date``."""
+    entries = F.create_map(*[F.lit(part) for entry in note.items() for part in entry])
+    return F.try_element_at(entries, F.col("execution_date").cast("string"))
+
+
 def summarize_table(table: Table) -> DataFrame:
     """Per stored day and segment: users, orders, spend and the run that wrote them."""
-    runs = F.create_map(*[F.lit(part) for entry in written_by(table).items() for part in entry])
     return (
         table.read()
         .groupBy("execution_date", "type")
@@ -64,7 +91,7 @@ def summarize_table(table: Table) -> DataFrame:
             F.sum("cnt_orders").alias("cnt_orders"),
             F.sum("total").alias("total"),
         )
-        .withColumn("written_by", F.try_element_at(runs, F.col("execution_date").cast("string")))
+        .withColumn("written_by", note_of_day(written_by(table)).cast("int"))
     )
 
 
@@ -84,7 +111,7 @@ def rfm_backfill(
     are left to the next run.
     """
     table = snapshot_table(spark, output_dir)
-    missing = [day for day in days_from(start, end) if redo or str(day) not in written_by(table)]
+    missing = days_from(start, end) if redo else missing_days(table, start, end)
     due = [day for day in missing if stop_after is None or day <= stop_after]
     write_days(table, *read_inputs(spark, input_dir, *RFM_INPUTS), due)
     return summarize_table(table)

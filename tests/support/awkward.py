@@ -69,6 +69,7 @@ BOARD_PARAMS = {
     "utm_campaign": ["a", "a", "A", "", "start", "я"],
     "message_source": ["advert", "advert", "chat"],
 }
+AD_IDS = ["sofa", "sofa", "Sofa", "", None]
 PAUSES = [
     *[timedelta(0), MICROSECOND, timedelta(seconds=20), timedelta(minutes=5)] * 3,
     *[timedelta(minutes=minutes) for minutes in (30, 31, 60, 24 * 60)],
@@ -137,6 +138,8 @@ def _board_events(random: Random) -> list[dict]:
                 "platform": _mostly(random, "IOS", "ANDROID", "ANDROID", "android", None),
                 "app_info": _mostly(random, build, None, {"version": "1", "id": "other"}),
             }
+            if columns["event_params"]:
+                columns["event_params"].append(entry("ad_id", AD_IDS[len(rows) % len(AD_IDS)]))
             name = _mostly(random, random.choice(BOARD_EVENTS), "new_advert_success")
             rows.append(event(name, time, device, **columns))
     burst = [datetime(2022, 1, 5, 23, 55) + timedelta(seconds=20 * step) for step in range(40)]

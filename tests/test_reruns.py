@@ -3,27 +3,35 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from appmarts.jobs import all_jobs
 from appmarts.plans.acquisition.installs import first_install
 from appmarts.plans.acquisition.profiles import customer_profiles
 from appmarts.plans.acquisition.upsert import user_attribution_upsert
+from appmarts.plans.dashboards import export_marts
 from appmarts.plans.nightly import marts_nightly_run, publish_marts
 from appmarts.plans.orders.replica import orders_replica_merge
+from appmarts.plans.privacy import PurgeIncomplete, personal_data_purge
 from appmarts.plans.push.refresh import push_mart_daily_refresh
 from appmarts.plans.quality.links import source_reference_audit
 from appmarts.plans.quality.order_lines import order_lines_quarantine
-from appmarts.plans.rfm.backfill import rfm_backfill
+from appmarts.plans.rfm.backfill import rfm_backfill, written_by
+from appmarts.plans.rfm.growth import rfm_add_days
 from appmarts.plans.rfm.restate import rfm_snapshots_restate
 from appmarts.plans.sales.refresh import sku_sales_refresh
+from appmarts.sources import files
+from appmarts.sources.inputs import read_input
 from appmarts.sources.schemas import SchemaMismatch
 from appmarts.sources.tables import open_table
 from tests.support.compare import assert_same_rows, stated, tuples
-from tests.support.failures import stop_before_commit
+from tests.support.failures import stop_before_commit, unreadable
 from tests.support.rows import (
     at,
     change,
     event,
+    form,
     install,
     line,
     order,
@@ -78,6 +86,45 @@ def test_a_backfill_restart_writes_only_the_days_that_never_committed(spark, inp
     assert open_table(spark, output_dir, "rfm_snapshots").folders()[:1] == first_day
 
 
+def test_the_nightly_run_only_adds_to_the_rfm_history(spark, inputs, output_dir):
+    folder = inputs(shop_users=[user()], shop_orders=[order("o1")])
+    rfm_backfill(spark, folder, output_dir, **THREE_DAYS)
+    publish_marts(spark, folder, output_dir, date(2021, 12, 6), rfm_start=date(2021, 12, 3))
+    history = open_table(spark, output_dir, "rfm_snapshots")
+    assert list(written_by(history).values()) == [1, 1, 1, 2, 2]
+    assert history.read().count() == 5
+
+
+def test_a_night_catches_up_and_leaves_stored_days_as_reported(spark, inputs, output_dir):
+    raised = change(1, order("o1", total=70.0), time=at(days=2))
+    folder = inputs(shop_users=[user()], shop_orders=[order("o1")], order_changes=[raised])
+
+    def night(day):
+        history = rfm_add_days(spark, folder, output_dir, date(2021, 12, day), date(2021, 12, 1))
+        return [(total, added.day) for total, added in tuples(history, "total", "added_on")]
+
+    assert night(3) == [(10, 3), (10, 3)]
+    with stop_before_commit("rfm_snapshots"):
+        night(4)
+    assert night(5) == night(3) == [(10, 3), (10, 3), (70, 5), (70, 5)]
+
+
+@pytest.mark.parametrize("name", ["daily_events_scan", "active_devices_approx", "push_reach_approx"])
+def test_a_second_run_opens_only_new_shards(spark, inputs, tmp_path, output_dir, name):
+    def land(*events):
+        for table in ("app_events", "shop_events"):
+            rows = read_input(spark, inputs(app_events=list(events)), "app_events")
+            rows.write.mode("append").partitionBy("event_date").parquet(f"{folder}/{table}.parquet")
+
+    job, folder, today = all_jobs()[name], str(tmp_path / "input"), date(2022, 1, 10)
+    land(push(), push(event_date=today))
+    job(spark, folder, output_dir)
+    land(push(device="d2", event_date=date(2021, 12, 5)), push(device="d3", event_date=today))
+    expected = job(spark, folder).toArrow()
+    with unreadable(list(Path(folder).glob("*/event_date=2021-12-01"))):
+        assert_same_rows(job(spark, folder, output_dir), expected)
+
+
 def test_a_backfill_refuses_a_table_with_other_columns(spark, inputs, output_dir):
     other = spark.sql("SELECT DATE '2021-12-01' AS execution_date, 1 AS visitors")
     open_table(spark, output_dir, "rfm_snapshots", "execution_date").replace(other)
@@ -144,10 +191,18 @@ def test_the_sales_refresh_reaches_shared_receipts_and_nothing_else(spark, input
     folder = inputs(shop_orders=orders, order_changes=[change(1, orders[0], deleted=True)])
     expected = stated(folder, "sku_sales_refresh")
     assert_same_rows(sku_sales_refresh(spark, folder, output_dir), expected)
-    assert max(open_table(spark, output_dir, "sku_sales").last_changed_days()) == date(2021, 12, 12)
+    assert max(open_table(spark, output_dir, "sku_sales").last_changed_days()) == "2021-12-12"
     assert_same_rows(sku_sales_refresh(spark, folder, output_dir), expected)
 
 
+def test_a_new_order_leaves_its_users_older_weeks_alone(spark, inputs, output_dir):
+    orders = [order(f"o{week}", time=at(weeks=week)) for week in range(4)]
+    changes = [change(1, orders.pop()), change(2, orders[0] | {"total": 99.0})]
+    folder = inputs(shop_orders=orders, order_changes=changes)
+    assert_same_rows(sku_sales_refresh(spark, folder, output_dir), stated(folder, "sku_sales_refresh"))
+    assert open_table(spark, output_dir, "sku_sales").last_changed_days() == {"2021-12-19"}
+
+
 def test_repeating_the_attribution_upsert_changes_nothing(spark, inputs, output_dir):
     later = datetime(2021, 12, 19)
     folder = inputs(
@@ -167,8 +222,54 @@ def test_a_rerun_replaces_the_profile_export(spark, inputs, output_dir):
     for total in (10.0, None):
         folder = inputs(shop_users=[user()], shop_orders=[order("o1", total=total)])
         customer_profiles(spark, folder, output_dir)
-    folders = open_table(spark, output_dir, "customer_profiles").folders()
-    assert [Path(folder).name for folder in folders] == ["type=error"]
+    exported = spark.read.parquet(f"{output_dir}/customer_profiles")
+    assert tuples(exported, "user_id", "type") == [("u1", "error")]
+    assert [path.parent.name for path in Path(output_dir).rglob("*.parquet")] == ["type=error"]
+
+
+def test_another_engine_reads_the_exported_marts_with_the_changes_applied(spark, inputs, output_dir):
+    moved = change(1, order("o1", time=at(days=16)))
+    folder = inputs(shop_users=[user()], shop_orders=[order("o1")], order_changes=[moved])
+    assert tuples(export_marts(spark, folder, output_dir)) == [
+        ("rfm_snapshots", date(2021, 12, 17), 1),
+        ("rfm_snapshots", date(2021, 12, 18), 1),
+        ("sku_sales", date(2021, 12, 12), 1),
+        ("user_attribution", None, 1),
+    ]
+    assert tuples(pq.read_table(f"{output_dir}/sku_sales"), "order_id", "week") == [("o1", "2021-12-12")]
+    assert "local_date" in pq.read_table(f"{output_dir}/push_attribution_mart").column_names
+
+
+def test_a_stopped_purge_is_finished_and_leaves_no_file_behind(spark, inputs, output_dir, monkeypatch):
+    # The first day on which an account or an order counts as recent.
+    old, recent = datetime(2021, 10, 11, 23, 59), datetime(2021, 10, 12)
+    phones = {"gone": "+971500000001", "shared": "0500000002", "buyer": "500000002"}
+    folder = inputs(
+        shop_users=[*(user(name, old, phone) for name, phone in phones.items()), user("new", recent)],
+        shop_orders=[order("o1", "gone", old), order("o2", "buyer", recent, state="failed")],
+        promo_forms=[form("0500000001"), form("0500000001"), form("500000002"), form(None)],
+    )
+    with stop_before_commit("rfm_snapshots"):
+        personal_data_purge(spark, folder, output_dir)
+    report = personal_data_purge(spark, folder, output_dir)
+    assert tuples(report.where("erased > 0")) == [
+        ("promo_forms", "contact", 4, 1, 2),
+        ("rfm_snapshots", "email", 49, 0, 49),
+        ("rfm_snapshots", "phone", 49, 0, 49),
+        ("shop_users", "email", 4, 2, 2),
+        ("shop_users", "phone", 4, 1, 2),
+        ("user_attribution", "phone", 4, 1, 2),
+    ]
+    contents = str([pq.ParquetFile(p).read().to_pylist() for p in Path(output_dir).rglob("*.parquet")])
+    assert "500000001" not in contents and "gone@" not in contents and "buyer@" in contents
+
+    finished = files_under(output_dir)
+    monkeypatch.setattr(files, "_RUN", "another")
+    assert_same_rows(personal_data_purge(spark, folder, output_dir), report)
+    assert files_under(output_dir) == finished
+    with pytest.raises(PurgeIncomplete, match="shop_users"):
+        personal_data_purge(spark, folder, output_dir, dormant_days=1)
+    assert finished.keys() <= files_under(output_dir).keys()
 
 
 def test_rejected_rows_are_stored_beside_the_results(spark, inputs, output_dir):
