@@ -1,8 +1,11 @@
 """Every job with an exact result gives the rows of its plain SQL statement."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from appmarts.jobs import all_jobs
 from appmarts.plain_sql import statement_names
@@ -25,17 +28,35 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPytho
 
 @pytest.fixture(scope="module")
 def awkward_runs(request, spark, awkward_dir):
-    """The rows and plan of each selected job. Tiny jobs mostly wait, so several run at once."""
+    """The rows of each selected job, and the plans of its result and of all that it writes.
+
+    Tiny jobs mostly wait, so several run at once.
+    """
+    current, frame = threading.local(), type(spark.range(0))
+
+    def recording(owner, method, rows_of):
+        original = getattr(owner, method)
+
+        def record(self, *args, **options):
+            getattr(current, "plans", []).append(plan_of(rows_of(self)))
+            return original(self, *args, **options)
+
+        return patch.object(owner, method, record)
 
     def run(name):
+        current.plans = []
         result = JOBS[name](spark, awkward_dir)
-        return result.toArrow(), plan_of(result)
+        return result.toArrow(), "".join([*current.plans, plan_of(result)])
 
     selected = [item for item in request.session.items if "awkward_runs" in item.fixturenames]
     names = [item.callspec.params["name"] for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with (
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(frame, "checkpoint", lambda rows: rows),
+    ):
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -43,6 +64,7 @@ def test_on_awkward_rows(awkward_dir, awkward_runs, name):
     rows, plan = awkward_runs[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, stated(awkward_dir, name))
+    assert "Exchange" in plan or name not in MARTS
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 
