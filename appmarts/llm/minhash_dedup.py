@@ -124,7 +124,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _member_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     wanted = nodes.select("node", "digest").join(members.select("node").distinct(), "node")
-    found = join_null_safe(docs.select(text_digest(), "text"), broadcast_if_small(wanted), ["digest"])
+    keyed = docs.select(text_digest(), "text")
+    found = join_null_safe(keyed, broadcast_if_small(wanted), ["digest"])
     return found.select("node", "text").dropDuplicates(["node"])
 
 
@@ -164,7 +165,8 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
                 ours = ShingleSets(batch["text"][rows], similarity.shingle_words)
                 theirs = ShingleSets(batch["other"][rows], similarity.shingle_words)
                 both = (np.intersect1d(ours[i], theirs[i], True) for i in range(len(ours.sizes)))
-                linked = similarity.holds(np.fromiter(map(len, both), int), ours.sizes, theirs.sizes)
+                shared = np.fromiter(map(len, both), int)
+                linked = similarity.holds(shared, ours.sizes, theirs.sizes)
                 yield batch.select(["node", "target"])[rows].filter(linked)
 
     pivot = F.min(F.struct("n_private", "node", "n_shingles")).alias("pivot")
@@ -175,7 +177,8 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
         .select("node", F.col("pivot.node").alias("target"))
         .distinct()
     )
-    with_texts = join_null_safe(pairs.join(texts, "node"), texts.toDF("target", "other"), ["target"])
+    pivot_texts = texts.toDF("target", "other")
+    with_texts = join_null_safe(pairs.join(texts, "node"), pivot_texts, ["target"])
     return with_texts.mapInArrow(confirm, "node long, target long")
 
 
@@ -221,4 +224,5 @@ def _tiles(placed: DataFrame) -> DataFrame:
         block.alias("block"),
         F.explode(F.sequence(F.lit(0), n_met - 1)).alias("met"),
     )
-    return meetings.withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+    tile = {"low": F.least("block", "met"), "high": F.greatest("block", "met")}
+    return meetings.withColumns(tile)

@@ -90,7 +90,8 @@ def _frequent_combinations(examples: DataFrame, needed: int, max_tokens: int) ->
     ).where(F.col("verdict").isNotNull() & F.size("rule_tokens").between(1, max_tokens))
     members = combinations.withColumn("token", F.explode("rule_tokens"))
     rarest = F.min(F.struct("count", "token"))["token"].alias("token")
-    return join_null_safe(members, frequent, ["token"]).groupBy("rule_tokens", "verdict").agg(rarest)
+    counted = join_null_safe(members, frequent, ["token"])
+    return counted.groupBy("rule_tokens", "verdict").agg(rarest)
 
 
 def _bounded_baskets(examples: DataFrame, max_tokens: int) -> DataFrame:
