@@ -9,17 +9,19 @@ is exact. The number of shards grows with the corpus and their size does not.
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.llm.arrays import places, run_starts
 from appmarts.llm.corpus import read_table, text_or_empty
-from appmarts.llm.suffix_arrays import SPAN, IndexFamily, Layout, string_hashes
+from appmarts.llm.suffix_arrays import SPAN, IndexFamily, Layout, spans_of, string_hashes
 from appmarts.llm.text_batches import byte_lengths, chunk_slices, joined_bytes
 from appmarts.operators.joins import join_null_safe
 from appmarts.scratch import store_pass
@@ -62,10 +64,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, passes: int = 3) -> Dat
         slices = _array_slices(indexed, layout, hot_keys, (turn, passes), n_shards)
         with _shuffle_files_freed(docs.sparkSession):
             found.append(store_pass(_repeated_spans(slices, layout, n_shards)))
-    spans = found.pop()
-    for more in found:
-        spans = spans.union(more)
 
+    spans = reduce(DataFrame.union, found)
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     by_text = spans.groupBy("doc_id", "version").agg(F.collect_set(packed).alias("spans"))
     data = F.col("text").cast("binary")
@@ -110,6 +110,12 @@ class _Batch:
         ids, versions = (self.rows[name].to_numpy() for name in ("doc_id", "version"))
         return self.layout.entries(self.data, self.offsets, stretches, ids, versions)
 
+    def single_windows(self, stretches: np.ndarray) -> np.ndarray:
+        """One entry for every window of these stretches."""
+        owners, index = places(stretches[2] - stretches[1] + 1)
+        text, first, _, anchor = stretches[:, owners]
+        return self.entries(np.stack([text, first + index, first + index, anchor]))
+
 
 def _hot_keys(indexed: DataFrame, layout: Layout) -> np.ndarray:
     """The hashes of keys that might overfill a shard, such as those at the end of boilerplate."""
@@ -131,37 +137,39 @@ def _array_slices(
     """The suffix array of each batch, as one compressed row per shard.
 
     Entries under a hot key are split into single windows, which go to shards by all their bytes.
-    The ``spans`` of repeats within a batch travel along, in place of their entries.
+    Of repeats within a batch only the spans are sent, but to the same shard. A shard's result thus
+    does not depend on the batches, which may differ when a lost task is run again.
     """
     turn, passes = share
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(entries: np.ndarray, routed_by: int, first_id: int) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in _Batch.split(batches, layout):
-            ours = np.flatnonzero(batch.keys % passes == turn)
-            is_hot = np.isin(batch.keys[ours], hot_keys)
-            whole, hot = batch.stretches[:, ours[~is_hot]], batch.stretches[:, ours[is_hot]]
-            owners, index = places(hot[2] - hot[1] + 1)
-            windows = hot[:, owners]
-            windows[1] = windows[2] = windows[1] + index
-
-            for stretches, routed_by in (whole, layout.key_length), (windows, layout.content_length):
-                array, spans = layout.suffix_array(batch.entries(stretches))
-                if not len(array):
-                    continue
-                shards = ((_leading_hashes(array, routed_by) >> 32) % n_shards).astype(np.int32)
+        array, repeats = layout.suffix_array(entries)
+        for part, payload in (array, array), (repeats, spans_of(repeats)):
+            if len(part):
+                shards = ((_leading_hashes(part, routed_by) >> 32) % n_shards).astype(np.int32)
                 order = np.argsort(shards, kind="stable")
                 firsts = np.flatnonzero(run_starts(shards[order]))
+                pieces = np.split(payload.take(order), firsts[1:])
                 yield pa.record_batch(
                     {
                         "shard": shards[order[firsts]],
-                        "first_id": np.full(len(firsts), batch.rows["doc_id"].to_numpy().min()),
-                        "entries": [pack(x.tobytes()) for x in np.split(array.take(order), firsts[1:])],
-                        "spans": [pack(x.tobytes()) for x in np.array_split(spans, len(firsts))],
+                        "first_id": np.full(len(firsts), first_id),
+                        "is_array": np.full(len(firsts), part is array),
+                        "packed": [pack(piece.tobytes()) for piece in pieces],
                     }
                 )
 
-    return indexed.mapInArrow(build, "shard int, first_id long, entries binary, spans binary")
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _Batch.split(batches, layout):
+            first_id = batch.rows["doc_id"].to_numpy().min()
+            ours = np.flatnonzero(batch.keys % passes == turn)
+            is_hot = np.isin(batch.keys[ours], hot_keys)
+            usual, hot = batch.stretches[:, ours[~is_hot]], batch.stretches[:, ours[is_hot]]
+            yield from slices(batch.entries(usual), layout.key_length, first_id)
+            yield from slices(batch.single_windows(hot), layout.content_length, first_id)
+
+    return indexed.mapInArrow(build, "shard int, first_id long, is_array boolean, packed binary")
 
 
 def _repeated_spans(slices: DataFrame, layout: Layout, n_shards: int) -> DataFrame:
@@ -171,15 +179,17 @@ def _repeated_spans(slices: DataFrame, layout: Layout, n_shards: int) -> DataFra
         unpack = zstandard.ZstdDecompressor().decompress
         family, waiting, n_waiting = IndexFamily(layout), [], 0
         for batch in batches:
-            yield np.frombuffer(b"".join(map(unpack, batch["spans"].to_pylist())), SPAN)
-            for row, packed in enumerate(batch["entries"], 1):
+            arrays = batch["packed"].filter(batch["is_array"])
+            spans = batch["packed"].filter(pc.invert(batch["is_array"]))
+            yield np.frombuffer(b"".join(map(unpack, spans.to_pylist())), SPAN)
+            for number, packed in enumerate(arrays, 1):
                 waiting.append(np.frombuffer(unpack(packed.as_py()), layout.entry))
                 n_waiting += len(waiting[-1])
-                if n_waiting >= LEVEL_ENTRIES or row == len(batch):
-                    array, spans = layout.suffix_array(*waiting)
-                    yield np.concatenate([spans, *family.add(array)])
+                if n_waiting >= LEVEL_ENTRIES or number == len(arrays):
+                    array, repeats = layout.suffix_array(*waiting)
+                    yield np.concatenate(list(map(spans_of, [repeats, *family.add(array)])))
                     waiting, n_waiting = [], 0
-        yield from family.finish()
+        yield from map(spans_of, family.finish())
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in spans_of_shard(batches):
@@ -219,7 +229,7 @@ def _cut(data: Column, packed_spans: Column) -> Column:
 
 @contextmanager
 def _shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -108,7 +108,7 @@ class Layout:
     def suffix_array(self, *parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sort entries, or merge sorted ones, and take out those that an earlier document has too.
 
-        Returns the array and the spans of what was taken out.
+        Returns the array and the entries that were taken out.
         """
         strings = np.concatenate([_prefixes(part) for part in parts])
         kind = "stable" if len(parts) > 1 else "quicksort"
@@ -116,7 +116,7 @@ class Layout:
         entries = strings.view(self.entry)
         repeats = _not_earliest(_prefixes(entries, self.content_length), entries["doc"])
         distinct = run_starts(strings)
-        return entries.compress(distinct & ~repeats), _spans(entries.compress(distinct & repeats))
+        return entries.compress(distinct & ~repeats), entries.compress(distinct & repeats)
 
 
 class IndexFamily:
@@ -132,33 +132,34 @@ class IndexFamily:
         self.levels: list[np.ndarray] = []
 
     def add(self, array: np.ndarray) -> Iterator[np.ndarray]:
-        """Take in a batch's suffix array, and yield the spans of the repeats that this shows."""
+        """Take in a batch's suffix array, and yield the entries that turn out to be repeats."""
         width = self.layout.content_length
         for level in self.levels:
             # Both are sorted, so the search runs through the level once, from front to back.
             before = level.take(np.searchsorted(_prefixes(level), _prefixes(array)) - 1)
             known = _prefixes(before, width) == _prefixes(array, width)
             known &= before["doc"] < array["doc"]
-            yield _spans(array.compress(known))
+            yield array.compress(known)
             array = array.compress(~known)
         while self.levels and len(self.levels[-1]).bit_length() <= len(array).bit_length():
-            array, spans = self.layout.suffix_array(self.levels.pop(), array)
-            yield spans
+            array, repeats = self.layout.suffix_array(self.levels.pop(), array)
+            yield repeats
         if len(array):
             self.levels.append(array)
 
     def finish(self) -> Iterator[np.ndarray]:
-        """Merge all levels, and yield the spans of the remaining repeats."""
+        """Merge all levels, and yield the remaining repeats."""
         if self.levels:
-            array, spans = self.layout.suffix_array(*self.levels)
+            array, repeats = self.layout.suffix_array(*self.levels)
             self.levels = [array]
-            yield spans
+            yield repeats
             yield self._partial_repeats(array)
 
     def _partial_repeats(self, array: np.ndarray) -> np.ndarray:
         """Where entries share their key but not all their bytes, compare them window by window.
 
-        That happens at the two ends of a repeated passage.
+        That happens at the two ends of a repeated passage. Such an entry is returned with its
+        lengths cut down to the windows that repeat.
         """
         length, reach = self.layout.length, self.layout.reach
         starts = run_starts(_prefixes(array, self.layout.key_length))
@@ -179,7 +180,17 @@ class IndexFamily:
             found[0, repeats] = back
             found[1, repeats] = np.maximum(found[1, repeats], length - back)
         entries["n_before"], entries["n_suffix"] = found
-        return _spans(entries.compress(found[1] > 0))
+        return entries.compress(found[1] > 0)
+
+
+def spans_of(entries: np.ndarray) -> np.ndarray:
+    """Where in its document each entry's bytes lie."""
+    spans = np.empty(len(entries), SPAN)
+    spans["doc_id"] = (entries["doc"] ^ _SIGN).view(np.int64)
+    spans["version"] = entries["version"]
+    spans["start"] = entries["anchor"] - entries["n_before"]
+    spans["end"] = entries["anchor"] + entries["n_suffix"]
+    return spans
 
 
 def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -200,12 +211,3 @@ def _not_earliest(ordered: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the sorted strings also occur in a document with a smaller id."""
     starts = run_starts(ordered)
     return docs > np.minimum.reduceat(docs, np.flatnonzero(starts))[np.cumsum(starts) - 1]
-
-
-def _spans(entries: np.ndarray) -> np.ndarray:
-    spans = np.empty(len(entries), SPAN)
-    spans["doc_id"] = (entries["doc"] ^ _SIGN).view(np.int64)
-    spans["version"] = entries["version"]
-    spans["start"] = entries["anchor"] - entries["n_before"]
-    spans["end"] = entries["anchor"] + entries["n_suffix"]
-    return spans

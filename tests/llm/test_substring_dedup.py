@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from appmarts.llm import substring_dedup
 from appmarts.llm.arrays import offsets_of
 from appmarts.llm.substring_dedup import remove_repeats, repeated_passages
-from appmarts.llm.suffix_arrays import IndexFamily, Layout
+from appmarts.llm.suffix_arrays import IndexFamily, Layout, spans_of
 from tests.llm.support import ODD_TEXTS, documents, edited, fetched, in_order, prose, sample_rows
 
 
@@ -72,9 +72,10 @@ def test_a_family_finds_every_repeat_in_any_order_of_batches(pieces, length, rng
     family, spans = IndexFamily(layout), []
     for first in range(0, len(docs), 2):
         array, within = array_of(layout, docs[first : first + 2])
-        spans += [within, *family.add(array)]
+        spans += map(spans_of, [within, *family.add(array)])
+    spans += map(spans_of, family.finish())
     flags = [bytearray(len(text)) for text in texts]
-    for doc_id, _, start, end in np.concatenate([*spans, *family.finish()]).tolist():
+    for doc_id, _, start, end in np.concatenate(spans).tolist():
         flags[doc_id][start:end] = b"\x01" * (end - start)
     assert flags == list(removed_bytes(list(enumerate(texts)), length))
 
