@@ -4,18 +4,18 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from appmarts.jobs import Job, all_jobs
 from appmarts.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job in the catalogue."""
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the jobs."""
     parser = argparse.ArgumentParser(prog="appmarts", description="Run one job of the library.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in jobs.items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=function)
@@ -27,9 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the named one of ``jobs``, by default the catalogue, and save or print its result."""
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     function, master, save, show = map(options.pop, ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("appmarts").setLevel(logging.INFO)
