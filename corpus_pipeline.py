@@ -8,6 +8,7 @@ stage turns an empty table into an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from appmarts.cli import main
 from appmarts.llm.bpe import load_vocabulary, round_trip
 from appmarts.llm.corpus import read_table
 from appmarts.llm.decontamination import drop_contaminated
@@ -81,3 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in preparing:
         docs = store_pass(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
