@@ -64,10 +64,9 @@ def fit_mean(
     weight: Column | float = 1.0,
 ) -> Column:
     """The expected label as an expression of the features. An intercept is a constant term."""
-    features = F.array(*[term.feature.cast("double") for term in terms]).alias("x")
-    training = materialize(
-        examples.select(features, label.cast("double").alias("y"), F.lit(weight).alias("weight"))
-    )
+    features = [term.feature.cast("double") for term in terms]
+    columns = examples.select(F.array(*features), label.cast("double"), F.lit(weight))
+    training = materialize(columns.toDF("x", "y", "weight"))
     prior = np.array([term.prior for term in terms], float)
     precision = np.array([term.spread**-2 for term in terms])
 
@@ -85,8 +84,7 @@ def fit_mean(
             break
     else:
         logger.warning("the fit has not settled after %d steps", MAX_STEPS)
-    slopes = (best - step).tolist()
-    return family.mean(sum(b * t.feature.cast("double") for b, t in zip(slopes, terms, strict=True)))
+    return family.mean(_score(features, best - step))
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
@@ -95,12 +93,16 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     return fit_mean(examples, terms, F.col(outcome), BINOMIAL)
 
 
+def _score(features: Sequence[Column], slopes: np.ndarray) -> Column:
+    return sum(x * slope for x, slope in zip(features, slopes.tolist(), strict=True))
+
+
 def _derivatives(
     training: DataFrame, slopes: np.ndarray, family: Family
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log likelihood of the examples, its gradient and its Hessian."""
     size, score, weight = len(slopes), F.col("score"), F.col("weight")
-    scored = training.withColumn("score", sum(F.col("x")[i] * b for i, b in enumerate(slopes.tolist())))
+    scored = training.withColumn("score", _score([F.col("x")[i] for i in range(size)], slopes))
     parts = scored.select(
         "x",
         (weight * (family.log_partition(score) - F.col("y") * score)).alias("loss"),

@@ -75,7 +75,7 @@ def rank_by_buyers(bought: DataFrame) -> DataFrame:
 
 
 def related_products(sold: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-    """By how much ``product_id`` in a basket raises the chance of ``related``, under any setting."""
+    """By how much ``product_id`` in a basket raises the chance of ``related``, where it counts."""
     baskets, total = distinct_baskets(sold)
     by_chance = F.col("baskets_a") / max(total, 1) * F.col("baskets_b")
     excess = F.col("baskets") - by_chance
@@ -150,13 +150,14 @@ def best_offers(scored: DataFrame, places: int) -> DataFrame:
 def choose_setting(
     history: DataFrame, split: date, settings: Sequence[Setting], places: int, buyers: int
 ) -> Setting:
-    """The setting that, fitted through ``split``, best foresees what up to ``buyers`` then bought."""
+    """The setting that, fitted through ``split``, best foresees what some ``buyers`` bought."""
     earlier = history.where(F.col("date") <= split)
     bought = materialize(bought_products(earlier))
     later = materialize(bought_products(history.where(F.col("date") > split)))
     returning = later.select("user_id").intersect(bought.select("user_id"))
     sampled = rows_with_keys(bought, returning.orderBy(F.xxhash64("user_id")).limit(buyers))
-    ranking, relations = broadcast_if_small(rank_by_buyers(bought)), related_products(earlier, settings)
+    ranking = broadcast_if_small(rank_by_buyers(bought))
+    relations = related_products(earlier, settings)
     scored = materialize(score_unbought(sampled, ranking, relations, settings, places))
 
     # A product bought later is a hit if fewer than ``places`` others come before it.
@@ -190,7 +191,8 @@ def recommend(
     split = cutoff - timedelta(days=TUNING_DAYS)
     chosen = [choose_setting(history, split, settings, places, tuning_buyers)]
     bought = materialize(bought_products(history))
-    ranking, relations = broadcast_if_small(rank_by_buyers(bought)), related_products(history, chosen)
+    ranking = broadcast_if_small(rank_by_buyers(bought))
+    relations = related_products(history, chosen)
     by_model, by_popularity = (
         best_offers(score_unbought(bought, ranking, known, chosen, places), places)
         for known in (relations, relations.limit(0))

@@ -24,6 +24,8 @@ TOLERANCE = 1e-14
 REMEMBERED_STEPS = 40
 MAX_STEPS = 10_000
 
+_VISITS = "state string, from_start double, from_itself double, win double"
+
 # Tasks carry this module's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,15 +44,21 @@ def expected_visits(chances: DataFrame, start: str, goal: str) -> DataFrame:
         states = moves.filter(moves["is_own"])["origin"].unique()
         own = np.array([chain.number[state] for state in states.to_pylist()], int)
         visits = chain.visits_to([*own, chain.number[goal]])
-        columns = [visits[chain.number[start], :-1], visits[own, np.arange(len(own))], visits[own, -1]]
-        return pa.table([states, *columns], ["state", "from_start", "from_itself", "win"])
+        return pa.table(
+            {
+                "state": states,
+                "from_start": visits[chain.number[start], :-1],
+                "from_itself": visits[own, np.arange(len(own))],
+                "win": visits[own, -1],
+            }
+        )
 
     return (
         chances.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("is_own", F.pmod(F.xxhash64("origin"), F.lit(n_blocks)) == F.col("block"))
         .repartition(n_blocks, "block")
         .groupBy("block")
-        .applyInArrow(solve_block, "state string, from_start double, from_itself double, win double")
+        .applyInArrow(solve_block, _VISITS)
     )
 
 

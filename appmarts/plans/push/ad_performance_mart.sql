@@ -10,7 +10,8 @@ WITH with_ads AS (
     SELECT
         *,
         utm_medium AS ad_id,
-        min(event_timestamp) FILTER (is_push) OVER (PARTITION BY session_id) < event_timestamp AS pushed
+        min(event_timestamp) FILTER (is_push) OVER (PARTITION BY session_id)
+            < event_timestamp AS pushed
     FROM {{session_events}}
 ), days AS (
     SELECT

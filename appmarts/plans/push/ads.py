@@ -70,6 +70,6 @@ def ad_performance(events: DataFrame, app: AppProfile = BOARD) -> DataFrame:
 def ad_performance_mart(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store every ad's daily views and seller contacts, those after a push, and its leads so far."""
+    """Store every ad's daily views and contacts, those after a push, and its leads so far."""
     mart = ad_performance(read_board_events(spark, input_dir, run_date))
     return publish(mart, output_dir, "ad_performance_mart", "local_date")

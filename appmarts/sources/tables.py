@@ -94,9 +94,10 @@ class Table:
         return [f"{self._data}/{folder}" for folder in sorted(stored - set(self._state["folders"]))]
 
     def erase_retired(self) -> list[str]:
-        """Delete the wholly retired writes of this run, and return the retired folders that remain."""
+        """Delete the wholly retired writes of this run, and list the retired folders left."""
         in_use = {folder.partition("/")[0] for folder in self._state["folders"]}
-        unused = [f"{self._data}/{n}" for n in list_names(self.spark, self._data) if n not in in_use]
+        writes = list_names(self.spark, self._data)
+        unused = [f"{self._data}/{write}" for write in writes if write not in in_use]
         foreign = [folder for folder in unused if not delete_if_own(self.spark, folder)]
         return foreign + [f for f in self.retired_folders() if not f.startswith(tuple(foreign))]
 

@@ -50,13 +50,11 @@ class CurrentScores(StreamJob):
             self.buyers.load(stats_on(self.orders.read(), day), day=str(day))
 
     def prepare(self, changes: DataFrame) -> DataFrame:
-        start = self.spark.readStream.schema(self.start_orders.schema).parquet(
-            *self.start_orders.folders()
-        )
-        return (
-            start.unionByName(changes.select(*start.columns))
-            .groupBy("_id")
-            .agg(F.max(F.struct(*self.version)).alias("now"), F.collect_set("user_id").alias("owners"))
+        reader = self.spark.readStream.schema(self.start_orders.schema)
+        start = reader.parquet(*self.start_orders.folders())
+        versions = start.unionByName(changes.select(*start.columns))
+        return versions.groupBy("_id").agg(
+            F.max(F.struct(*self.version)).alias("now"), F.collect_set("user_id").alias("owners")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

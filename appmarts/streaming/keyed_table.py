@@ -35,7 +35,7 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, of all keys or the given values of the first one."""
-        entries = self.log.read() if keys is None else rows_with_keys(self._entries_near(keys), keys)
+        entries = self.log.read() if keys is None else self._entries_of(keys)
         return self._current(entries).drop("batch", "removed", "bucket")
 
     def load(self, rows: DataFrame, **notes) -> None:
@@ -53,10 +53,10 @@ class KeyedTable:
         else:
             self.log.append(entries, **notes)
 
-    def _entries_near(self, keys: DataFrame) -> DataFrame:
-        if not self.log.partition_by:
-            return self.log.read()
-        return self.log.read(distinct_days(keys.withColumn("bucket", self._bucket()), "bucket"))
+    def _entries_of(self, keys: DataFrame) -> DataFrame:
+        filed = keys.withColumn("bucket", self._bucket())
+        buckets = distinct_days(filed, "bucket") if self.log.partition_by else None
+        return rows_with_keys(self.log.read(buckets), keys)
 
     def _entries(self, rows: DataFrame, batch_id: int) -> DataFrame:
         if "removed" not in rows.columns:

@@ -29,7 +29,8 @@ def stop_before_commit(table_name: str):
 @contextmanager
 def unreadable(folders: list[str]):
     """Within the block, the Parquet files under these folders hold made-up damage."""
-    contents = {path: path.read_bytes() for each in folders for path in Path(each).rglob("*.parquet")}
+    paths = [path for folder in folders for path in Path(folder).rglob("*.parquet")]
+    contents = {path: path.read_bytes() for path in paths}
     assert contents
     for path, content in contents.items():
         path.write_bytes(b"?" * len(content))

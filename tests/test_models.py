@@ -96,7 +96,8 @@ def test_a_fit_moves_from_its_prior_to_the_truth(spark, family, at_zero, draw):
     examples = spark.createDataFrame(pa.table({"x": x, "y": draw(random, 1 + 2 * x)}))
     terms = [Term(F.lit(1)), Term(F.col("x"))]
     fits = [fit_mean(rows, terms, F.col("y"), family) for rows in (examples.limit(0), examples)]
-    prior, fitted, truth = spark.sql("SELECT -1 AS x").select(*fits, family.mean(F.lit(-1.0))).first()
+    point = spark.sql("SELECT -1 AS x")
+    prior, fitted, truth = point.select(*fits, family.mean(1 + 2 * F.col("x"))).first()
     assert (prior, fitted) == (at_zero, pytest.approx(truth, abs=0.03))
 
 
@@ -107,7 +108,8 @@ def test_a_young_shop_gets_useful_churn_scores_from_few_examples(spark, inputs):
         orders.append(order(f"first{number}", f"u{number}", cutoff - timedelta(days=idle)))
         if random.random() > idle / 20:
             orders.append(order(f"next{number}", f"u{number}", cutoff + timedelta(days=5)))
-    scored = predict_churn(read_input(spark, inputs(shop_orders=orders), "shop_orders"), LAST_SNAPSHOT)
+    orders = read_input(spark, inputs(shop_orders=orders), "shop_orders")
+    scored = predict_churn(orders, LAST_SNAPSHOT)
     actual, predicted = np.array(tuples(scored, "churned", "churn_probability"), dtype=float).T
     assert np.mean((actual - predicted) ** 2) < 0.9 * actual.var()
     areas = [area_under_roc(scored, "churned", name) for name in ("churn_probability", "days_idle")]
@@ -194,7 +196,7 @@ def test_few_distinct_buyers_get_a_cluster_each(spark, inputs):
 
 
 @pytest.mark.parametrize("block_states", [64, 3])
-def test_removal_effects_equal_simulating_each_removal(spark, sample_dir, monkeypatch, block_states):
+def test_removal_effects_equal_simulated_removals(spark, sample_dir, monkeypatch, block_states):
     monkeypatch.setattr(markov, "BLOCK_STATES", block_states)
     columns = ("user_pseudo_id", "event_timestamp", "is_push", "utm_campaign", "is_contact")
     journeys, won = defaultdict(list), set()
@@ -241,7 +243,8 @@ def test_a_chain_of_three_thousand_campaigns_with_a_crawler_in_a_loop(spark):
 
     chances = {"origin": origins.astype(str), "target": targets.astype(str)}
     chances = spark.createDataFrame(pa.table(chances | {"value": matrix[origins, targets]}))
-    found = markov.expected_visits(chances, "0", str(size)).withColumn("state", F.expr("int(state)"))
+    found = markov.expected_visits(chances, "0", str(size))
+    found = found.withColumn("state", F.col("state").cast("int"))
     expected = np.stack([np.arange(size + 2), visits[0], visits.diagonal(), visits[:, size]]).T
     assert np.array(tuples(found)) == pytest.approx(expected[:size], rel=1e-8, abs=1e-10)
 
@@ -264,7 +267,7 @@ def test_a_day_is_invented_if_any_clear_audit_says_so(spark):
     verdicts = [("Pat", "clean"), ("Kim", "unclear"), ("Sam", "clean"), ("Sam ", "invented")]
     found = compare_with_audits(
         spark.createDataFrame(scores, "promoter string, work_date date, fraud_score double"),
-        spark.createDataFrame(verdicts, ["promoter", "verdict"]).withColumn("work_date", F.lit(day)),
+        spark.createDataFrame([(*v, day) for v in verdicts], ["promoter", "verdict", "work_date"]),
     )
     assert tuples(found) == [(0.0, 2, 1, 0, 0.0), (7.0, 2, 1, 1, 1.0)]
 

@@ -109,7 +109,9 @@ def test_a_night_catches_up_and_leaves_stored_days_as_reported(spark, inputs, ou
     assert night(5) == night(3) == [(10, 3), (10, 3), (70, 5), (70, 5)]
 
 
-@pytest.mark.parametrize("name", ["daily_events_scan", "active_devices_approx", "push_reach_approx"])
+@pytest.mark.parametrize(
+    "name", ["daily_events_scan", "active_devices_approx", "push_reach_approx"]
+)
 def test_a_second_run_opens_only_new_shards(spark, inputs, tmp_path, output_dir, name):
     def land(*events):
         for table in ("app_events", "shop_events"):
@@ -199,7 +201,8 @@ def test_a_new_order_leaves_its_users_older_weeks_alone(spark, inputs, output_di
     orders = [order(f"o{week}", time=at(weeks=week)) for week in range(4)]
     changes = [change(1, orders.pop()), change(2, orders[0] | {"total": 99.0})]
     folder = inputs(shop_orders=orders, order_changes=changes)
-    assert_same_rows(sku_sales_refresh(spark, folder, output_dir), stated(folder, "sku_sales_refresh"))
+    refreshed = sku_sales_refresh(spark, folder, output_dir)
+    assert_same_rows(refreshed, stated(folder, "sku_sales_refresh"))
     assert open_table(spark, output_dir, "sku_sales").last_changed_days() == {"2021-12-19"}
 
 
@@ -227,7 +230,7 @@ def test_a_rerun_replaces_the_profile_export(spark, inputs, output_dir):
     assert [path.parent.name for path in Path(output_dir).rglob("*.parquet")] == ["type=error"]
 
 
-def test_another_engine_reads_the_exported_marts_with_the_changes_applied(spark, inputs, output_dir):
+def test_another_engine_reads_the_exports_with_the_changes_applied(spark, inputs, output_dir):
     moved = change(1, order("o1", time=at(days=16)))
     folder = inputs(shop_users=[user()], shop_orders=[order("o1")], order_changes=[moved])
     assert tuples(export_marts(spark, folder, output_dir)) == [
@@ -236,16 +239,18 @@ def test_another_engine_reads_the_exported_marts_with_the_changes_applied(spark,
         ("sku_sales", date(2021, 12, 12), 1),
         ("user_attribution", None, 1),
     ]
-    assert tuples(pq.read_table(f"{output_dir}/sku_sales"), "order_id", "week") == [("o1", "2021-12-12")]
+    sales = pq.read_table(f"{output_dir}/sku_sales")
+    assert tuples(sales, "order_id", "week") == [("o1", "2021-12-12")]
     assert "local_date" in pq.read_table(f"{output_dir}/push_attribution_mart").column_names
 
 
-def test_a_stopped_purge_is_finished_and_leaves_no_file_behind(spark, inputs, output_dir, monkeypatch):
+def test_a_stopped_purge_is_finished_and_leaves_no_trace(spark, inputs, output_dir, monkeypatch):
     # The first day on which an account or an order counts as recent.
     old, recent = datetime(2021, 10, 11, 23, 59), datetime(2021, 10, 12)
     phones = {"gone": "+971500000001", "shared": "0500000002", "buyer": "500000002"}
+    veterans = [user(name, old, phone) for name, phone in phones.items()]
     folder = inputs(
-        shop_users=[*(user(name, old, phone) for name, phone in phones.items()), user("new", recent)],
+        shop_users=[*veterans, user("new", recent)],
         shop_orders=[order("o1", "gone", old), order("o2", "buyer", recent, state="failed")],
         promo_forms=[form("0500000001"), form("0500000001"), form("500000002"), form(None)],
     )
@@ -260,7 +265,8 @@ def test_a_stopped_purge_is_finished_and_leaves_no_file_behind(spark, inputs, ou
         ("shop_users", "phone", 4, 1, 2),
         ("user_attribution", "phone", 4, 1, 2),
     ]
-    contents = str([pq.ParquetFile(p).read().to_pylist() for p in Path(output_dir).rglob("*.parquet")])
+    stored = map(pq.ParquetFile, Path(output_dir).rglob("*.parquet"))
+    contents = str([file.read().to_pylist() for file in stored])
     assert "500000001" not in contents and "gone@" not in contents and "buyer@" in contents
 
     finished = files_under(output_dir)

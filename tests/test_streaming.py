@@ -123,13 +123,14 @@ def test_a_backlog_of_files_of_any_age_is_taken_in_batches(inputs, feed, tmp_pat
         ("push_mart_daily_refresh", "phone_hits", [20, 20]),
     ],
 )
-def test_events_stamped_in_nanoseconds_count_on_their_own_day(spark, inputs, name, column, expected):
+def test_events_stamped_in_nanoseconds_still_count(spark, inputs, name, column, expected):
     def twice(row, delay=0):
         return [row | {"event_timestamp": micros(at()) * unit + delay} for unit in (1, 1000)]
 
+    _, far_purchase = twice(event("purchase", params={"order_id": "o1"}))
     folder = inputs(
         app_events=twice(push()) + twice(event("phone_show"), delay=1) * 20,
-        shop_events=twice(event("add_to_cart")) + twice(event("purchase", params={"order_id": "o1"}))[1:],
+        shop_events=[*twice(event("add_to_cart")), far_purchase],
         order_changes=[change(1, order("o1", state="created"))],
     )
     assert tuples(all_jobs()[name](spark, folder).select(column)) == [(each,) for each in expected]
@@ -146,13 +147,15 @@ def test_a_late_event_does_not_read_the_days_in_between(spark, inputs, output_di
     assert [count for (count,) in tuples(sessions, "events")] == [1, 1, 1, 1, 2, 2, 145]
 
 
-def test_an_order_change_reads_only_the_orders_filed_with_its_owner(spark, inputs, output_dir, feed):
+def test_an_order_change_reads_only_its_owners_bucket(spark, inputs, output_dir, feed):
     folder = inputs(shop_orders=[order(f"o{n}", f"u{n // 2}") for n in range(60)])
     feed(stream_rfm_current, folder, order_changes=[])
-    filed, start = (Table(spark, f"{output_dir}/rfm_current/{name}") for name in ("orders", "start"))
+    filed = Table(spark, f"{output_dir}/rfm_current/orders")
+    start = Table(spark, f"{output_dir}/rfm_current/start")
+    raised = change(1, order("o0", "u0", total=50.0))
     own = str(filed.read().where("user_id = 'u0'").first().bucket)
     with unreadable([folder, *start.folders(), *filed.folders(filed.days() - {own})]):
-        scores = feed(stream_rfm_current, folder, order_changes=[change(1, order("o0", "u0", total=50.0))])
+        scores = feed(stream_rfm_current, folder, order_changes=[raised])
     assert tuples(scores.where("m = '2'"), "user_id", "total") == [("u0", 60.0)]
 
 
