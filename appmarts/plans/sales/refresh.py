@@ -20,7 +20,8 @@ def affected_orders(stored: DataFrame, orders: DataFrame, changed: DataFrame) ->
     """The old and new versions of the orders whose mart rows can depend on the ``changed`` ids.
 
     A change moves the positions and repeat flags of its old and its new owner's orders from its
-    own day on. An order also shows the position of any other that shares its receipt number.
+    own day on, and the first weeks shown on their undated ones. An order also shows the position
+    of any other that shares its receipt number.
     """
     current = materialize(delivered(orders).select(*_RECEIPT))
     versions = stored.select(*_RECEIPT).unionByName(current)
@@ -28,7 +29,8 @@ def affected_orders(stored: DataFrame, orders: DataFrame, changed: DataFrame) ->
     # Inside a struct, a null date compares as the earliest, which is how orders are numbered.
     day = F.struct("date")
     owners = direct.groupBy("user_id").agg(F.min(day).alias("since"))
-    later = join_null_safe(current, owners, ["user_id"]).where(day >= F.col("since")).drop("since")
+    is_reached = (day >= F.col("since")) | F.col("date").isNull()
+    later = join_null_safe(current, owners, ["user_id"]).where(is_reached).drop("since")
     renumbered = direct.unionByName(later)
     sharing = current.join(renumbered.select("order_num").distinct(), "order_num", "left_semi")
     return renumbered.unionByName(sharing).distinct()
