@@ -7,26 +7,26 @@ words on both sides, which makes the result exact whatever the hashes do.
 """
 
 import string
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmarts.functions.columns import computed_once
 from appmarts.llm.corpus import read_table, text_digest, text_or_empty, without_texts
-from appmarts.llm.expressions import joined_sha256, let
+from appmarts.llm.expressions import joined_sha256
 from appmarts.operators.joins import join_null_safe
 from appmarts.scratch import store_pass
 
 WINDOW_WORDS = 13
 MIN_PERCENT_HIT = 5
 
-# After lower-casing: runs of digits, a-z and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9A-Z\P{ASCII}]+"
 
 # The bitmap of benchmark fingerprints has at most this many rows of 64 bits, so it is broadcast.
 BITMAP_ROWS = 1 << 20
 
-_POSITION_BITS = (1 << 31) - 1
+_PLACE_BITS = 0xFF
 
 
 def find_contamination(
@@ -45,7 +45,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an id still hits words, but
     is not listed. Repeated documents are repeated in the result, and other columns are ignored.
     """
-    counted = docs.select("doc_id", text_digest(), F.size(_words()).cast("long").alias("n_words"))
+    n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    counted = docs.select("doc_id", text_digest(), n_words.alias("n_words"))
     overlaps = _overlaps(docs, benchmark, window, min_percent)
     return join_null_safe(counted, overlaps, ["digest"], "left").select(
         "doc_id",
@@ -81,30 +82,49 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def winnow(words: Column, guarantee: int) -> Column:
-    """The ``start`` and size ``k`` of k-grams, one inside every ``guarantee`` consecutive words.
+def winnow(split: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """The rows, once for each k-gram kept of their ``words``: its ``start`` and ``fingerprint``.
 
-    Null if there are fewer words. Which k-gram is kept depends on those words alone.
+    For each ``guarantee``, that many consecutive words hold a kept k-gram, and which one depends on
+    those words alone. Every word becomes a row that looks at the hashes around it. These rows exist
+    only inside generated code, which is several times faster than functions with a lambda, as long
+    as it stays under the 8,000 bytes beyond which the JVM does not compile a method.
     """
-    k = max(guarantee // 2, 1)
-    w = guarantee - k + 1
-
-    def ranked(start: Column) -> Column:
-        # With the position in its low bits, the least hash is the leftmost and tells where it is.
-        gram = F.xxhash64(*[words[start + i] for i in range(k)])
-        return gram.bitwiseAND(~_POSITION_BITS) + start
+    own, position = split.columns, F.col("position")
+    hashed = split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    # A window begins one word after its position, so that the one before it is in view too.
+    rows = hashed.withColumn("position", F.explode(F.sequence(F.lit(-1), F.size("hashes") - 1)))
+    rows = rows.withColumns(
+        {
+            f"hash_{place}": F.coalesce(F.get("hashes", position + place), F.lit(0))
+            for place in range(max(guarantees) + 1)
+        }
+    )
 
-    def window_minima(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - w)
-        return F.transform(starts, lambda start: F.least(*[hashes[start + i] for i in range(w)]))
+    new_minima = []
+    for guarantee in guarantees:
+        k, least = max(guarantee // 2, 1), F.col(f"least_{guarantee}")
+        left_behind, *inside = (_placed_gram(place, k) for place in range(guarantee - k + 2))
+        rows = rows.withColumn(f"least_{guarantee}", F.least(*inside, F.lit(2**63 - 1)))
+        just_entered = least.bitwiseAND(_PLACE_BITS) == len(inside)
+        is_new = (position < 0) | (left_behind < least) | just_entered
+        new_minima.append(F.when(is_new & (position + guarantee < F.size("hashes")), least))
+
+    # Exploding also keeps Spark from copying the expressions into the filter on them.
+    kept = rows.select(*own, position, F.posexplode(F.array(*new_minima)).alias("index", "least"))
+    return kept.where(F.col("least").isNotNull()).select(
+        *own,
+        F.lit(list(guarantees))[F.col("index")].alias("guarantee"),
+        (position + F.col("least").bitwiseAND(_PLACE_BITS).cast("int")).alias("start"),
+        F.shiftright("least", _PLACE_BITS.bit_length()).alias("fingerprint"),
+    )
 
-    def located(least: Column) -> Column:
-        start = least.bitwiseAND(_POSITION_BITS).cast("int")
-        return F.struct(start.alias("start"), F.lit(k).alias("k"))
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - k), ranked)
-    kept = F.array_distinct(let(hashes, window_minima)) if w > 1 else hashes
-    return F.when(F.size(words) >= guarantee, F.transform(kept, located))
+def _placed_gram(place: int, k: int) -> Column:
+    """A k-gram's hash with its place in the low bits, so that the leftmost wins a tie."""
+    shifted = [F.shiftrightunsigned(f"hash_{place + i}", i) for i in range(k)]
+    gram = reduce(lambda a, b: a.bitwiseXOR(b), shifted)
+    return gram.bitwiseAND(~_PLACE_BITS).bitwiseOR(place)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int) -> DataFrame:
@@ -136,20 +156,16 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
     item_marks = store_pass(_item_marks(benchmark, window))
     needed = {row.guarantee for row in item_marks.select("guarantee").distinct().collect()}
 
-    words = F.col("words")
-    kept = [F.coalesce(winnow(words, n), F.array()) for n in sorted(needed) or [window]]
-    split = docs.select(text_digest(), "text").select("digest", computed_once(_words()).alias("words"))
-    doc_marks = _possibly_shared(_marks(split, F.concat(*kept)), item_marks).select(
+    split = docs.select(text_digest(), _words().alias("words"))
+    doc_marks = _possibly_shared(winnow(split, sorted(needed) or [window]), item_marks).select(
         "digest",
-        F.size(words).cast("long").alias("n_words"),
+        F.size("words").cast("long").alias("n_words"),
         "start",
         "fingerprint",
         _context(window).alias("context"),
     )
 
-    ours, theirs = F.col("context"), F.col("item_context")
-    differs = [~F.coalesce(ours[i] == theirs[i], F.lit(False)) for i in range(2 * window - 1)]
-    before, after = _count_until(differs[: window - 1][::-1]), _count_until(differs[window - 1 :])
+    before, after = _count_agreeing("before"), _count_agreeing("after")
     return (
         join_null_safe(doc_marks, item_marks, ["fingerprint"])
         .withColumns({"first": F.col("start") - before, "last": F.col("start") + after - 1})
@@ -159,26 +175,23 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFra
 
 def _item_marks(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' fingerprints. Items shorter than a window need denser ones, in a few classes."""
+    if not 1 <= window <= _PLACE_BITS:
+        raise ValueError(f"a window must have from 1 to {_PLACE_BITS} words")
     words = F.col("words")
     classes = [window, *(1 << power for power in reversed(range((window - 1).bit_length())))]
     guarantee = F.coalesce(*[F.when(F.size(words) >= n, n) for n in classes])
-    split = benchmark.select("item_id", computed_once(_words()).alias("words"))
-    marks = _marks(split, F.coalesce(*[winnow(words, n) for n in classes]))
-    return marks.select(
-        F.col("item_id").cast("string"),
-        guarantee.alias("guarantee"),
-        F.least(F.size(words), F.lit(window)).alias("window_words"),
-        "fingerprint",
-        _context(window).alias("item_context"),
-    ).distinct()
-
-
-def _marks(split: DataFrame, kept: Column) -> DataFrame:
-    """One row, with its ``fingerprint``, for each k-gram kept of ``words``."""
-    # Before a plain inline, Spark would compute the k-grams a second time to skip empty arrays.
-    grams = split.withColumn("kept", kept).select(*split.columns, F.inline_outer("kept"))
-    gram = F.slice("words", F.col("start") + 1, F.col("k"))
-    return grams.where(F.col("k").isNotNull()).withColumn("fingerprint", F.xxhash64(gram))
+    marks = winnow(benchmark.select("item_id", _words().alias("words")), classes)
+    return (
+        marks.where(F.col("guarantee") == guarantee)
+        .select(
+            F.col("item_id").cast("string"),
+            "guarantee",
+            F.least(F.size(words), F.lit(window)).alias("window_words"),
+            "fingerprint",
+            _context(window).alias("item_context"),
+        )
+        .distinct()
+    )
 
 
 def _possibly_shared(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
@@ -191,12 +204,20 @@ def _possibly_shared(doc_marks: DataFrame, item_marks: DataFrame) -> DataFrame:
 
 
 def _context(window: int) -> Column:
-    """The words that can share a window with the one at ``start``; null beyond the text."""
-    return F.array(*[F.get("words", F.col("start") + i) for i in range(1 - window, window)])
+    """The words that can share a window with the one at ``start``, outwards from there."""
+    start = F.col("start")
+    n_before = F.least(start, F.lit(window - 1))
+    return F.struct(
+        F.reverse(F.slice("words", start - n_before + 1, n_before)).alias("before"),
+        F.slice("words", start + 1, window).alias("after"),
+    )
 
 
-def _count_until(stops: list[Column]) -> Column:
-    return F.coalesce(*[F.when(stop, i) for i, stop in enumerate(stops)], F.lit(len(stops)))
+def _count_agreeing(side: str) -> Column:
+    """For how many words in a row a document's and an item's context agree on one side."""
+    ours, theirs = F.col("context")[side], F.col("item_context")[side]
+    same = F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
 
 def _words() -> Column:
