@@ -27,7 +27,9 @@ from appmarts.operators.joins import join_null_safe
 from appmarts.scratch import store_pass
 
 # These decide how the work is done, never what comes out.
+PIECE_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
+ARRAY_ENTRIES = 1 << 17
 SHARD_BYTES = 6 << 20
 LEVEL_ENTRIES = 1 << 15
 # A key is hot if a sample of the documents shows it in so many different surroundings.
@@ -53,7 +55,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, passes: int = 3) -> Dat
     layout = Layout(min_bytes)
     # The version tells apart different texts under one id.
     rows = docs.select("doc_id", F.hash("text").alias("version"), text_or_empty().alias("text"))
-    indexed = rows.dropna(subset="doc_id").withColumn("doc_id", F.col("doc_id").cast("long"))
+    indexed = _pieces(rows.dropna(subset="doc_id"), min_bytes)
     total_bytes = indexed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil(total_bytes / passes / SHARD_BYTES), cores)
@@ -89,8 +91,18 @@ def repeated_passages(spark: SparkSession, input_dir: str, min_bytes: int = 50)
     )
 
 
+def _pieces(rows: DataFrame, length: int) -> DataFrame:
+    """The texts' bytes in pieces that overlap just enough for every window to lie in one."""
+    data = F.col("text").cast("binary")
+    last_window = F.greatest(F.length(data) - length, F.lit(0))
+    offsets = F.sequence(F.lit(0), last_window, F.lit(PIECE_BYTES))
+    cut = rows.withColumn("offset", F.explode(offsets))
+    piece = F.substring(data, F.col("offset") + 1, PIECE_BYTES + length - 1)
+    return cut.select(F.col("doc_id").cast("long"), "version", "offset", piece.alias("text"))
+
+
 class _Batch:
-    """Some documents as one run of bytes, with their stretches and the hashes of those keys."""
+    """Some pieces of text as one run of bytes, with their stretches and the hashes of those keys."""
 
     def __init__(self, rows: pa.RecordBatch, layout: Layout):
         raw, self.offsets = joined_bytes(rows["text"])
@@ -108,7 +120,8 @@ class _Batch:
 
     def entries(self, stretches: np.ndarray) -> np.ndarray:
         ids, versions = (self.rows[name].to_numpy() for name in ("doc_id", "version"))
-        return self.layout.entries(self.data, self.offsets, stretches, ids, versions)
+        origins = self.offsets[:-1] - self.rows["offset"].to_numpy()
+        return self.layout.entries(self.data, origins, stretches, ids, versions)
 
     def single_windows(self, stretches: np.ndarray) -> np.ndarray:
         """One entry for every window of these stretches."""
@@ -166,8 +179,11 @@ def _array_slices(
             ours = np.flatnonzero(batch.keys % passes == turn)
             is_hot = np.isin(batch.keys[ours], hot_keys)
             usual, hot = batch.stretches[:, ours[~is_hot]], batch.stretches[:, ours[is_hot]]
-            yield from slices(batch.entries(usual), layout.key_length, first_id)
-            yield from slices(batch.single_windows(hot), layout.content_length, first_id)
+            for some in chunk_slices(np.ones_like(usual[0]), ARRAY_ENTRIES):
+                yield from slices(batch.entries(usual[:, some]), layout.key_length, first_id)
+            for some in chunk_slices(hot[2] - hot[1] + 1, ARRAY_ENTRIES):
+                windows = batch.single_windows(hot[:, some])
+                yield from slices(windows, layout.content_length, first_id)
 
     return indexed.mapInArrow(build, "shard int, first_id long, is_array boolean, packed binary")
 

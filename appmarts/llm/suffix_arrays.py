@@ -7,7 +7,8 @@ to suffixes with a long common prefix, their *key*, and these sort side by side.
 
 About fifteen consecutive windows of 50 bytes share an anchor. An entry of the array holds the bytes
 of just those windows: the suffix, cut after the last of them, and what precedes it in the first.
-So an array can be split by key and searched without the texts.
+So an array can be split by key and searched without the texts. In periodic text, such as a long run
+of spaces, one entry stands for a whole chain of equal ones that overlap.
 """
 
 from collections.abc import Iterator
@@ -41,7 +42,8 @@ class Layout:
                 ("n_suffix", "u1"),
                 ("doc", ">u8"),
                 ("version", "i4"),
-                ("anchor", "i4"),
+                ("anchor", ">i4"),
+                ("chain_length", "i4"),
             ]
         )
         self.content_length = self.entry.fields["doc"][1]
@@ -80,29 +82,33 @@ class Layout:
         first = np.flatnonzero(starts)
         last = np.append(first, len(anchors))[1:] - 1
         text = np.searchsorted(offsets, first, side="right") - 1
-        return np.stack([text, first, last, anchors[first]]).compress(first < ends[text], axis=1)
+        stretches = np.stack([text, first, last, anchors[first]], dtype=np.int32)
+        return stretches.compress(first < ends[text], axis=1)
 
     def entries(
         self,
         data: np.ndarray,
-        offsets: np.ndarray,
+        origins: np.ndarray,
         stretches: np.ndarray,
         doc_ids: np.ndarray,
         versions: np.ndarray,
     ) -> np.ndarray:
-        """The entries of these stretches, unsorted. Bytes outside a stretch are zero."""
+        """The entries of these stretches, unsorted. Bytes outside a stretch are zero.
+
+        For each text, ``origins`` says where in ``data`` its document would begin.
+        """
         text, first, last, anchor = stretches
         n_before, n_suffix = anchor - first, last + self.length - anchor
         padded = np.pad(data, (self.reach, self.length))
         around = sliding_window_view(padded, self.reach + self.length)[anchor]
         masks = np.tri(self.length + 1, self.length, -1, dtype=np.uint8)
 
-        entries = np.empty(len(anchor), self.entry)
+        entries = np.zeros(len(anchor), self.entry)
         entries["suffix"] = around[:, self.reach :] * masks[n_suffix]
         entries["before"] = around[:, : self.reach] * masks[:, self.reach - 1 :: -1][n_before]
         entries["n_before"], entries["n_suffix"] = n_before, n_suffix
         entries["doc"] = doc_ids.view(np.uint64)[text] ^ _SIGN
-        entries["version"], entries["anchor"] = versions[text], anchor - offsets[text]
+        entries["version"], entries["anchor"] = versions[text], anchor - origins[text]
         return entries
 
     def suffix_array(self, *parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +118,20 @@ class Layout:
         """
         strings = np.concatenate([_prefixes(part) for part in parts])
         kind = "stable" if len(parts) > 1 else "quicksort"
-        strings = strings.take(np.argsort(strings, kind=kind))
-        entries = strings.view(self.entry)
+        entries = self._chained(strings.take(np.argsort(strings, kind=kind)).view(self.entry))
         repeats = _not_earliest(_prefixes(entries, self.content_length), entries["doc"])
-        distinct = run_starts(strings)
-        return entries.compress(distinct & ~repeats), entries.compress(distinct & repeats)
+        return entries.compress(~repeats), entries.compress(repeats)
+
+    def _chained(self, entries: np.ndarray) -> np.ndarray:
+        """Fold together sorted entries that are equal and lie within a window of each other."""
+        last_anchors = entries["anchor"] + entries["chain_length"]
+        starts = run_starts(_prefixes(entries, self.entry.fields["anchor"][1]))
+        starts[1:] |= entries["anchor"][1:] - last_anchors[:-1] > self.length
+        if starts.all():
+            return entries
+        chains, firsts = entries.compress(starts), np.flatnonzero(starts)
+        chains["chain_length"] = np.maximum.reduceat(last_anchors, firsts) - chains["anchor"]
+        return chains
 
 
 class IndexFamily:
@@ -189,7 +204,7 @@ def spans_of(entries: np.ndarray) -> np.ndarray:
     spans["doc_id"] = (entries["doc"] ^ _SIGN).view(np.int64)
     spans["version"] = entries["version"]
     spans["start"] = entries["anchor"] - entries["n_before"]
-    spans["end"] = entries["anchor"] + entries["n_suffix"]
+    spans["end"] = entries["anchor"] + entries["chain_length"] + entries["n_suffix"]
     return spans
 
 

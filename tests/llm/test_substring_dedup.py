@@ -66,7 +66,8 @@ def awkward_corpus():
     rng=st.randoms(use_true_random=True),
 )
 def test_a_family_finds_every_repeat_in_any_order_of_batches(pieces, length, rng):
-    texts = [b"".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(10)]
+    texts = [b"".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(8)]
+    texts += [rng.choice(pieces)[:5] * rng.randint(5, 40) for _ in range(4)]
     docs = rng.sample(list(enumerate(texts)), len(texts))
     layout = Layout(length)
     family, spans = IndexFamily(layout), []
@@ -92,11 +93,18 @@ def test_levels_stay_logarithmic_in_number_and_hold_a_passage_once():
     assert sum(map(len, family.levels)) == size
 
 
+def test_periodic_text_takes_a_few_entries():
+    array, _ = array_of(Layout(50), [(1, b" " * 50_000 + b"-=" * 50_000)])
+    assert len(array) < 100
+
+
 @pytest.mark.parametrize(("passes", "hot_sample"), [(3, 0.0), (1, 1.0)])
 def test_against_brute_force_with_and_without_hot_keys(spark, monkeypatch, passes, hot_sample):
     monkeypatch.setattr(substring_dedup, "HOT_SAMPLE", hot_sample)
     monkeypatch.setattr(substring_dedup, "HOT_SURROUNDINGS", 3)
     monkeypatch.setattr(substring_dedup, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(substring_dedup, "PIECE_BYTES", 700)
+    monkeypatch.setattr(substring_dedup, "ARRAY_ENTRIES", 500)
     monkeypatch.setattr(substring_dedup, "LEVEL_ENTRIES", 10)
     docs = awkward_corpus()
     result = remove_repeats(documents(spark, docs), passes=passes)
