@@ -1,3 +1,3 @@
 """Product-analytics marts for mobile apps, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

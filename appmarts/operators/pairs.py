@@ -31,7 +31,8 @@ def tiled_join(
     def tiles_of(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(*keys).agg((F.count("*") / TILE_ROWS).alias(name))
 
-    sizes = tiles_of(left_keys or left, "left_tiles").join(tiles_of(right, "right_tiles"), keys)
+    counted = left if left_keys is None else left_keys
+    sizes = tiles_of(counted, "left_tiles").join(tiles_of(right, "right_tiles"), keys)
     crowded = sizes.where(F.col("left_tiles") * F.col("right_tiles") > 1).withColumns(
         {name: F.ceil(name) for name in ("left_tiles", "right_tiles")}
     )
