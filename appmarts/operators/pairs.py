@@ -7,34 +7,37 @@ from pyspark.sql import functions as F
 
 from appmarts.operators.joins import broadcast_if_small, join_null_safe
 
+# Up to this many matches a row, a join's output is about as evenly spread as its input.
+PLAIN_FAN_OUT = 16
+
 TILE_ROWS = 128
 TILES_PER_TASK = 64
 MIN_TASKS = 32
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    left_keys: DataFrame | None = None,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that spreads the pairs of a key with many rows on both sides.
 
     Adaptive execution sees only the inputs of a join, which are small even where their product is
     not. The rows of such a key are dealt into tiles here, and every two tiles meet under a key of
-    their own. Both sides are read more than once; ``left_keys`` may stand in for a costly left one
-    while the keys are counted.
+    their own. ``right`` is counted first and should be cheap to read twice. ``left`` is read again
+    only if some key is frequent on the right.
     """
-    keys = list(keys)
-
-    def tiles_of(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg((F.count("*") / TILE_ROWS).alias(name))
+    keys, left_rows, right_rows = list(keys), F.col("left_rows"), F.col("right_rows")
+    right_sizes = right.groupBy(*keys).agg(F.count("*").alias("right_rows"))
+    frequent = right_sizes.where(right_rows > PLAIN_FAN_OUT)
+    if frequent.isEmpty():
+        return left.join(right, keys, how)
 
-    counted = left if left_keys is None else left_keys
-    sizes = tiles_of(counted, "left_tiles").join(tiles_of(right, "right_tiles"), keys)
-    crowded = sizes.where(F.col("left_tiles") * F.col("right_tiles") > 1).withColumns(
-        {name: F.ceil(name) for name in ("left_tiles", "right_tiles")}
+    crowded = (
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("left_rows"))
+        .join(frequent, keys)
+        .where(left_rows * right_rows > TILE_ROWS**2)
+        .select(*keys, F.ceil(left_rows / TILE_ROWS), F.ceil(right_rows / TILE_ROWS))
+        .toDF(*keys, "left_tiles", "right_tiles")
     )
     meetings = crowded.agg(F.sum(F.col("left_tiles") * F.col("right_tiles"))).first()[0]
     if not meetings:

@@ -85,7 +85,7 @@ def sales_mart(
     parsed = store_pass(order_lines(sold.drop("location_id", "state", "total"), keep_empty=True))
     lines = with_purchase_history(parsed, purchase_days(parsed, products))
     positions = number_orders(orders, zone).select("order_num", "number_order")
-    numbered = tiled_join(lines, positions, ["order_num"], "left", left_keys=parsed)
+    numbered = tiled_join(lines, positions, ["order_num"], "left")
     catalog = broadcast_if_small(product_dimension(products, categories))
     is_new = F.col("preceding_date_purchase").isNull()
     return line_metrics(numbered.join(catalog, "product_id", "left")).select(

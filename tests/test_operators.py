@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from appmarts.operators.graphs import connected_components, reachable
 from appmarts.operators.itemsets import frequent_itemsets, least_count
 from appmarts.operators.joins import broadcast_if_small, rows_with_keys
-from appmarts.operators.pairs import tiled_pairs
+from appmarts.operators.pairs import tiled_join, tiled_pairs
 from appmarts.operators.quantiles import medians, percentiles
 from appmarts.operators.sessions import SLOT_WIDTH, number_sessions
 from appmarts.operators.windows import earliest_rows, over_following, over_group, over_preceding
@@ -149,3 +149,12 @@ def test_null_is_a_key_like_any_other(spark, rows):
 def test_a_gap_shorter_than_a_slot_is_refused(rows):
     with pytest.raises(ValueError, match="session gap"):
         number_sessions(rows, SLOT_WIDTH - 1)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_tiled_join_gives_the_rows_of_a_plain_one(spark, monkeypatch, how):
+    monkeypatch.setattr("appmarts.operators.pairs.TILE_ROWS", 7)
+    key = F.when(F.col("id") < 50, 0).when(F.col("id") < 70, F.col("id") % 9).alias("key")
+    left = spark.range(80).select(key, F.nullifzero(F.col("id") % 4).alias("a"))
+    right = spark.range(20, 54).select(key, F.greatest("id", F.lit(40)).alias("b"))
+    assert tuples(tiled_join(left, right, ["key"], how)) == tuples(left.join(right, "key", how))

@@ -18,7 +18,6 @@ from tests.support.rows import (
     form,
     install,
     line,
-    micros,
     order,
     product,
     push,
