@@ -102,7 +102,7 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
 
 
 class _Batch:
-    """Some pieces of text as one run of bytes, with their stretches and the hashes of those keys."""
+    """Pieces of text as one run of bytes, with their stretches and the hashes of those keys."""
 
     def __init__(self, rows: pa.RecordBatch, layout: Layout):
         raw, self.offsets = joined_bytes(rows["text"])
