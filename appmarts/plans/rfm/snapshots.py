@@ -10,13 +10,20 @@ from appmarts.functions.dates import days_from, local_date
 from appmarts.jobs import job
 from appmarts.plans.rfm.history import stats_on, stats_through_time
 from appmarts.plans.rfm.scores import SHOP_RULES, RfmRules, with_scores
+from appmarts.scratch import output_or_scratch
 from appmarts.settings import LAST_SNAPSHOT, SHOP_ZONE, SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.inputs import read_inputs
-from appmarts.sources.tables import Table, open_table
+from appmarts.sources.tables import Table
 
 RFM_INPUTS = ("shop_users", "shop_orders")
 PROFILE = ("user_id", "created_at", "email", "first_name", "last_name", "phone")
 
+SNAPSHOT_COLUMNS = """
+    execution_date date, user_id string, created_at date, email string, first_name string,
+    last_name string, phone string, days_diff_last_day bigint, last_order_day date,
+    cnt_orders bigint, total bigint, r string, f string, m string, sum bigint, type string
+"""
+
 
 def accounts(users: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Users with ``_id`` as ``user_id`` and the local day of their sign-up as ``created_at``."""
@@ -87,8 +94,9 @@ def daily_snapshots(
 
 
 def snapshot_table(spark: SparkSession, output_dir: str | None) -> Table:
-    """The table of snapshots in an output folder."""
-    return open_table(spark, output_dir, "rfm_snapshots", "execution_date")
+    """The table of snapshots in an output folder; empty until a day is stored."""
+    path = f"{output_or_scratch(spark, output_dir)}/rfm_snapshots"
+    return Table(spark, path, "execution_date", SNAPSHOT_COLUMNS)
 
 
 def _buyers_on(spark: SparkSession, input_dir: str, day: date) -> DataFrame:

@@ -103,6 +103,7 @@ def test_a_night_catches_up_and_leaves_stored_days_as_reported(spark, inputs, ou
         history = rfm_add_days(spark, folder, output_dir, date(2021, 12, day), date(2021, 12, 1))
         return [(total, added.day) for total, added in tuples(history, "total", "added_on")]
 
+    assert night(1) == []
     assert night(3) == [(10, 3), (10, 3)]
     with stop_before_commit("rfm_snapshots"):
         night(4)
