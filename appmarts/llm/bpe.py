@@ -23,7 +23,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The published split pattern of that vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:

@@ -15,9 +15,11 @@ from appmarts.llm.arrays import offsets_of, places
 
 # A word takes one step of the recursion per merge, so longer ones are encoded in windows.
 WINDOW_BYTES = 64
+
+# These keep a task's Python process under about 200 MB.
 WORDS_PER_QUERY = 10_000
-TOKENS_PER_QUERY = 500_000
-REMEMBERED_BYTES = 8 << 20
+TOKENS_PER_QUERY = 100_000
+REMEMBERED_BYTES = 7 << 20
 
 # One row per token, with its position and the token after it. Each step finds every word's
 # leftmost pair of the lowest rank, drops the pair's left row and gives the right row the merged

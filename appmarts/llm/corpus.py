@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 from appmarts.operators.joins import broadcast_if_small, join_null_safe
 from appmarts.session import apply_defaults
 
+# Spark's own 64 MB are held several times over, in the JVM and in Python, and outside the heap.
+ARROW_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Fill in the library's SQL settings and a small Arrow batch, where the session sets none."""
+    for key, value in ARROW_BATCH.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return apply_defaults(spark)
+
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The table ``NAME.parquet`` of an input folder, in a session with the library's defaults."""
-    return apply_defaults(spark).read.parquet(f"{input_dir}/{name}.parquet")
+    """The table ``NAME.parquet`` of an input folder, in a prepared session."""
+    return prepare_session(spark).read.parquet(f"{input_dir}/{name}.parquet")
 
 
 def text_or_empty() -> Column:

@@ -13,7 +13,7 @@ from appmarts.llm.text_batches import folding_table, hashed_words
 PERMUTATIONS_PER_BAND = 3
 
 _WHITE_SPACE_SPLITS = folding_table(b" \t\n\v\f\r")
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
