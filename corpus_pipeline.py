@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from appmarts.cli import main
 from appmarts.llm.bpe import load_vocabulary, round_trip
-from appmarts.llm.corpus import read_table
+from appmarts.llm.corpus import prepare_session, read_table
 from appmarts.llm.decontamination import drop_contaminated
 from appmarts.llm.language_id import fit_languages, keep_known_languages
 from appmarts.llm.minhash_dedup import drop_near_duplicates
 from appmarts.llm.pseudonyms import configured_key, pseudonymize
 from appmarts.scratch import store_pass
-from appmarts.session import apply_defaults
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +24,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Null texts and texts without a letter go. If no row has a ``lang``, there is nothing to hold
     the others against, and they stay.
     """
+    prepare_session(spark)
     return keep_known_languages(docs, fit_languages(docs))
 
 
@@ -33,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts are linked from a Jaccard similarity of 0.8 in their shingles of five words.
     """
-    apply_defaults(spark)
+    prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +44,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms and count ``n_chars`` anew. All rows stay."""
+    prepare_session(spark)
     hidden = pseudonymize(docs, configured_key(spark))
     if "n_chars" in docs.columns:
         return hidden.withColumn("n_chars", F.length("text").cast("long"))
@@ -55,6 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens and comes back empty.
     """
+    prepare_session(spark)
     return round_trip(docs, load_vocabulary()).select(
         "doc_id",
         F.col("decoded").cast("string").alias("text"),
