@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.llm.bpe_codec import TOKENS_PER_QUERY, Codec, Vocabulary
+from appmarts.llm.bpe_words import SPLIT_PATTERN
 from appmarts.llm.corpus import read_table
 from appmarts.llm.expressions import joined_sha256
 from appmarts.llm.text_batches import chunk_slices, text_chunks
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# The published split pattern of that vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 BATCH_BYTES = 1 << 20
 
 

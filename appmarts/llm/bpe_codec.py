@@ -1,25 +1,27 @@
 """Byte-level BPE for the texts of one partition, as queries in an embedded DuckDB."""
 
 import base64
-from collections.abc import Iterable, Sequence
-from itertools import accumulate, chain, pairwise
+from collections.abc import Callable, Iterable
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from appmarts.llm.arrays import offsets_of, places
+from appmarts.llm.bpe_words import WordSplitter
+from appmarts.llm.text_batches import byte_lengths, chunk_slices, joined_bytes
+
+ID_LIST = pa.list_(pa.int32())
 
 # A word takes one step of the recursion per merge, so longer ones are encoded in windows.
 WINDOW_BYTES = 64
 
-# These keep a task's Python process under about 200 MB.
-WORDS_PER_QUERY = 10_000
+# These keep a task's Python process at about 300 MB, its libraries included.
 TOKENS_PER_QUERY = 100_000
-REMEMBERED_BYTES = 7 << 20
+REMEMBERED_BYTES = 16 << 20
 
 # One row per token, with its position and the token after it. Each step finds every word's
 # leftmost pair of the lowest rank, drops the pair's left row and gives the right row the merged
@@ -35,9 +37,12 @@ WITH RECURSIVE steps(word, pos, token, next_token, settled) AS (
            best_pos IS NULL
     FROM steps
     LEFT JOIN (
-        SELECT word, min(merged) AS best_token, arg_min(pos, (merged::BIGINT << 32) + pos) best_pos
-        FROM steps JOIN merges USING (token, next_token)
-        GROUP BY word
+        SELECT word, (best >> 32)::INTEGER AS best_token, (best & 4294967295)::INTEGER AS best_pos
+        FROM (
+            SELECT word, min(merged * 4294967296 + pos) AS best
+            FROM steps JOIN merges USING (token, next_token)
+            GROUP BY word
+        )
     ) USING (word)
     WHERE NOT settled AND pos IS DISTINCT FROM best_pos
 )
@@ -57,6 +62,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks = ranks
         self.pattern = pattern
+        self.split = WordSplitter(pattern)
         self.byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         splits = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -76,15 +82,47 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
+class WordMemory:
+    """The token ids of the words met so far, in about ``REMEMBERED_BYTES``.
+
+    It always holds the vocabulary's own tokens: a word that is a token stays whole, whether or not
+    merging would reach it. When it is full, it forgets the other words that have not come up again.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        ids = pa.ListArray.from_arrays(range(len(ranks) + 1), pa.array(ranks.values(), pa.int32()))
+        self._known = pa.record_batch({"word": pa.array(ranks.keys(), pa.binary()), "ids": ids})
+        self._n_tokens = len(ranks)
+        self._wanted = np.ones(len(ranks), bool)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``. Those not remembered are given to ``encode``."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = self._known.filter(self._wanted)
+            self._wanted = np.arange(len(self._known)) < self._n_tokens
+
+        # Hashing the few words of the batch is cheaper than hashing all remembered ones.
+        found = pc.index_in(self._known["word"], value_set=words)
+        rows = np.full(len(words), -1)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        is_new = rows < 0
+        self._wanted[rows[~is_new]] = True
+
+        new = words.filter(is_new)
+        rows[is_new] = len(self._known) + np.arange(len(new))
+        learned = pa.record_batch([new, encode(new)], schema=self._known.schema)
+        self._known = pa.concat_batches([self._known, learned])
+        self._wanted = np.append(self._wanted, np.zeros(len(new), bool))
+        return self._known["ids"].take(rows)
+
+
 class Codec:
     """Encodes and decodes batches of texts. Each distinct word is merged once and remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
         self._sizes = {rank: len(token) for token, rank in vocabulary.ranks.items()}
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._memory = WordMemory(vocabulary.ranks)
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(vocabulary.merges).create("merges")
         self._db.from_arrow(vocabulary.tokens).create("tokens")
@@ -95,17 +133,10 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text; none for null."""
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [self._split(text or "", concurrent=False) for text in texts.to_pylist()]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        for word, ids in zip(new, self._encode_words([w.encode() for w in new]), strict=True):
-            self._known[word] = np.asarray(ids, np.int32).tobytes()
-            self._known_bytes += len(word) + 4 * len(ids)
-
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        offsets = offsets_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        split = self.vocabulary.split(texts)
+        words = split.values.dictionary_encode()
+        ids = self._memory.look_up(words.dictionary, self._encode_words).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids; none for null. An unknown id is a ``ValueError``."""
@@ -121,46 +152,50 @@ class Codec:
                 parts[doc].append(part)
         return pa.array(map(b"".join, parts), pa.binary())
 
-    def _encode_words(self, words: list[bytes]) -> list[Sequence[int]]:
-        """A word that is a token stays whole, whether or not merging would reach it."""
-        ranks = self.vocabulary.ranks
-        merged = self._merge(
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_long = byte_lengths(words) > WINDOW_BYTES
+        long_words = words.filter(is_long).to_pylist()
+        merged = self._merge_windows(
             word[start : start + WINDOW_BYTES]
-            for word in words
-            if word not in ranks
+            for word in long_words
             for start in _window_starts(word)
         )
-        return [[ranks[word]] if word in ranks else self._splice(word, merged) for word in words]
+        spliced = pa.array([self._splice(word, merged) for word in long_words], ID_LIST)
+        short_first = pa.concat_arrays([self._merge(words.filter(~is_long)), spliced])
+        return short_first.take(np.argsort(np.argsort(is_long, kind="stable")))
 
-    def _merge(self, strings: Iterable[bytes]) -> dict[bytes, list[int]]:
+    def _merge(self, strings: pa.Array) -> pa.Array:
         """The tokens that remain of each string when no pair can be merged any more."""
-        distinct, merged = list(set(strings)), {}
-        for first in range(0, len(distinct), WORDS_PER_QUERY):
-            words = distinct[first : first + WORDS_PER_QUERY]
-            word, pos = (part.astype(np.int32) for part in places([len(w) for w in words]))
-            token = self.vocabulary.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
+        parts = [pa.array([], ID_LIST)]
+        for chunk in chunk_slices(byte_lengths(strings), TOKENS_PER_QUERY):
+            raw, offsets = joined_bytes(strings[chunk])
+            word, pos = (part.astype(np.int32) for part in places(np.diff(offsets)))
+            token = self.vocabulary.byte_tokens[np.frombuffer(raw, np.uint8)]
             next_token = pa.array(np.roll(token, -1), mask=np.roll(pos, -1) == 0)
             rows = pa.table({"word": word, "pos": pos, "token": token, "next_token": next_token})
             result = self._db.register("word_bytes", rows).execute(MERGE_WORDS_SQL).fetchnumpy()
-            ids, offsets = result["token"].tolist(), offsets_of(np.bincount(result["word"]))
-            merged.update(zip(words, (ids[a:b] for a, b in pairwise(offsets)), strict=True))
-        return merged
+            lengths = np.bincount(result["word"], minlength=len(offsets) - 1)
+            parts.append(pa.ListArray.from_arrays(offsets_of(lengths), result["token"]))
+        return pa.concat_arrays(parts)
+
+    def _merge_windows(self, windows: Iterable[bytes]) -> dict[bytes, list[int]]:
+        distinct = list(set(windows))
+        merged = self._merge(pa.array(distinct, pa.binary()))
+        return dict(zip(distinct, merged.to_pylist(), strict=True))
 
     def _splice(self, word: bytes, merged: dict[bytes, list[int]]) -> list[int]:
-        """The tokens of a word, from those of its overlapping windows.
+        """The tokens of a long word, from those of its overlapping windows.
 
         Tokens are the encoding of their bytes exactly if every two neighbours are the encoding of
         theirs. Two encodings may therefore be joined at any token that both have at the same place.
         Where there is none, the window is encoded again from ever earlier token boundaries.
         """
-        if len(word) <= WINDOW_BYTES:
-            return merged[word]
         tokens = self._placed(0, merged[word[:WINDOW_BYTES]])
         for start in _window_starts(word)[1:]:
             end, back = start + WINDOW_BYTES, 1
             while True:
                 if (window := word[start:end]) not in merged:
-                    merged |= self._merge([window])
+                    merged |= self._merge_windows([window])
                 later = self._placed(start, merged[window])
                 shared = set(tokens[-len(window) :]).intersection(later)
                 if shared or start == 0:

@@ -5,6 +5,7 @@ from contextlib import closing
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from appmarts.llm import bpe_codec
 from appmarts.llm.bpe import decoded, encoded, load_vocabulary, round_trip, token_digests
 from appmarts.llm.bpe_codec import Codec, Vocabulary
+from appmarts.llm.bpe_words import SPLIT_PATTERN
 from tests.llm.support import ODD_TEXTS, documents, fetched, in_order, sample_rows
 
 
@@ -47,6 +49,30 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(codec, expected_ids, t
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.none() | st.text("'''stremvld  \n\u00a0\x1c.7²é😀", max_size=12), max_size=8))
+def test_a_batch_is_cut_where_the_pattern_cuts_each_text(vocabulary, texts):
+    matches = [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
+    words = vocabulary.split(pa.array(["before", *texts], pa.string())[1:])
+    assert words.to_pylist() == [[word.encode() for word in text] for text in matches]
+
+
+def test_no_word_reaches_into_the_next_text(vocabulary):
+    words = vocabulary.split(pa.array(["we'", "ll we'l", "l ", "a'll"]))
+    expected = [[b"we", b"'"], [b"ll", b" we", b"'", b"l"], [b"l", b" "], [b"a", b"'ll"]]
+    assert words.to_pylist() == expected
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch, vocabulary, expected_ids):
+    monkeypatch.setattr(bpe_codec, "REMEMBERED_BYTES", 0)
+    rng = random.Random(2)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(30)] + ["the"]
+    with closing(Codec(vocabulary)) as codec:
+        for _ in range(5):
+            text = " ".join(rng.choices(words, k=25))
+            assert codec.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+
+
 def test_very_long_words(codec, expected_ids):
     rng = random.Random(1)
     texts = ["a" * 50_001, " " * 9_999 + "x", "x" + "-=" * 4_000, "ha" * 3_333, "0" * 1_001]
