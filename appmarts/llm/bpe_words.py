@@ -8,6 +8,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from appmarts.llm.arrays import run_starts
@@ -18,6 +19,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 OTHER, LETTER, NUMBER, BLANK = range(4)
+SURROGATES = slice(0xD800, 0xE000)
 
 
 class WordSplitter:
@@ -25,7 +27,7 @@ class WordSplitter:
 
     def __init__(self, pattern: str):
         self._pattern = regex.compile(pattern)
-        self._classes = _character_classes() if pattern == SPLIT_PATTERN else None
+        self._classes = character_classes() if pattern == SPLIT_PATTERN else None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._classes is None or len(texts) == 0:
@@ -34,26 +36,40 @@ class WordSplitter:
 
         raw, text_offsets = joined_bytes(texts)
         chars = np.frombuffer(raw.decode().encode("utf-32-le"), "<u4")
-        char_offsets = np.flatnonzero((np.frombuffer(raw + b" ", np.uint8) & 0xC0) != 0x80)
+        char_offsets = _char_offsets(raw)
         edges = np.zeros(len(char_offsets), bool)
         edges[np.searchsorted(char_offsets, text_offsets)] = True
-        cuts = char_offsets[_cuts(chars, self._classes[chars], edges)].astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(raw)]
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
-        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), words)
-
-
-def _character_classes() -> np.ndarray:
-    """The class of every code point."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(points), OTHER, np.uint8)
-    for kind, pattern in {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", BLANK: r"\s+"}.items():
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+        cuts = char_offsets[_cuts(chars, self._classes[chars], edges)]
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), _pieces(raw, cuts))
+
+
+def character_classes() -> np.ndarray:
+    """The class of every code point.
+
+    Letters and digits are Arrow's, which like tiktoken follows Unicode 16. The ``regex`` module
+    knows later ones, and would cut differently around those.
+    """
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), SURROGATES)
+    everything = points.tobytes().decode("utf-32-le")
+    raw = everything.encode()
+    chars = _pieces(raw, _char_offsets(raw)).view(pa.string())
+    classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    classes[points[np.asarray(pc.utf8_is_alpha(chars))]] = LETTER
+    classes[points[np.asarray(pc.utf8_is_numeric(chars))]] = NUMBER
+    classes[[ord(blank) for blank in regex.findall(r"\s", everything)]] = BLANK
     return classes
 
 
+def _char_offsets(raw: bytes) -> np.ndarray:
+    """Where each character of UTF-8 starts, and where the last one ends."""
+    return np.flatnonzero((np.frombuffer(raw + b" ", np.uint8) & 0xC0) != 0x80)
+
+
+def _pieces(raw: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(raw)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
 def _cuts(chars: np.ndarray, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Where ``SPLIT_PATTERN`` cuts. Like ``edges`` of texts, one flag more than characters."""
     cuts = edges.copy()

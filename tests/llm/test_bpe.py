@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from appmarts.llm import bpe_codec
 from appmarts.llm.bpe import decoded, encoded, load_vocabulary, round_trip, token_digests
 from appmarts.llm.bpe_codec import Codec, Vocabulary
-from appmarts.llm.bpe_words import SPLIT_PATTERN
+from appmarts.llm.bpe_words import BLANK, LETTER, NUMBER, SPLIT_PATTERN, character_classes
 from tests.llm.support import ODD_TEXTS, documents, fetched, in_order, sample_rows
 
 
@@ -57,6 +57,17 @@ def test_a_batch_is_cut_where_the_pattern_cuts_each_text(vocabulary, texts):
     assert words.to_pylist() == [[word.encode() for word in text] for text in matches]
 
 
+@pytest.mark.parametrize(
+    ("kind", "pattern"), [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (BLANK, r"\s")]
+)
+def test_every_character_has_the_class_that_tiktoken_gives_it(kind, pattern):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matched = matcher.decode(matcher.encode_ordinary(everything))
+    assert (character_classes() == kind).nonzero()[0].tolist() == list(map(ord, matched))
+
+
 def test_no_word_reaches_into_the_next_text(vocabulary):
     words = vocabulary.split(pa.array(["we'", "ll we'l", "l ", "a'll"]))
     expected = [[b"we", b"'"], [b"ll", b" we", b"'", b"l"], [b"l", b" "], [b"a", b"'ll"]]
