@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appmarts.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+SALTS = 1024
 
 
 def join_null_safe(
@@ -24,6 +25,24 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_salted(
+    left: DataFrame, right: DataFrame, key: str, placeholders: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """A left join that spreads the left rows whose key is null or one of the ``placeholders``.
+
+    They are dealt by the integer ``spread_by``. The result is that of a plain join: a right row
+    that does have such a key is sent to meet all of them.
+    """
+    is_placeholder = F.col(key).isin(*placeholders)
+    salt = F.when(F.col(key).isNull() | is_placeholder, F.pmod(spread_by, SALTS).cast("int"))
+    salts = F.sequence(F.lit(0), F.when(is_placeholder, SALTS - 1).otherwise(0))
+    return (
+        left.withColumn("_salt", salt.otherwise(0))
+        .join(right.withColumn("_salt", F.explode(salts)), [key, "_salt"], "left")
+        .drop("_salt")
+    )
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute a lookup table, measure it, and mark it for broadcast only if it is small.
 

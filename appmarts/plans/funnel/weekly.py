@@ -9,6 +9,7 @@ from appmarts.functions.columns import ColumnOrName
 from appmarts.functions.dates import FRIDAY, micros_to_date, week_start
 from appmarts.functions.events import DEVICE, TIME, has_device, is_event, param
 from appmarts.jobs import job
+from appmarts.operators.joins import join_salted
 from appmarts.plans.orders.delivered import has_welcome_pack, is_delivered
 from appmarts.settings import RUN_DATE, SHOP_ZONE
 from appmarts.sources.inputs import read_input
@@ -22,6 +23,9 @@ OFFER_EVENTS = ("welcome_offer_show", "welcome_offer_claim_click")
 FUNNEL_EVENTS = ("first_open", *OFFER_EVENTS, "screen_view", *ADD_EVENTS, "purchase")
 SHOWCASE_SCREEN = "/categories"
 
+# What a purchase event may hold in place of an order id. One faulty release can flood the table.
+NO_ORDER_IDS = ("undefined", "")
+
 # The dashboard's steps. Those of the offer are blank rather than 0 in weeks without it.
 OFFER_STEPS = (*OFFER_EVENTS, "first_purchase_wp", "first_purchase_wp_delivered")
 STEPS = (*OFFER_STEPS, "showcase", "add_to_cart", "purchase_all", "purchase_all_delivered")
@@ -72,7 +76,7 @@ def flag_orders(orders: DataFrame) -> DataFrame:
 def purchases_with_orders(events: DataFrame, flags: DataFrame) -> DataFrame:
     """Purchase events with the flags of the order they name; null if there is no such order."""
     named = events.where(is_event("purchase")).withColumn("order_id", param("order_id"))
-    return named.join(flags, "order_id", "left")
+    return join_salted(named, flags, "order_id", NO_ORDER_IDS, F.xxhash64(DEVICE, TIME))
 
 
 def label_steps(events: DataFrame, flags: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:

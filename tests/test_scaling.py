@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from appmarts.operators.windows import over_preceding
 from appmarts.plans.events.sessions import label_sessions
 from appmarts.plans.events.traffic import read_board_events
+from appmarts.plans.funnel.weekly import flag_orders, purchases_with_orders
 from appmarts.plans.push.hits import hits_after_push
 from appmarts.plans.push.mart import unified_mart
 from appmarts.plans.rfm.history import asof_order_stats
@@ -71,6 +72,18 @@ def test_the_lines_of_one_receipt_number_are_spread_over_tasks(spark, inputs):
     assert "line_items" not in plan_of(mart)
 
 
+@pytest.mark.parametrize(("named", "delivered"), [(None, None), ("", None), ("undefined", True)])
+def test_purchases_without_an_order_id_are_spread_over_tasks(tiny_limits, inputs, named, delivered):
+    events = [event("purchase", at(seconds=n), params={"order_id": named}) for n in range(800)]
+    events.append(event("purchase", params={"order_id": "o1"}))
+    folder = inputs(shop_events=events, shop_orders=[order("o1"), order("undefined")])
+    purchases, orders = read_inputs(tiny_limits, folder, "shop_events", "shop_orders")
+    found = purchases_with_orders(purchases, flag_orders(orders))
+    counts = found.groupBy("order_id", "delivered").count()
+    assert set(tuples(counts)) == {(named, delivered, 800), ("o1", True, 1)}
+    assert max(task_sizes(found)) < 800 / 4
+
+
 def test_the_push_mart_scans_once_and_joins_nothing(spark, inputs):
     plan = plan_of(unified_mart(read_board_events(spark, inputs())))
     assert plan.count("FileScan") == 1
