@@ -35,6 +35,11 @@ PRIOR_BASKETS = 20
 TUNING_DAYS = 21
 TUNING_BUYERS = 5000
 
+# A task can add up and rank about this many candidates in memory.
+CANDIDATES_PER_TASK = 500_000
+
+_EVIDENCE = ("strength", "together", "lift")
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -95,6 +100,52 @@ def related_products(sold: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     )
 
 
+def relation_lists(ranking: DataFrame, relations: DataFrame) -> DataFrame:
+    """Per product, its ``own`` rank and parallel arrays of the ``related`` ranks and evidence."""
+    ranks = ranking.select("product_id", "rank")
+    listed = (
+        relations.join(ranks.toDF("related", "rank"), "related")
+        .groupBy("product_id")
+        .agg(F.collect_list(F.struct("rank", *_EVIDENCE)).alias("links"))
+    )
+    return ranks.join(listed, "product_id", "left").select(
+        "product_id",
+        F.col("rank").alias("own"),
+        F.coalesce("links.rank", F.array()).alias("related"),
+        *[f"links.{name}" for name in _EVIDENCE],
+    )
+
+
+def candidates_by_user(bought: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+    """A row for each ``rank`` that a user owns, is led to by a relation, or could get as popular.
+
+    These far outnumber the purchases. So the purchases are dealt by user, over as many tasks as the
+    candidates need, and those are made, added up and ranked without leaving their task.
+    """
+    count = bought.join(lists, "product_id").agg(F.sum(F.size("related") + 2)).first()[0] or 0
+    tasks = max(count // CANDIDATES_PER_TASK, bought.sparkSession.sparkContext.defaultParallelism)
+
+    of_user = Window.partitionBy("user_id")
+    is_first = F.row_number().over(of_user.orderBy("product_id")) == 1
+    reach = F.when(is_first, F.count("*").over(of_user) + places)
+    share = F.col("baskets") / F.sum("baskets").over(of_user)
+    popular = F.coalesce(F.sequence(F.lit(1), "reach"), F.array())
+    ranks = F.posexplode(F.concat("related", F.array("own"), popular)).alias("position", "rank")
+    return (
+        bought.repartition(tasks, "user_id")
+        .withColumns({"reach": reach, "share": share})
+        .join(lists, "product_id")
+        .select("*", ranks)
+        .select(
+            "user_id",
+            "rank",
+            "share",
+            (F.col("rank") == F.col("own")).alias("owned"),
+            *[F.get(name, "position").alias(name) for name in _EVIDENCE],
+        )
+    )
+
+
 def score_unbought(
     bought: DataFrame,
     ranking: DataFrame,
@@ -107,32 +158,19 @@ def score_unbought(
     A product without a bonus can only place if it is among the ``places`` most popular that the
     user lacks. Scoring just those and the ones with a bonus is the same as scoring all.
     """
-    share = F.col("baskets") / F.sum("baskets").over(Window.partitionBy("user_id"))
-    related = (
-        bought.withColumn("share", share)
-        .join(broadcast_if_small(relations), "product_id")
-        .withColumn("bonus", F.col("share") * F.col("strength"))
-        .select("user_id", F.col("related").alias("product_id"), "bonus", "together", "lift")
-    )
-    popular = (
-        bought.groupBy("user_id")
-        .count()
-        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank"))
-        .join(ranking, "rank")
-        .select("user_id", "product_id")
-    )
+    lists = broadcast_if_small(relation_lists(ranking, relations))
+    bonus = F.col("share") * F.col("strength")
     bonuses = {
-        f"bonus{number}": setting.weight * F.sum(F.when(setting.relates(), F.col("bonus")))
+        f"bonus{number}": setting.weight * F.sum(F.when(setting.relates(), bonus))
         for number, setting in enumerate(settings)
     }
     scores = F.array(*[F.col("popularity") + F.zeroifnull(name) for name in bonuses])
     return (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.count("baskets").alias("owned"), *[b.alias(name) for name, b in bonuses.items()])
-        .where(F.col("owned") == 0)
-        .join(ranking, "product_id")
+        candidates_by_user(bought, lists, places)
+        .groupBy("user_id", "rank")
+        .agg(F.bool_or("owned").alias("owned"), *[b.alias(name) for name, b in bonuses.items()])
+        .where(~F.col("owned"))
+        .join(ranking, "rank")
         .select("user_id", "product_id", "rank", scores.alias("scores"))
     )
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from appmarts.models.recommendations import Setting, best_offers, score_unbought
 from appmarts.operators.windows import over_preceding
 from appmarts.plans.events.sessions import label_sessions
 from appmarts.plans.events.traffic import read_board_events
@@ -84,6 +85,20 @@ def test_purchases_without_an_order_id_are_spread_over_tasks(tiny_limits, inputs
     assert max(task_sizes(found)) < 800 / 4
 
 
+def test_offers_are_scored_and_ranked_with_one_shuffle_of_the_purchases(tiny_limits):
+    table = tiny_limits.createDataFrame
+    bought = table([("u", "a", 3), ("u", "b", 1)], ["user_id", "product_id", "baskets"])
+    ranks = [(name, 1 / 2**rank, rank) for rank, name in enumerate("abcdef", 1)]
+    ranking = F.broadcast(table(ranks, ["product_id", "popularity", "rank"]))
+    relations = table(
+        [("a", "f", 0.5, 9, 5.0), ("b", "f", 0.25, 9, 5.0), ("a", "b", 1.0, 9, 5.0)],
+        ["product_id", "related", "strength", "together", "lift"],
+    )
+    offers = best_offers(score_unbought(bought, ranking, relations, [Setting(3, 2, 2)], 2), 2)
+    assert plan_of(offers).count("Exchange hashpartitioning") == 1
+    assert tuples(offers) == [("u", 1, "f", 1 / 64 + 2 * (3 / 8 + 1 / 16)), ("u", 2, "c", 1 / 8)]
+
+
 def test_the_push_mart_scans_once_and_joins_nothing(spark, inputs):
     plan = plan_of(unified_mart(read_board_events(spark, inputs())))
     assert plan.count("FileScan") == 1
