@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmarts.jobs import job
@@ -27,6 +27,9 @@ CROWDED_BUCKET = 100
 # One join key compares at most about this many rows with as many others.
 ROWS_PER_TILE = 1000
 
+# The 64-bit words of a set's bitmap, in which each of its products sets one bit.
+BITMAP = ("bits0", "bits1")
+
 
 def identify_sets(owned: DataFrame) -> DataFrame:
     """Per user, the ``size`` of their set of products and a 128-bit ``set_id`` for it."""
@@ -34,18 +37,33 @@ def identify_sets(owned: DataFrame) -> DataFrame:
     return owned.groupBy("user_id").agg(F.count("*").alias("size"), set_id.alias("set_id"))
 
 
-def shared_buckets(items: DataFrame, threshold: float) -> DataFrame:
-    """Each set's ``bucket`` in every band where it is not alone, with the bucket's ``count``."""
+def sketch_sets(items: DataFrame, threshold: float) -> DataFrame:
+    """Per set, the words of its bitmap and its ``buckets``, one for each band."""
     agree = threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(MISS_CHANCE) / math.log1p(-agree)) if agree < 1 else 1
-    min_hashes = [F.min(F.xxhash64("code", "band", F.lit(n))) for n in range(HASHES_PER_BAND)]
-    buckets = (
-        items.withColumn("code", F.xxhash64("product_id"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*min_hashes).alias("bucket"))
-        .drop("band")
+
+    def min_hash(band: Column, number: int) -> Column:
+        return F.array_min(F.transform("codes", lambda code: F.xxhash64(code, band, F.lit(number))))
+
+    def bucket(band: Column) -> Column:
+        return F.xxhash64(*[min_hash(band, number) for number in range(HASHES_PER_BAND)])
+
+    code = F.xxhash64("product_id")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+    word = F.pmod(F.shiftright(code, 6), len(BITMAP))
+    words = [F.bit_or(F.when(word == n, bit).otherwise(0)).alias(w) for n, w in enumerate(BITMAP)]
+    return (
+        items.groupBy("owner", "size")
+        .agg(F.collect_list(code).alias("codes"), *words)
+        .withColumn("buckets", F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket))
+        .drop("codes")
     )
+
+
+def shared_buckets(items: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``bucket`` in every band where it is not alone, with the bucket's ``count``."""
+    sketches = materialize(sketch_sets(items, threshold))
+    buckets = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
     counts = buckets.groupBy("bucket").count()
     return join_null_safe(buckets, counts.where(F.col("count") > 1), ["bucket"])
 
@@ -63,8 +81,26 @@ def rarest_products(items: DataFrame, threshold: float) -> DataFrame:
     return ranked.where(remaining >= threshold).select("owner", "product_id")
 
 
+def greatest_similarity() -> Column:
+    """The most that the similarity of the sets ``a`` and ``b`` can be, by their sizes and bitmaps.
+
+    Each bit that only one of them has stands for at least one product that the other lacks.
+    """
+
+    def most_shared(own: Column, other: Column) -> Column:
+        only_own = [own[word].bitwiseAND(F.bitwise_not(other[word])) for word in BITMAP]
+        return own["size"] - sum(map(F.bit_count, only_own))
+
+    a, b = F.col("a"), F.col("b")
+    shared = F.least(most_shared(a, b), most_shared(b, a))
+    return shared / (a["size"] + b["size"] - shared)
+
+
 def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that agree on a band of min-hashes and are near enough in size.
+    """Pairs of sets that agree on a band of min-hashes and that their bitmaps do not rule out.
+
+    Chance meetings in a bucket grow with the square of the sets. The bitmaps drop nearly all of
+    them in the task where they arise, and never a similar pair.
 
     Best sellers crowd some buckets with sets that have little else in common. Such a bucket is
     split by its sets' rarest products, which parts those sets and loses no similar pair.
@@ -77,22 +113,22 @@ def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
         buckets = materialize(buckets.where(~is_crowded).unionByName(split))
     return (
         tiled_pairs(buckets.drop("count"), "bucket", "owner", ROWS_PER_TILE)
-        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold)
-        .select("a.owner", "b.owner", F.col("a.size") + F.col("b.size"))
-        .toDF("owner_a", "owner_b", "sizes")
+        .where(greatest_similarity() >= threshold)
+        .select("a.owner", "b.owner")
+        .toDF("owner_a", "owner_b")
         .distinct()
     )
 
 
 def verified_pairs(items: DataFrame, threshold: float) -> DataFrame:
     """The candidates that really are similar, with their exact overlap."""
-    members = items.select("owner", "product_id")
+    sets = items.groupBy("owner").agg(F.collect_list("product_id"))
+    shared, sizes = F.size(F.array_intersect("a", "b")).cast("long"), F.size("a") + F.size("b")
     return (
         candidate_pairs(items, threshold)
-        .join(members.toDF("owner_a", "product_id"), "owner_a")
-        .join(members.toDF("owner_b", "product_id"), ["owner_b", "product_id"])
-        .groupBy("owner_a", "owner_b", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .join(sets.toDF("owner_a", "a"), "owner_a")
+        .join(sets.toDF("owner_b", "b"), "owner_b")
+        .select("owner_a", "owner_b", shared.alias("shared"), sizes.alias("sizes"))
         .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
     )
@@ -101,16 +137,18 @@ def verified_pairs(items: DataFrame, threshold: float) -> DataFrame:
 def similar_buyers(orders: DataFrame, threshold: float = 0.6, min_products: int = 5) -> DataFrame:
     """Pairs of users whose sets of products have a Jaccard similarity of ``threshold`` or more.
 
-    Of users with equal sets, only one, the set's ``owner``, is hashed and compared. Sets stay one
-    row per product, so their size does not matter. Every candidate is checked exactly, and the
-    only error is the rare pair that no band brings together.
+    Of users with equal sets, only one, the set's ``owner``, is hashed and compared, under a
+    number that is shorter to shuffle than an id. Every candidate is checked exactly on the whole
+    sets, and the only error is the rare pair that no band brings together.
     """
     lines = order_lines(delivered(orders), ["product_id"])
     owned = materialize(lines.select("user_id", "product_id").dropna().distinct())
     large_enough = identify_sets(owned).where(F.col("size") >= min_products)
-    first_user = {"owner": (F.min, F.col("user_id"))}
-    buyers = materialize(over_group(large_enough, ["set_id"], first_user, "user_id").drop("set_id"))
-    items = materialize(owned.join(buyers.where(F.col("user_id") == F.col("owner")), "user_id"))
+    numbered = materialize(large_enough.withColumn("number", F.monotonically_increasing_id()))
+    first_user = {"owner": (F.min, F.col("number"))}
+    buyers = materialize(over_group(numbered, ["set_id"], first_user, "user_id").drop("set_id"))
+    owners = buyers.where(F.col("number") == F.col("owner"))
+    items = materialize(owned.join(owners, "user_id").select("owner", "size", "product_id"))
 
     users = buyers.select("user_id", "owner")
     alike = (
@@ -119,7 +157,7 @@ def similar_buyers(orders: DataFrame, threshold: float = 0.6, min_products: int
         .join(users.toDF("other", "owner_b"), "owner_b")
         .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
     )
-    equal = tiled_pairs(buyers, "owner", "user_id", ROWS_PER_TILE).select(
+    equal = tiled_pairs(buyers.drop("number"), "owner", "user_id", ROWS_PER_TILE).select(
         "a.user_id", "b.user_id", "a.size", F.lit(1.0)
     )
     return alike.union(equal).toDF("user_a", "user_b", "shared_products", "similarity")

@@ -146,6 +146,17 @@ def test_buyers_who_share_only_best_sellers_are_not_all_compared(spark):
     assert len(found) < 0.03 * math.comb(len(sets), 2)
 
 
+def test_sets_that_meet_by_chance_are_dropped_before_they_are_shuffled(spark):
+    sets = {f"u{n}": [*"abcdef", *(f"{n}/{own}" for own in range(4))] for n in range(90)}
+    sets["at_threshold"] = ["a", "b", *sets["u0"][-4:]]
+    rows = [(owner, len(items), item) for owner, items in sets.items() for item in items]
+    items = spark.createDataFrame(rows, "owner string, size long, product_id string")
+    found = tuples(candidate_pairs(items, threshold=0.6), "owner_a", "owner_b")
+    assert ("at_threshold", "u0") in found
+    # No bucket is crowded, and over half of all pairs share one.
+    assert len(found) < len(sets)
+
+
 def test_splitting_crowded_buckets_loses_no_similar_buyers(spark, sample_dir, monkeypatch):
     unsplit = similar_buyers_approx(spark, sample_dir(0.01)).toArrow()
     monkeypatch.setattr("appmarts.plans.baskets.lookalikes.CROWDED_BUCKET", 1)
