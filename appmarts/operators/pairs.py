@@ -23,11 +23,12 @@ def tiled_join(
     Adaptive execution sees only the inputs of a join, which are small even where their product is
     not. The rows of such a key are dealt into tiles here, and every two tiles meet under a key of
     their own. ``right`` is counted first and should be cheap to read twice. ``left`` is read again
-    only if some key is frequent on the right.
+    only if some key other than null is frequent on the right.
     """
     keys, left_rows, right_rows = list(keys), F.col("left_rows"), F.col("right_rows")
     right_sizes = right.groupBy(*keys).agg(F.count("*").alias("right_rows"))
-    frequent = right_sizes.where(right_rows > PLAIN_FAN_OUT)
+    can_match = F.least(F.lit(True), *[F.col(key).isNotNull() for key in keys])
+    frequent = right_sizes.where(can_match & (right_rows > PLAIN_FAN_OUT))
     if frequent.isEmpty():
         return left.join(right, keys, how)
 

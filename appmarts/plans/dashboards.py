@@ -17,6 +17,9 @@ from appmarts.sources.inputs import check_inputs, read_input
 SPLIT_BY = PARTITIONED_BY | {"push_attribution_mart": "local_date"}
 BUILT_FROM_ORDERS = ("funnel_weekly", "rfm_snapshots", "sku_sales")
 
+# These are built in tasks that each hold only a few of the dates they are split by.
+DEALT_BY_DATE = ("rfm_snapshots",)
+
 
 def count_periods(exported: dict[str, DataFrame]) -> DataFrame:
     """The rows of each mart per ``period``, the date it is split by; null for an unsplit one."""
@@ -34,6 +37,10 @@ def _current_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     return store_pass(apply_changes(orders, read_input(spark, input_dir, "order_changes")))
 
 
+def _export_mart(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    return export(rows, output_dir, name, SPLIT_BY.get(name), rebalance=name not in DEALT_BY_DATE)
+
+
 @job
 def export_marts(
     spark: SparkSession,
@@ -48,9 +55,7 @@ def export_marts(
     output_dir = output_or_scratch(spark, output_dir)
     orders = _current_orders(spark, input_dir)
     marts = plan_marts(spark, input_dir, orders, run_date, (rfm_start, rfm_end))
-    return count_periods(
-        {name: export(marts[name](), output_dir, name, SPLIT_BY.get(name)) for name in marts}
-    )
+    return count_periods({name: _export_mart(marts[name](), output_dir, name) for name in marts})
 
 
 @job
@@ -66,7 +71,7 @@ def marts_dashboard_export(
 
     def deliver(orders: DataFrame, *names: str) -> dict[str, DataFrame]:
         marts = plan_marts(spark, input_dir, orders, run_date, (SNAPSHOTS_START, SNAPSHOTS_END))
-        return {n: export(marts[n](), output_dir, n, SPLIT_BY.get(n)) for n in names or marts}
+        return {name: _export_mart(marts[name](), output_dir, name) for name in names or marts}
 
     first = deliver(read_input(spark, input_dir, "shop_orders"))
     return count_periods(first | deliver(_current_orders(spark, input_dir), *BUILT_FROM_ORDERS))

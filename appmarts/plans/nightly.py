@@ -14,7 +14,13 @@ from appmarts.plans.events.traffic import read_board_events
 from appmarts.plans.funnel.weekly import flag_orders, read_funnel_events, weekly_funnel
 from appmarts.plans.push.mart import chained_layout, unified_mart
 from appmarts.plans.rfm.backfill import missing_days, write_days
-from appmarts.plans.rfm.snapshots import RFM_INPUTS, daily_snapshots, snapshot_table
+from appmarts.plans.rfm.snapshots import (
+    RFM_INPUTS,
+    buyer_periods,
+    deal_by_week,
+    snapshot_table,
+    snapshots_of,
+)
 from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
 from appmarts.scratch import output_or_scratch
 from appmarts.settings import RUN_DATE, SNAPSHOTS_END, SNAPSHOTS_START
@@ -47,8 +53,8 @@ def plan_marts(
         "funnel_weekly": lambda: weekly_funnel(
             read_funnel_events(*source, run_date), flag_orders(orders)
         ),
-        "rfm_snapshots": lambda: daily_snapshots(
-            read_input(*source, "shop_users"), orders, *rfm_days
+        "rfm_snapshots": lambda: snapshots_of(
+            deal_by_week(buyer_periods(read_input(*source, "shop_users"), orders, *rfm_days))
         ),
         "sku_sales": lambda: sales_mart(orders, *read_inputs(*source, *SALES_INPUTS[1:])),
     }

@@ -10,7 +10,7 @@ from appmarts.functions.dates import days_from, local_date
 from appmarts.jobs import job
 from appmarts.plans.rfm.history import stats_on, stats_through_time
 from appmarts.plans.rfm.scores import SHOP_RULES, RfmRules, with_scores
-from appmarts.scratch import output_or_scratch
+from appmarts.scratch import output_or_scratch, store_pass
 from appmarts.settings import LAST_SNAPSHOT, SHOP_ZONE, SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.inputs import read_inputs
 from appmarts.sources.tables import Table
@@ -24,6 +24,9 @@ SNAPSHOT_COLUMNS = """
     cnt_orders bigint, total bigint, r string, f string, m string, sum bigint, type string
 """
 
+# A task can sort about this many snapshot rows into their days' files in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def accounts(users: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Users with ``_id`` as ``user_id`` and the local day of their sign-up as ``created_at``."""
@@ -57,6 +60,25 @@ def clip_periods(periods: DataFrame, start: date, end: date) -> DataFrame:
     ).where(F.col("valid_from") <= F.col("valid_to"))
 
 
+def deal_by_week(periods: DataFrame) -> DataFrame:
+    """Cut periods where a week begins, and give each task a range of buyers within few weeks.
+
+    Their snapshots can then be written by day from where they are made, without being shuffled.
+    """
+    periods = store_pass(periods)
+    rows = periods.agg(F.sum(F.datediff("valid_to", "valid_from") + 1)).first()[0] or 0
+    monday = F.trunc("valid_from", "week")
+    offsets = F.sequence(F.lit(0), F.datediff("valid_to", monday), F.lit(7))
+    return (
+        periods.withColumn("offset", F.explode(offsets))
+        .withColumn("week", F.date_add(monday, "offset"))
+        .withColumn("valid_from", F.greatest("valid_from", "week"))
+        .withColumn("valid_to", F.least("valid_to", F.date_add("week", 6)))
+        .repartitionByRange(rows // ROWS_PER_TASK + 1, "week", "user_id")
+        .select(*periods.columns)
+    )
+
+
 def each_day(periods: DataFrame) -> DataFrame:
     """Repeat each period for every ``execution_date`` in it."""
     offsets = F.sequence(F.lit(0), F.datediff("valid_to", "valid_from"))

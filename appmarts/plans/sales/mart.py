@@ -19,6 +19,9 @@ from appmarts.sources.tables import publish
 
 SALES_INPUTS = ("shop_orders", "locations", "products", "categories")
 
+# A user with more lines than this, such as an order desk, is not sorted in one task.
+LINES_PER_USER = 10_000
+
 _PURCHASE_DAY = ("user_id", "product_id", "date")
 
 
@@ -50,6 +53,34 @@ def with_purchase_history(lines: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def purchase_history(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``first_sku_week`` and ``preceding_date_purchase`` to lines that are cheap to read again.
+
+    The lines of ordinary users are shuffled once, by user, and sorted there. Only those of very
+    busy ones take the three further shuffles of ``purchase_days``, which spread them over tasks.
+    """
+    counts = lines.groupBy("user_id").count()
+    busy = broadcast_if_small(counts.where(F.col("count") > LINES_PER_USER).select("user_id"))
+    many, few = (join_null_safe(lines, busy, ["user_id"], how) for how in ("semi", "anti"))
+    by_days = with_purchase_history(many, purchase_days(many, products))
+    return _history_by_sorting(few, products).unionByName(by_days)
+
+
+def _history_by_sorting(lines: DataFrame, products: DataFrame) -> DataFrame:
+    sku_history = Window.partitionBy("user_id", "sku")
+    product_history = Window.partitionBy("user_id", "product_id").orderBy(F.unix_date("date"))
+    earlier = product_history.rangeBetween(Window.unboundedPreceding, -1)
+    within_day = Window.partitionBy(*_PURCHASE_DAY).orderBy("created_at", "order_id", "line_no")
+    opens_day = F.rank().over(within_day) == 1
+    preceding = F.when(opens_day, F.max("date").over(earlier)).otherwise(F.col("date"))
+    return (
+        with_sku(lines.repartition("user_id"), products)
+        .withColumn("first_sku_week", F.min(week_start("date", SUNDAY)).over(sku_history))
+        .withColumn("preceding_date_purchase", preceding)
+        .drop("sku")
+    )
+
+
 def line_metrics(lines: DataFrame) -> DataFrame:
     """Add a line's totals, unit margin and flags, and make its quantity a whole number or null.
 
@@ -83,7 +114,7 @@ def sales_mart(
     """
     sold = with_location_code(delivered(orders, zone), locations)
     parsed = store_pass(order_lines(sold.drop("location_id", "state", "total"), keep_empty=True))
-    lines = with_purchase_history(parsed, purchase_days(parsed, products))
+    lines = purchase_history(parsed, products)
     positions = number_orders(orders, zone).select("order_num", "number_order")
     numbered = tiled_join(lines, positions, ["order_num"], "left")
     catalog = broadcast_if_small(product_dimension(products, categories))
@@ -131,7 +162,7 @@ def previous_purchase(spark: SparkSession, input_dir: str) -> DataFrame:
     orders, products = read_inputs(spark, input_dir, "shop_orders", "products")
     sold = delivered(orders).select("order_id", "user_id", "created_at", "date", "line_items")
     lines = store_pass(order_lines(sold, ["product_id"], keep_empty=True))
-    return with_purchase_history(lines, purchase_days(lines, products)).select(
+    return purchase_history(lines, products).select(
         "order_id", "line_no", *_PURCHASE_DAY, "preceding_date_purchase"
     )
 

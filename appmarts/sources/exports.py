@@ -23,16 +23,23 @@ _exported: dict[str, list[str]] = {}
 
 
 def export(
-    rows: DataFrame, export_dir: str | None, name: str, partition_by: str | None = None
+    rows: DataFrame,
+    export_dir: str | None,
+    name: str,
+    partition_by: str | None = None,
+    rebalance: bool = True,
 ) -> DataFrame:
-    """Make ``rows`` the whole content of ``export_dir/name``, and read them back from there."""
+    """Make ``rows`` the whole content of ``export_dir/name``, and read them back from there.
+
+    Rows need no ``rebalance`` if each task already holds only a few values of ``partition_by``.
+    """
     spark = rows.sparkSession
     export_dir = output_or_scratch(spark, export_dir)
     folder, draft = f"{export_dir}/{name}", new_folder(f"{export_dir}/_drafts", f"{name}-")
     if "_commits" in list_names(spark, folder):
         raise FileExistsError(f"{folder} is a stored table; export to another folder")
     try:
-        _write(rows, draft, partition_by)
+        _write(rows, draft, partition_by, rebalance)
         files = list_files(spark, draft)
         if name in list_names(spark, export_dir):
             _set_aside(spark, export_dir, name)
@@ -43,11 +50,14 @@ def export(
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _write(rows: DataFrame, folder: str, partition_by: str | None) -> None:
+def _write(rows: DataFrame, folder: str, partition_by: str | None, rebalance: bool) -> None:
+    # Unless the session names a codec. Spark's own choice, Snappy, hardly shrinks hexadecimal ids.
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     if not partition_by:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=codec)
         return
-    rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
+    gathered = rows.hint("rebalance", partition_by) if rebalance else rows
+    gathered.write.partitionBy(partition_by).parquet(folder, compression=codec)
     if not any("=" in name for name in list_names(rows.sparkSession, folder)):
         # Without rows there are no subfolders, and a reader needs one file to find the columns.
         rows.limit(0).write.mode("append").parquet(folder)

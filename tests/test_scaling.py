@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from appmarts.models.recommendations import Setting, best_offers, score_unbought
+from appmarts.operators.pairs import tiled_join
 from appmarts.operators.windows import over_preceding
 from appmarts.plans.events.sessions import label_sessions
 from appmarts.plans.events.traffic import read_board_events
@@ -14,10 +15,12 @@ from appmarts.plans.funnel.weekly import flag_orders, purchases_with_orders
 from appmarts.plans.push.hits import hits_after_push
 from appmarts.plans.push.mart import unified_mart
 from appmarts.plans.rfm.history import asof_order_stats
-from appmarts.plans.sales.mart import SALES_INPUTS, sales_mart
+from appmarts.plans.rfm.snapshots import RFM_INPUTS, buyer_periods, deal_by_week, snapshots_of
+from appmarts.plans.sales.mart import SALES_INPUTS, previous_purchase, sales_mart
+from appmarts.settings import SNAPSHOTS_END, SNAPSHOTS_START
 from appmarts.sources.inputs import read_input, read_inputs
-from tests.support.compare import plan_of, tuples
-from tests.support.rows import at, event, order, push
+from tests.support.compare import assert_same_rows, plan_of, stated, tuples
+from tests.support.rows import at, event, line, order, push
 
 
 @pytest.fixture
@@ -136,3 +139,38 @@ def test_a_flood_of_copies_is_split_when_it_looks_up_its_session(tiny_limits, in
     labelled = label_sessions(repeated(one, 50_000))
     assert labelled.toArrow().num_rows == 50_000
     assert "skew=true" in plan_of(labelled)
+
+
+def test_null_keys_do_not_make_a_tiled_join_read_its_left_side_twice(spark):
+    unreadable = spark.range(1).select(F.when(F.col("id") == 0, F.raise_error("read")).cast("long"))
+    right = spark.range(100).withColumn("key", F.when(F.col("id") == 0, F.col("id")))
+    assert tiled_join(unreadable.toDF("key"), right, ["key"], "left").columns == ["key", "id"]
+
+
+@pytest.mark.parametrize(("most_lines", "tasks"), [(400, 1), (399, 16)])
+def test_only_a_busy_users_lines_are_spread(tiny_limits, inputs, monkeypatch, most_lines, tasks):
+    monkeypatch.setattr("appmarts.plans.sales.mart.LINES_PER_USER", most_lines)
+    tiny_limits.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    orders = [order("o1", lines=[line(f"p{n}") for n in range(400)])]
+    lines = previous_purchase(tiny_limits, inputs(shop_orders=orders)).checkpoint()
+    sizes = task_sizes(lines)
+    assert (sum(sizes), len(sizes)) == (400, tasks)
+
+
+@pytest.mark.parametrize("most_lines", [0, 10])
+def test_busy_and_ordinary_users_get_the_same_sales(spark, awkward_dir, monkeypatch, most_lines):
+    monkeypatch.setattr("appmarts.plans.sales.mart.LINES_PER_USER", most_lines)
+    mart = sales_mart(*read_inputs(spark, awkward_dir, *SALES_INPUTS))
+    assert_same_rows(mart, stated(awkward_dir, "sku_sales"))
+
+
+def test_snapshots_are_made_in_tasks_that_hold_few_days(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("appmarts.plans.rfm.snapshots.ROWS_PER_TASK", 1000)
+    tables = read_inputs(spark, sample_dir(0.01), *RFM_INPUTS)
+    periods = buyer_periods(*tables, SNAPSHOTS_START, SNAPSHOTS_END)
+    dealt = snapshots_of(deal_by_week(periods))
+    assert_same_rows(dealt, snapshots_of(periods))
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.count_distinct("execution_date").alias("days")
+    )
+    assert all(rows < 2000 and days <= 14 for rows, days in tuples(tasks, "rows", "days"))
