@@ -13,7 +13,7 @@ from appmarts.functions.events import DEVICE, TIME
 from appmarts.functions.json_text import read_json
 from appmarts.jobs import job
 from appmarts.scratch import output_or_scratch
-from appmarts.sources.files import list_names
+from appmarts.sources.files import delete_if_own, list_names, new_folder
 from appmarts.sources.schemas import EVENT_LINE, EVENTS
 from appmarts.sources.tables import Table
 
@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 QUARANTINE = "event_date date, line string, reason string"
 
-# So many shards are parsed, held and committed at a time.
+# So many shards are parsed, staged and committed at a time.
 SHARDS_PER_COMMIT = 32
 
 _SHARD_FOLDER = re.compile(r"events_(\d{8})")
@@ -50,15 +50,21 @@ def parse_shards(spark: SparkSession, export_dir: str, days: Iterable[date]) ->
 
 def load_shards(events: Table, quarantine: Table, export_dir: str, days: list[date]) -> None:
     """Load the shards of ``days``, replacing those days in both tables and no others."""
-    parsed = parse_shards(events.spark, export_dir, days)
+    spark = events.spark
+    parsed = parse_shards(spark, export_dir, days)
     rejected = F.col("reason").isNotNull()
-    # Cached so that both writes share one parse; only rejected lines need to keep their text.
-    parsed = parsed.withColumn("line", F.when(rejected, F.col("line"))).persist()
+    # Only rejected lines need to keep their text.
+    parsed = parsed.withColumn("line", F.when(rejected, F.col("line")))
+    # Both writes share one parse through Parquet, as a cache does not compress nested columns.
+    staging = new_folder(events.path, "_parsed-")
     try:
-        quarantine.replace_days(parsed.where(rejected).drop("event"), days)
-        events.replace_days(parsed.where(~rejected).select("event_date", "event.*"), days)
+        parsed.write.parquet(staging, compression="zstd")
+        staged = spark.read.schema(parsed.schema).parquet(staging)
+        quarantine.replace_days(staged.where(rejected).drop("event"), days)
+        accepted = staged.where(~rejected).select("event_date", "event.*")
+        events.replace_days(accepted, days, rebalance=False)
     finally:
-        parsed.unpersist()
+        delete_if_own(spark, staging)
 
 
 def summarize_load(events: Table, quarantine: Table, days: list[date]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Spark sessions and the SQL settings the jobs count on."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Fill in one SQL setting for the length of a block, unless the session sets it itself."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in one process on this machine."""
     master = spark.sparkContext.master

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from appmarts.operators.joins import broadcast_if_small, join_null_safe
 from appmarts.scratch import output_or_scratch
+from appmarts.session import temporary_default
 from appmarts.sources.files import Journal, delete_if_own, list_names, new_folder
 from appmarts.sources.schemas import SchemaMismatch
 
@@ -28,6 +29,9 @@ Days = Iterable[date | str | None]
 # Every append adds a folder to a day. At this many, the day is rewritten as one.
 MAX_FOLDERS_PER_DAY = 32
 
+# Without rebalancing, a task keeps a file open for each day. At this many, it sorts the rest.
+MAX_OPEN_FILES = 40
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -119,7 +123,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table, and ``notes`` its only notes."""
-        self._commit(rows, [], notes)
+        self._commit(rows, [], notes, rebalance=True)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows`` to the table, merging the files of days that many appends have split."""
@@ -128,12 +132,16 @@ class Table:
         split = [day for day, count in pieces.items() if count >= MAX_FOLDERS_PER_DAY]
         self.replace_days(rows.union(self.read(split)) if split else rows, split, **notes)
 
-    def replace_days(self, rows: DataFrame, days: Days, **notes) -> None:
-        """Drop the stored rows of ``days`` and add ``rows``; other days keep their files."""
+    def replace_days(self, rows: DataFrame, days: Days, rebalance: bool = True, **notes) -> None:
+        """Drop the stored rows of ``days`` and add ``rows``; other days keep their files.
+
+        Rows that come from daily files need no ``rebalance``. Each task then writes those it
+        holds, one file a day, without a shuffle.
+        """
         self.check_schema(rows)
         dropped = _as_texts(days)
         kept = [f for f in self._state["folders"] if not dropped or _day_of(f) not in dropped]
-        self._commit(rows, kept, self.notes | notes)
+        self._commit(rows, kept, self.notes | notes, rebalance)
 
     def upsert(self, rows: DataFrame, keys: DataFrame, within: Days | None = None, **notes) -> None:
         """Drop the stored rows that agree with a row of ``keys`` on its columns and add ``rows``.
@@ -148,13 +156,9 @@ class Table:
         staying = join_null_safe(self.read(days), keys, keys.columns, "left_anti")
         self.replace_days(staying.unionByName(rows), days, **notes)
 
-    def _commit(self, rows: DataFrame, kept: list[str], notes: dict) -> None:
+    def _commit(self, rows: DataFrame, kept: list[str], notes: dict, rebalance: bool) -> None:
         target = new_folder(self._data, "write=")
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gathers a small day into one file and splits a large one among tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(target)
+        self._write(rows, target, rebalance)
         folders = kept + self._folders_of(target.rpartition("/")[2])
         state = {
             "schema": rows.schema.jsonValue(),
@@ -166,6 +170,19 @@ class Table:
         self._journal.add(state)
         self._state = state
 
+    def _write(self, rows: DataFrame, target: str, rebalance: bool) -> None:
+        day = self.partition_by
+        if not day:
+            rows.write.parquet(target)
+        elif rebalance:
+            # Rebalancing gathers a small day into one file and splits a large one among tasks.
+            rows.hint("rebalance", day).write.partitionBy(day).parquet(target)
+        else:
+            # With one file open at a time, a task would first sort and spill all of its rows.
+            open_files = "spark.sql.maxConcurrentOutputFileWriters"
+            with temporary_default(rows.sparkSession, open_files, str(MAX_OPEN_FILES)):
+                rows.write.partitionBy(day).parquet(target)
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]

@@ -3,15 +3,18 @@
 import csv
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from appmarts.ingest.event_shards import ingest_event_shards
+from appmarts.ingest.event_shards import SHARDS_PER_COMMIT, ingest_event_shards
 from appmarts.ingest.form_sheet import import_form_sheet
 from appmarts.plans.events.sessions import sessionize
 from appmarts.sources.inputs import check_inputs
 from appmarts.sources.tables import open_table
-from tests.support.compare import tuples
+from tests.support.compare import plan_of, tuples
+from tests.support.failures import stop_before_commit
 from tests.support.rows import at, entry, event
 
 HEADER = ["contact", "promoter", "your_area", "your_squad", "submitted_at"]
@@ -63,6 +66,41 @@ def test_loading_a_shard_again_replaces_only_that_day(spark, tmp_path, output_di
     assert open_table(spark, output_dir, "app_events_quarantine").days() == {"2021-12-01"}
 
 
+def test_events_are_parsed_once_and_stored_without_cache_shuffle_or_sort(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        writes.append((path, plan_of(writer._df), open_files))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    write_shard(tmp_path, "events_20211201", [as_line(event("search")), "cut"])
+    summary = ingest_event_shards(spark, str(tmp_path), output_dir)
+    assert tuples(summary, "loaded", "rejected") == [(1, 1)]
+
+    plans = "".join(plan for _, plan, _ in writes)
+    assert "InMemoryRelation" not in plans
+    assert plans.count("FileScan text") == 1
+    [(_, plan, open_files)] = [write for write in writes if "/app_events/_data/" in write[0]]
+    assert "Exchange" not in plan
+    # A task sorts its rows once it has as many files open as it may.
+    assert open_files > SHARDS_PER_COMMIT
+
+
+def test_neither_a_whole_nor_a_stopped_load_leaves_staged_rows(spark, tmp_path, output_dir):
+    write_shard(tmp_path, "events_20211201", [as_line(event("old"))])
+    ingest_event_shards(spark, str(tmp_path), output_dir)
+    write_shard(tmp_path, "events_20211201", [as_line(event("new"))])
+    with stop_before_commit("app_events"):
+        ingest_event_shards(spark, str(tmp_path), output_dir)
+
+    assert {path.name for path in Path(output_dir, "app_events").iterdir()} == {"_commits", "_data"}
+    assert tuples(open_table(spark, output_dir, "app_events").read(), "event_name") == [("old",)]
+
+
 def test_a_folder_without_shards_does_not_create_an_empty_table(spark, tmp_path, output_dir):
     assert ingest_event_shards(spark, str(tmp_path / "misspelt"), output_dir).isEmpty()
     assert not open_table(spark, output_dir, "app_events").exists

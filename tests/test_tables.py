@@ -45,6 +45,21 @@ def test_a_replaced_day_may_become_empty_and_other_days_keep_their_files(table,
     assert (table.last_changed_days(), table.notes) == ({str(MONDAY)}, {"reason": "test"})
 
 
+@pytest.mark.parametrize("open_files", [None, "2"])
+def test_days_are_replaced_without_rebalancing_and_settings_are_kept(spark, table, open_files):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if open_files:
+        session.conf.set(setting, open_files)
+    days = [MONDAY, WEDNESDAY, None]
+    mixed = list(enumerate(days * 3, 10))
+    one_task = session.createDataFrame(mixed, "id int, day date").coalesce(1)
+    table.replace_days(one_task, days, rebalance=False)
+
+    assert tuples(table.read()) == [(3, TUESDAY), *mixed]
+    assert [len(list(Path(folder).glob("*.parquet"))) for folder in table.folders(days)] == [1] * 3
+    assert (table.notes, session.conf.get(setting, None)) == ({}, open_files)
+
+
 def test_an_upsert_moves_and_removes_rows_and_rewrites_only_their_days(table, rows):
     untouched = table.folders([TUESDAY])
     table.upsert(rows((1, WEDNESDAY)), keys=rows((1, None), (4, None)).select("id"))
